@@ -155,3 +155,18 @@ def status_rows(scrubbed: DataFrame) -> DataFrame:
 
 def given_date(value) -> Column:
     return date_literal(value)
+
+
+def daily_load(staging: DataFrame, positions: DataFrame, settings: DataFrame, now, user: str,
+               load_date=None) -> dict[str, DataFrame | Column]:
+    """One daily load as named lazy parts: ``scrubbed``, ``load_date``, ``rows``, ``positions``, ``statuses``."""
+    s = scrub(staging, settings, now, user)
+    d = date_literal(load_date) if load_date is not None else latest_pending_date(s)
+    rows = new_positions(s, d, now, user)
+    return {
+        "scrubbed": s,
+        "load_date": d,
+        "rows": rows,
+        "positions": replace_date_partition(positions, rows, d),
+        "statuses": complete(s, d, now, user),
+    }

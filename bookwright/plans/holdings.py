@@ -14,7 +14,9 @@ from bookwright.functions.values import date_literal
 from bookwright.operators import holdings as h
 from bookwright.operators import staging as stg
 from bookwright.operators.settings import HOLDINGS_RETENTION, retention_days
+from bookwright.operators import settings as cfg
 from bookwright.plans.clock import LOADER, NOW
+from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
 
@@ -187,3 +189,16 @@ def restatement_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def holdings_import_and_load(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
+    """Import the holdings export files into staging, then run the daily load on the combined staging."""
+    t = Tables(spark, base_dir)
+    imported = ex.holdings_staging_rows(t.export_elements)
+    staging = ex.holdings_append_staging(t.holding_staging, imported, user)
+    return h.daily_load(staging, t.position_history, t.system_lookups, now, user)["positions"]
+
+
+def retention_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention days of the three staging loads, resolved the way every load reads them."""
+    return cfg.retention_settings(spark, Tables(spark, base_dir).system_lookups)

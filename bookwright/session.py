@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -21,9 +23,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a fresh folder of its
+    own; on a cluster the setting must name shared storage.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
-    return d or None
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="bookwright-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        return d
+    return None
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

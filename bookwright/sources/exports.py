@@ -21,7 +21,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ship the parse helpers with each task by value, so executors need not have
@@ -67,7 +67,7 @@ ACCOUNT_COLUMNS = ["entity_id", "account_name"] + [c for c, _ in ACCOUNT_FIELDS]
 HOLDING_COLUMNS = ["entity_id", "as_of_date", "account_number", "security_name", "cusip", "symbol",
                    "asset_class", "strategy", "quantity", "price", "notional", "purchase_date"]
 
-_PARSED_BASE = "export_file string, element_pos int, child_pos int, ok boolean, n_children int"
+_PARSED_BASE = "export_file string, exported_at timestamp_ntz, element_pos int, child_pos int, ok boolean, n_children int"
 
 
 class _RawNumber(str):
@@ -138,6 +138,8 @@ def _parser(kind: str):
             for f, p, text in zip(pdf["export_file"], pdf["element_pos"], pdf["payload"]):
                 out.extend(make_rows(f, int(p), text))
             frame = pd.DataFrame(out, columns=names)
+            arrival = dict(zip(zip(pdf["export_file"], pdf["element_pos"]), pdf["exported_at"]))
+            frame.insert(1, "exported_at", [arrival.get((f, p)) for f, p in zip(frame["export_file"], frame["element_pos"])])
             frame["element_pos"] = frame["element_pos"].astype("int32")
             frame["child_pos"] = frame["child_pos"].astype("Int32")
             frame["n_children"] = frame["n_children"].astype("Int32")
@@ -160,9 +162,8 @@ def distinct_elements(elements: DataFrame, kind: str) -> DataFrame:
 def parse_elements(elements: DataFrame, kind: str) -> DataFrame:
     """One row per element (``child_pos`` NULL, with ``ok`` and ``n_children``) and,
     for holdings, one row per child security."""
-    src = distinct_elements(elements, kind).select("export_file", "element_pos", "payload", "exported_at")
-    parsed = src.select("export_file", "element_pos", "payload").mapInPandas(_parser(kind), parsed_schema(kind))
-    return parsed
+    src = distinct_elements(elements, kind).select("export_file", "exported_at", "element_pos", "payload")
+    return src.mapInPandas(_parser(kind), parsed_schema(kind))
 
 
 def file_validity(parsed: DataFrame) -> DataFrame:
@@ -183,12 +184,44 @@ def accounts_staging_rows(elements: DataFrame) -> DataFrame:
     return parsed.join(good, "export_file", "left_semi").select("export_file", "element_pos", *ACCOUNT_COLUMNS)
 
 
+def holdings_append_staging(staging: DataFrame, imported: DataFrame, user: str) -> DataFrame:
+    """Imported holdings rows appended after every staging row, as pending and active.
+
+    Row ids follow arrival (exported_at, file, element, child) and start above
+    the greatest existing id.  They are composed from a rank of files (a small
+    table), the element position and the child position, so ordering needs no
+    global sort of the rows and ids are unique without being dense.
+    """
+    base = staging.agg(F.max("row_id")).scalar()
+    everything = Window.partitionBy()
+    files = imported.groupBy("export_file").agg(
+        F.min("exported_at").alias("_arrived"), F.max("element_pos").alias("_max_el"),
+        F.max("child_pos").alias("_max_child"))
+    files = files.select(
+        "export_file",
+        (F.row_number().over(Window.orderBy(F.col("_arrived").asc_nulls_last(), "export_file")) - 1)
+        .cast("bigint").alias("_rank"),
+        (F.max("_max_child").over(everything) + 1).cast("bigint").alias("_wc"),
+        (F.max("_max_el").over(everything) + 1).cast("bigint").alias("_we"))
+    rows = imported.join(files, "export_file")
+    row_id = (F.coalesce(base, F.lit(0)) + 1 + F.col("_rank") * F.col("_we") * F.col("_wc")
+              + F.col("element_pos").cast("bigint") * F.col("_wc") + F.col("child_pos").cast("bigint"))
+    added = rows.select(
+        row_id.alias("row_id"), "entity_id", "as_of_date", "account_number", "security_name", "cusip",
+        "symbol", "asset_class", "strategy", "quantity", "price", "notional", "purchase_date",
+        F.col("export_file").alias("import_file"), F.lit(None).cast("string").alias("row_status"),
+        F.col("exported_at").alias("created_at"), F.lit(user).alias("created_by"),
+        F.col("exported_at").alias("modified_at"), F.lit(user).alias("modified_by"),
+        F.lit(True).alias("active"))
+    return staging.unionByName(added.select(*staging.columns))
+
+
 def holdings_staging_rows(elements: DataFrame) -> DataFrame:
     """Text staging rows of parseable holdings files, one per child security."""
     parsed = parse_elements(elements, "holdings")
     good = file_validity(parsed).filter("parses").select("export_file")
     return (parsed.filter(F.col("child_pos").isNotNull()).join(good, "export_file", "left_semi")
-            .select("export_file", "element_pos", "child_pos", *HOLDING_COLUMNS))
+            .select("export_file", "element_pos", "child_pos", *HOLDING_COLUMNS, "exported_at"))
 
 
 def file_arrival(elements: DataFrame, kind: str) -> DataFrame:
@@ -209,7 +242,7 @@ def file_inventory(elements: DataFrame) -> DataFrame:
     per_kind = []
     for kind in ("accounts", "holdings"):
         parsed = distinct_rows.filter(F.col("export_kind") == kind).select(
-            "export_file", "element_pos", "payload").mapInPandas(_parser(kind), parsed_schema(kind))
+            "export_file", "exported_at", "element_pos", "payload").mapInPandas(_parser(kind), parsed_schema(kind))
         per_kind.append(parsed.filter(F.col("child_pos").isNull()).select(
             "export_file", "ok", F.when(F.lit(kind == "holdings"), F.col("n_children")).alias("n_children")))
     parsed_all = per_kind[0].unionByName(per_kind[1])
