@@ -64,10 +64,8 @@ def staging_statuses(rows: DataFrame) -> DataFrame:
 def batch_survivors(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Typed survivors of every batch with the batch ordinal ``_k`` (1 = first valid batch)."""
     typed = typed_accounts(rows).filter(F.col("entity_id").isNotNull())
-    last = typed.groupBy("export_file", "entity_id").agg(F.max("element_pos").alias("element_pos"))
-    surv = typed.join(last, ["export_file", "entity_id", "element_pos"], "left_semi")
-    # One survivor per file and entity even if a file repeats an element position.
-    surv = surv.groupBy("export_file", "entity_id").agg(
+    # The highest element position per file and entity wins; one aggregation, combined map-side.
+    surv = typed.groupBy("export_file", "entity_id").agg(
         F.max(F.struct("element_pos", *ATTRIBUTES)).alias("_r")).select("export_file", "entity_id", "_r.*")
     # Batches are files: a small table, ordered once by arrival.
     batches = surv.select("export_file").distinct().join(arrivals, "export_file", "left")

@@ -119,11 +119,16 @@ def duplicate_account_numbers(master: DataFrame) -> DataFrame:
             .filter(F.col("rows") > 1))
 
 
-def approx_distinct_per_date(positions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of distinct securities and accounts per date."""
+def approx_distinct_per_date(positions: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimates of distinct securities and accounts per date.
+
+    DataSketches HLL with ``2**lg_k`` buckets (relative error about
+    ``1.04 / sqrt(2**lg_k)``, 0.4% at the default); the sketches are
+    mergeable, so partial results can be kept per partition and unioned.
+    """
     return positions.groupBy("as_of_date").agg(
-        F.approx_count_distinct("entity_id", rsd).cast("double").alias("securities_est"),
-        F.approx_count_distinct("account_number", rsd).cast("double").alias("accounts_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", lg_k)).cast("double").alias("securities_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_number", lg_k)).cast("double").alias("accounts_est"))
 
 
 def notional_quantiles(positions: DataFrame, accuracy: int = 10000) -> DataFrame:

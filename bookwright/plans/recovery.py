@@ -19,18 +19,18 @@ from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
 
-def _difference(a: DataFrame, b: DataFrame) -> DataFrame:
-    cols = sorted(a.columns)
-    return a.select(cols).exceptAll(b.select(cols)).unionByName(b.select(cols).exceptAll(a.select(cols)))
-
-
 def _report(job: str, first: DataFrame, resumed: DataFrame) -> DataFrame:
-    counts = first.agg(F.count("*").alias("target_rows"))
-    again = resumed.agg(F.count("*").alias("resumed_rows"))
-    changed = _difference(first, resumed).agg(F.count("*").alias("rows_changed_by_resume"))
-    return (counts.select(F.lit(job).alias("job"), "target_rows")
-            .withColumn("resumed_rows", again.scalar())
-            .withColumn("rows_changed_by_resume", changed.scalar()))
+    """Rows of each side and rows whose count differs between them, in one aggregation."""
+    cols = sorted(first.columns)
+    tagged = first.select(*cols, F.lit(1).alias("_side")).unionByName(
+        resumed.select(*cols, F.lit(-1).alias("_side")))
+    per_row = tagged.groupBy(*cols).agg(
+        F.count_if(F.col("_side") == 1).alias("_a"), F.count_if(F.col("_side") == -1).alias("_b"))
+    return per_row.agg(
+        F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("target_rows"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("resumed_rows"),
+        F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), F.lit(0)).cast("bigint").alias("rows_changed_by_resume"),
+    ).select(F.lit(job).alias("job"), "target_rows", "resumed_rows", "rows_changed_by_resume")
 
 
 def load_restart_recovery(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
