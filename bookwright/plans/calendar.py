@@ -21,7 +21,7 @@ def _refresh(spark: SparkSession, base_dir: str, now=NOW, user=CALENDAR_USER) ->
 
 def calendar_session_statuses(spark: SparkSession, base_dir: str, now=NOW, user=CALENDAR_USER) -> DataFrame:
     """Final status of every unpurged session staging row after scrubbing."""
-    return _refresh(spark, base_dir, now, user)["statuses"]
+    return _refresh(spark, base_dir, now, user)["statuses"].select("row_id", "row_status")
 
 
 def calendar_window_clamp(spark: SparkSession, base_dir: str, now=NOW) -> DataFrame:
