@@ -49,16 +49,17 @@ def retention_settings(spark: SparkSession, settings: DataFrame, process: str =
     )
 
 
+def _setting(settings: DataFrame, process: str, name: str) -> DataFrame:
+    return settings.filter((name_key("process_name") == process.rstrip().lower())
+                           & (name_key("lookup_name") == name.rstrip().lower())).agg(
+        F.max("lookup_value").alias("lookup_value"))
+
+
 def setting_value(settings: DataFrame, process: str, name: str) -> Column:
     """One setting as a scalar column (a scalar subquery, evaluated once)."""
-    return (
-        settings.filter((name_key("process_name") == process.rstrip().lower())
-                        & (name_key("lookup_name") == name.rstrip().lower()))
-        .agg(F.max("lookup_value"))
-        .scalar()
-    )
+    return _setting(settings, process, name).scalar()
 
 
 def retention_days(settings: DataFrame, name: str, process: str = PROCESS) -> Column:
-    """Retention period in days as a scalar column; NULL keeps every staging row."""
-    return lenient_int(setting_value(settings, process, name))
+    """Retention period in days as one scalar column; NULL keeps every staging row."""
+    return _setting(settings, process, name).select(lenient_int("lookup_value")).scalar()

@@ -110,51 +110,76 @@ def snap(df: DataFrame, lookup: DataFrame, date_col: str, calendar_col: str) ->
     }).drop("_lprev", "_lnext", "_first_day", "_last_day", "_first_td", "_last_td")
 
 
-def _arg(df: DataFrame, value, name: str, kind: str) -> tuple[DataFrame, str]:
-    if isinstance(value, str) and value in df.columns:
-        return df, value
-    col = value if isinstance(value, Column) else F.lit(value)
-    return df.withColumn(name, col.cast(kind)), name
+MAX_BROADCAST_DAYS = 2_000_000
 
 
-def trade_date_add(df: DataFrame, calendar: DataFrame, part, shift, date, calendar_id,
-                   adjust=-1, out: str = "result", lookup: DataFrame | None = None,
-                   targets: DataFrame | None = None) -> DataFrame:
-    """Add column ``out``: ``date`` shifted by ``shift`` ``part``s on calendar ``calendar_id``.
+def bounded_broadcast(lookup: DataFrame, calendar: DataFrame, max_rows: int = MAX_BROADCAST_DAYS) -> DataFrame:
+    """Hint a calendar-derived lookup for broadcast when the calendar's size allows it.
 
-    Each argument is a column name, a Column or a literal.  ``lookup`` and
-    ``targets`` may be passed in when one calendar serves several shifts.
+    A lookup has at most one row per calendar and day of the stored span, so
+    the calendar's row count (cheap to take from Parquet footers) bounds it.
+    Beyond the bound the planner keeps a shuffled join.
     """
-    cols = list(df.columns)
-    df, part_c = _arg(df, part, "_part_in", "string")
-    df, shift_c = _arg(df, shift, "_shift_in", "int")
-    df, date_c = _arg(df, date, "_date_in", "date")
-    df, cal_c = _arg(df, calendar_id, "_cal_in", "int")
-    df, adj_c = _arg(df, adjust, "_adj_in", "int")
-    lookup = day_lookup(calendar) if lookup is None else lookup
-    targets = period_targets(calendar) if targets is None else targets
+    return F.broadcast(lookup) if calendar.count() <= max_rows else lookup
+
 
-    j = snap(df, lookup, date_c, cal_c)
-    adj = F.col(adj_c)
-    j = j.withColumn("_part", part_code(F.col(part_c))).withColumn(
-        "_basis", F.when(adj == -1, F.col("_prev")).when(adj == 1, F.col("_next")).otherwise(F.col(date_c)))
+def _resolve(keys: DataFrame, lookup: DataFrame, targets: DataFrame) -> DataFrame:
+    """Result date for each distinct argument tuple (_part_in, _shift_in, _date_in, _cal_in, _adj_in)."""
+    j = snap(keys, lookup, "_date_in", "_cal_in")
+    adj = F.col("_adj_in")
+    j = j.withColumn("_part", part_code(F.col("_part_in"))).withColumn(
+        "_basis", F.when(adj == -1, F.col("_prev")).when(adj == 1, F.col("_next")).otherwise(F.col("_date_in")))
     basis = lookup.filter("present").select(
         F.col("calendar_id").alias("_bcal"), F.col("as_of_date").alias("_bd"),
         *[F.col(c).alias(f"_b_{c}") for c in OFFSET_OF_PART.values()])
-    j = j.join(basis, (F.col(cal_c) == F.col("_bcal")) & (F.col("_basis") == F.col("_bd")), "left")
+    j = j.join(basis, (F.col("_cal_in") == F.col("_bcal")) & (F.col("_basis") == F.col("_bd")), "left")
     part_offset = None
     for p, c in OFFSET_OF_PART.items():
         cond = F.col("_part") == p
         part_offset = F.when(cond, F.col(f"_b_{c}")) if part_offset is None else part_offset.when(cond, F.col(f"_b_{c}"))
-    bump = F.when((F.col("_part") == "D") & (F.col(shift_c) < 0) & (adj == 0)
+    bump = F.when((F.col("_part") == "D") & (F.col("_shift_in") < 0) & (adj == 0)
                   & ~F.coalesce(F.col("_trade"), F.lit(False)), 1).otherwise(0)
-    j = j.withColumn("_target", part_offset + F.col(shift_c) + bump)
+    j = j.withColumn("_target", part_offset + F.col("_shift_in") + bump)
     t = targets.select(F.col("calendar_id").alias("_tcal"), F.col("part").alias("_tpart"),
                        F.col("ordinal").alias("_tord"), "target_date")
-    j = j.join(t, (F.col(cal_c) == F.col("_tcal")) & (F.col("_part") == F.col("_tpart"))
+    j = j.join(t, (F.col("_cal_in") == F.col("_tcal")) & (F.col("_part") == F.col("_tpart"))
                & (F.col("_target") == F.col("_tord")), "left")
     valid = F.col("_part").isNotNull() & (adj.isNull() | adj.isin(-1, 0, 1))
-    return j.withColumn(out, F.when(valid, F.col("target_date"))).select(*cols, out)
+    return j.select(*ARG_COLUMNS, F.when(valid, F.col("target_date")).alias("_result"))
+
+
+ARG_COLUMNS = ["_part_in", "_shift_in", "_date_in", "_cal_in", "_adj_in"]
+
+
+def trade_date_add(df: DataFrame, calendar: DataFrame, part, shift, date, calendar_id,
+                   adjust=-1, out: str = "result", lookup: DataFrame | None = None,
+                   targets: DataFrame | None = None) -> DataFrame:
+    """Add column ``out``: ``date`` shifted by ``shift`` ``part``s on calendar ``calendar_id``.
+
+    Each argument is a column name, a Column or a literal.  Only the distinct
+    argument tuples are resolved against the calendar (there are at most
+    calendars x days x argument values of them), and the resolved table is
+    joined back to the rows, so a date shared by many rows is never a hot key
+    of a calendar join.  ``lookup`` and ``targets`` may be passed in when one
+    calendar serves several shifts.
+    """
+    cols = list(df.columns)
+    args = {"_part_in": (part, "string"), "_shift_in": (shift, "int"), "_date_in": (date, "date"),
+            "_cal_in": (calendar_id, "int"), "_adj_in": (adjust, "int")}
+    tagged = df.withColumns({
+        name: (F.col(v) if isinstance(v, str) and v in df.columns else
+               (v if isinstance(v, Column) else F.lit(v))).cast(kind)
+        for name, (v, kind) in args.items()})
+    lookup = day_lookup(calendar) if lookup is None else lookup
+    targets = period_targets(calendar) if targets is None else targets
+    resolved = _resolve(tagged.select(*ARG_COLUMNS).distinct(), bounded_broadcast(lookup, calendar),
+                        bounded_broadcast(targets, calendar))
+    r = resolved.select(*[F.col(c).alias(f"_r{c}") for c in ARG_COLUMNS], "_result")
+    cond = None
+    for c in ARG_COLUMNS:
+        eq = F.col(c).eqNullSafe(F.col(f"_r{c}"))
+        cond = eq if cond is None else cond & eq
+    return tagged.join(r, cond, "left").select(*cols, F.col("_result").alias(out))
 
 
 def snap_dates(df: DataFrame, calendar: DataFrame, date_col: str, calendar_col: str,
@@ -162,7 +187,7 @@ def snap_dates(df: DataFrame, calendar: DataFrame, date_col: str, calendar_col:
     """Add ``prev_trading_day`` and ``next_trading_day`` (active trading days, no distance limit)."""
     lookup = day_lookup(calendar) if lookup is None else lookup
     cols = list(df.columns)
-    j = snap(df, lookup, date_col, calendar_col)
+    j = snap(df, bounded_broadcast(lookup, calendar), date_col, calendar_col)
     return j.select(*cols, F.col("_prev").alias("prev_trading_day"), F.col("_next").alias("next_trading_day"))
 
 
