@@ -107,11 +107,14 @@ def open_work(queue: DataFrame, statuses: DataFrame, defs: DataFrame, calendar:
                     "relative_start", "relative_end", "query_template", "import_step", "load_step",
                     "load_parameter")
     j = rows.join(d, F.col("definition_id") == F.col("_did"), "left")
-    lookup, targets = td.day_lookup(calendar), td.period_targets(calendar)
-    j = td.trade_date_add(j, calendar, "Day", "relative_start", "as_of_date", "_dcal", 0,
-                          out="start_date", lookup=lookup, targets=targets)
-    j = td.trade_date_add(j, calendar, "Day", "relative_end", "as_of_date", "_dcal", 0,
-                          out="end_date", lookup=lookup, targets=targets)
+    # Both window ends are resolved in one pass over a narrow stacked table, then pivoted back by id.
+    ends = F.array(F.struct(F.lit("start_date").alias("which"), F.col("relative_start").alias("shift")),
+                   F.struct(F.lit("end_date").alias("which"), F.col("relative_end").alias("shift")))
+    stacked = j.select("id", "as_of_date", "_dcal", F.explode(ends).alias("e")).select(
+        "id", "as_of_date", "_dcal", "e.which", "e.shift")
+    shifted = td.trade_date_add(stacked, calendar, "Day", "shift", "as_of_date", "_dcal", 0)
+    window = shifted.groupBy("id").pivot("which", ["start_date", "end_date"]).agg(F.first("result"))
+    j = j.join(window, "id", "left")
     return next_step_payload(j)
 
 

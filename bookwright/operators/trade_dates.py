@@ -113,14 +113,14 @@ def snap(df: DataFrame, lookup: DataFrame, date_col: str, calendar_col: str) ->
 MAX_BROADCAST_DAYS = 2_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, calendar: DataFrame, max_rows: int = MAX_BROADCAST_DAYS) -> DataFrame:
+def bounded_broadcast(lookup: DataFrame, calendar_rows: int, max_rows: int = MAX_BROADCAST_DAYS) -> DataFrame:
     """Hint a calendar-derived lookup for broadcast when the calendar's size allows it.
 
     A lookup has at most one row per calendar and day of the stored span, so
     the calendar's row count (cheap to take from Parquet footers) bounds it.
     Beyond the bound the planner keeps a shuffled join.
     """
-    return F.broadcast(lookup) if calendar.count() <= max_rows else lookup
+    return F.broadcast(lookup) if calendar_rows <= max_rows else lookup
 
 
 def _resolve(keys: DataFrame, lookup: DataFrame, targets: DataFrame) -> DataFrame:
@@ -172,8 +172,9 @@ def trade_date_add(df: DataFrame, calendar: DataFrame, part, shift, date, calend
         for name, (v, kind) in args.items()})
     lookup = day_lookup(calendar) if lookup is None else lookup
     targets = period_targets(calendar) if targets is None else targets
-    resolved = _resolve(tagged.select(*ARG_COLUMNS).distinct(), bounded_broadcast(lookup, calendar),
-                        bounded_broadcast(targets, calendar))
+    rows = calendar.count()
+    resolved = _resolve(tagged.select(*ARG_COLUMNS).distinct(), bounded_broadcast(lookup, rows),
+                        bounded_broadcast(targets, rows))
     r = resolved.select(*[F.col(c).alias(f"_r{c}") for c in ARG_COLUMNS], "_result")
     cond = None
     for c in ARG_COLUMNS:
@@ -187,7 +188,7 @@ def snap_dates(df: DataFrame, calendar: DataFrame, date_col: str, calendar_col:
     """Add ``prev_trading_day`` and ``next_trading_day`` (active trading days, no distance limit)."""
     lookup = day_lookup(calendar) if lookup is None else lookup
     cols = list(df.columns)
-    j = snap(df, bounded_broadcast(lookup, calendar), date_col, calendar_col)
+    j = snap(df, bounded_broadcast(lookup, calendar.count()), date_col, calendar_col)
     return j.select(*cols, F.col("_prev").alias("prev_trading_day"), F.col("_next").alias("next_trading_day"))
 
 

@@ -103,17 +103,24 @@ def settlement_dates(spark: SparkSession, base_dir: str, calendar_id: int = DEFA
                              out="settle_date")
 
 
+PERIOD_ENDS = [("W", 0, "week_end_date"), ("M", -1, "prior_month_end"),
+               ("Q", -1, "prior_quarter_end"), ("Y", -1, "prior_year_end")]
+
+
 def reporting_period_ends(spark: SparkSession, base_dir: str, calendar_id: int = DEFAULT_CALENDAR) -> DataFrame:
-    """Current week end and previous month, quarter and year ends of each holdings date."""
+    """Current week end and previous month, quarter and year ends of each holdings date.
+
+    The four shifts are stacked, resolved against the calendar in one pass and
+    pivoted back to one row per date.
+    """
     t = Tables(spark, base_dir)
-    c = t.calendar_days
-    lookup, targets = td.day_lookup(c), td.period_targets(c)
-    df = t.position_history.select("as_of_date").distinct()
-    for part, shift, name in [("W", 0, "week_end_date"), ("M", -1, "prior_month_end"),
-                              ("Q", -1, "prior_quarter_end"), ("Y", -1, "prior_year_end")]:
-        df = td.trade_date_add(df, c, part, shift, "as_of_date", calendar_id, 0, out=name,
-                               lookup=lookup, targets=targets)
-    return df
+    dates = t.position_history.select("as_of_date").distinct()
+    specs = F.array(*[F.struct(F.lit(p).alias("part"), F.lit(n).alias("shift"), F.lit(name).alias("name"))
+                      for p, n, name in PERIOD_ENDS])
+    stacked = dates.select("as_of_date", F.explode(specs).alias("s")).select("as_of_date", "s.*")
+    shifted = td.trade_date_add(stacked, t.calendar_days, "part", "shift", "as_of_date", calendar_id, 0)
+    names = [name for _, _, name in PERIOD_ENDS]
+    return shifted.groupBy("as_of_date").pivot("name", names).agg(F.first("result")).select("as_of_date", *names)
 
 
 def holdings_t_minus_one_check(spark: SparkSession, base_dir: str, today=TODAY, now=NOW,
