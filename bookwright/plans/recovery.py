@@ -19,18 +19,21 @@ from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
 
-def _report(job: str, first: DataFrame, resumed: DataFrame) -> DataFrame:
-    """Rows of each side and rows whose count differs between them, in one aggregation."""
+def _report(job: str, first: DataFrame, resumed: DataFrame, scope=None) -> DataFrame:
+    """Rows of each side and rows whose count differs between them.
+
+    ``scope`` limits the row-by-row comparison to the rows a resume can touch.
+    """
     cols = sorted(first.columns)
-    tagged = first.select(*cols, F.lit(1).alias("_side")).unionByName(
-        resumed.select(*cols, F.lit(-1).alias("_side")))
+    a, b = (first, resumed) if scope is None else (first.filter(scope), resumed.filter(scope))
+    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
     per_row = tagged.groupBy(*cols).agg(
         F.count_if(F.col("_side") == 1).alias("_a"), F.count_if(F.col("_side") == -1).alias("_b"))
-    return per_row.agg(
-        F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("target_rows"),
-        F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("resumed_rows"),
-        F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), F.lit(0)).cast("bigint").alias("rows_changed_by_resume"),
-    ).select(F.lit(job).alias("job"), "target_rows", "resumed_rows", "rows_changed_by_resume")
+    changed = per_row.agg(F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), F.lit(0)).cast("bigint").alias("n"))
+    sizes = first.select(F.lit(1).alias("_side")).unionByName(resumed.select(F.lit(-1).alias("_side"))).agg(
+        F.count_if(F.col("_side") == 1).alias("target_rows"), F.count_if(F.col("_side") == -1).alias("resumed_rows"))
+    return sizes.select(F.lit(job).alias("job"), "target_rows", "resumed_rows").withColumn(
+        "rows_changed_by_resume", changed.scalar())
 
 
 def load_restart_recovery(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
@@ -39,7 +42,9 @@ def load_restart_recovery(spark: SparkSession, base_dir: str, now=NOW, user=LOAD
     first = h.daily_load(t.holding_staging, t.position_history, t.system_lookups, now, user)
     # Stopped before the staging write: the same pending staging meets the written target.
     resumed = h.daily_load(t.holding_staging, first["positions"], t.system_lookups, now, user)
-    holdings = _report("holdings_daily_load", first["positions"], resumed["positions"])
+    # A load replaces only its own date, so only the two runs' load dates can differ.
+    touched = (F.col("as_of_date") == first["load_date"]) | (F.col("as_of_date") == resumed["load_date"])
+    holdings = _report("holdings_daily_load", first["positions"], resumed["positions"], touched)
 
     rows = ex.accounts_staging_rows(t.export_elements)
     survivors = acc.batch_survivors(rows, ex.file_arrival(t.export_elements, "accounts"))
