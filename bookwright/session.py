@@ -41,12 +41,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
-    Used between rounds of iterative jobs so plans do not grow without bound and a
-    lost executor does not force recomputation from the start.
+    Used where one expensive intermediate (such as parsed export files) feeds many
+    parts of a plan, so it is computed once, and a lost executor does not force
+    recomputation from the start.
     """
     spark = df.sparkSession
     d = checkpoint_dir(spark)
     if d is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before cutting lineage")
     spark.sparkContext.setCheckpointDir(d)
     return df.checkpoint(eager=True)

@@ -85,3 +85,19 @@ def test_explicit_date_with_nothing_pending_empties_it(spark):
     ], POSITIONS)
     out = h.daily_load(staging(spark), old, settings(spark, None), NOW, "t", load_date="2023-01-02")
     assert out["positions"].filter(F.col("as_of_date") == dt.date(2023, 1, 2)).count() == 0
+
+
+def test_imported_rows_append_in_arrival_order(spark, sf001):
+    from bookwright.sources import exports as ex
+    from bookwright.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    imported = ex.holdings_staging_rows(t.export_elements)
+    combined = ex.holdings_append_staging(t.holding_staging, imported, "t")
+    top = t.holding_staging.agg(F.max("row_id")).first()[0]
+    added = combined.filter(F.col("row_id") > top)
+    assert added.count() == imported.count() == combined.count() - t.holding_staging.count()
+    assert added.select("row_id").distinct().count() == added.count()
+    assert added.filter(F.col("row_status").isNotNull() | ~F.col("active")).count() == 0
+    ordered = [(r["created_at"], r["import_file"]) for r in added.orderBy("row_id").collect()]
+    assert ordered == sorted(ordered)
