@@ -49,7 +49,7 @@ def merge_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdings_export_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text staging rows of the holdings export files, one per nested security."""
-    return ex.holdings_staging_rows(Tables(spark, base_dir).export_elements)
+    return ex.holdings_staging_rows(Tables(spark, base_dir).export_elements).drop("exported_at")
 
 
 def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:

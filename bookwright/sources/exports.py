@@ -67,6 +67,7 @@ ACCOUNT_COLUMNS = ["entity_id", "account_name"] + [c for c, _ in ACCOUNT_FIELDS]
 HOLDING_COLUMNS = ["entity_id", "as_of_date", "account_number", "security_name", "cusip", "symbol",
                    "asset_class", "strategy", "quantity", "price", "notional", "purchase_date"]
 
+FLUSH_ROWS = 20_000
 _PARSED_BASE = "export_file string, exported_at timestamp_ntz, element_pos int, child_pos int, ok boolean, n_children int"
 
 
@@ -132,19 +133,28 @@ def _parser(kind: str):
     names = ["export_file", "element_pos", "child_pos", "ok", "n_children"] + (
         ACCOUNT_COLUMNS if kind == "accounts" else HOLDING_COLUMNS)
 
+    def frame_of(out, arrival):
+        frame = pd.DataFrame(out, columns=names)
+        frame.insert(1, "exported_at", [arrival.get((f, p)) for f, p in zip(frame["export_file"], frame["element_pos"])])
+        frame["element_pos"] = frame["element_pos"].astype("int32")
+        frame["child_pos"] = frame["child_pos"].astype("Int32")
+        frame["n_children"] = frame["n_children"].astype("Int32")
+        frame["ok"] = frame["ok"].astype(bool)
+        return frame
+
     def parse(batches):
+        # Output is flushed in bounded chunks, so one very large element (an omnibus
+        # account with many securities) never builds one huge frame.
         for pdf in batches:
+            arrival = dict(zip(zip(pdf["export_file"], pdf["element_pos"]), pdf["exported_at"]))
             out = []
             for f, p, text in zip(pdf["export_file"], pdf["element_pos"], pdf["payload"]):
                 out.extend(make_rows(f, int(p), text))
-            frame = pd.DataFrame(out, columns=names)
-            arrival = dict(zip(zip(pdf["export_file"], pdf["element_pos"]), pdf["exported_at"]))
-            frame.insert(1, "exported_at", [arrival.get((f, p)) for f, p in zip(frame["export_file"], frame["element_pos"])])
-            frame["element_pos"] = frame["element_pos"].astype("int32")
-            frame["child_pos"] = frame["child_pos"].astype("Int32")
-            frame["n_children"] = frame["n_children"].astype("Int32")
-            frame["ok"] = frame["ok"].astype(bool)
-            yield frame
+                if len(out) >= FLUSH_ROWS:
+                    yield frame_of(out, arrival)
+                    out = []
+            if out:
+                yield frame_of(out, arrival)
 
     return parse
 
