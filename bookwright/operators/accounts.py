@@ -74,8 +74,13 @@ def batch_survivors(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
     return surv.join(batches.select("export_file", "_k"), "export_file")
 
 
-def synchronise(master: DataFrame, survivors: DataFrame, now, user: str) -> DataFrame:
-    """The account master after every batch, in one pass (see module notes)."""
+def synchronise(master: DataFrame, survivors: DataFrame, now, user: str, reactivate: bool = False) -> DataFrame:
+    """The account master after every batch, in one pass (see module notes).
+
+    By default a returning inactive account is updated but stays inactive; with
+    ``reactivate`` an account carried by every batch since its last absence ends
+    active again.
+    """
     n = survivors.agg(F.max("_k")).scalar()
     per_entity = survivors.groupBy("entity_id").agg(
         F.min("_k").alias("_first"), F.max("_k").alias("_last"), F.count("*").alias("_hits"))
@@ -90,7 +95,11 @@ def synchronise(master: DataFrame, survivors: DataFrame, now, user: str) -> Data
     # Batches after entry that carried the entity, against all batches after entry.
     carried_all = F.when(in_master, F.coalesce(F.col("_hits"), F.lit(0)) == F.coalesce(n, F.lit(0))) \
         .otherwise(F.col("_hits") - 1 == n - F.col("_first"))
-    active = F.when(in_master, F.col("active")).otherwise(F.lit(True)) & carried_all
+    start_active = F.lit(True) if reactivate else F.when(in_master, F.col("active")).otherwise(F.lit(True))
+    if reactivate:
+        # Active exactly when the last batch carried the entity.
+        carried_all = F.coalesce(F.col("_last") == n, F.lit(False))
+    active = start_active & carried_all
     touched = n.isNotNull()
     cols = [F.col("entity_id")]
     for c in ATTRIBUTES:

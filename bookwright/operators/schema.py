@@ -93,5 +93,22 @@ def reference_violations(name: str, df: DataFrame, column: str, parent: DataFram
     return _rule(name, missing)
 
 
+def check_violations(name: str, df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where a declared check condition is false (NULL counts as satisfied, as in SQL)."""
+    return _rule(name, df.filter(~F.coalesce(condition, F.lit(True))))
+
+
+def expectation_report(df: DataFrame, actual: str, expected: str, by: list[str] | None = None) -> DataFrame:
+    """Null-safe comparison of two columns per row; totals, passed, failed and pass rate.
+
+    With ``by`` the report has one row per group, else one row.
+    """
+    ok = F.col(actual).eqNullSafe(F.col(expected))
+    grouped = df.groupBy(*(by or []))
+    return grouped.agg(F.count("*").alias("total"), F.count_if(ok).alias("passed")).select(
+        *(by or []), "total", "passed", (F.col("total") - F.col("passed")).alias("failed"),
+        F.try_divide(F.col("passed").cast("double"), F.col("total").cast("double")).alias("pass_rate"))
+
+
 def union_rules(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -106,3 +106,10 @@ def test_no_batches_leaves_master_unchanged(spark):
     none = acc.batch_survivors(rows.filter(F.lit(False)), arrivals)
     out = acc.synchronise(master, none, NOW, "t")
     assert out.exceptAll(master.select(*out.columns)).count() == 0
+
+
+def test_reactivate_option(spark):
+    rows, arrivals, master = frames(spark)
+    survivors = acc.batch_survivors(rows, arrivals)
+    out = {r["entity_id"]: r["active"] for r in acc.synchronise(master, survivors, NOW, "t", reactivate=True).collect()}
+    assert out[1] is True and out[7] is True and out[2] is False and out[5] is False
