@@ -12,12 +12,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Streaming dedup keeps one entry per position key ever seen; keep that state off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators assume: UTC wall clock, ANSI, adaptive execution."""
     for key, value in RECOMMENDED_CONF.items():
+        if key == "spark.sql.streaming.stateStore.providerClass" and spark.conf.get(key, None):
+            continue
         spark.conf.set(key, value)
     return spark
 
