@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookwright.operators import accounts as acc
 from bookwright.plans.clock import LOADER, NOW
@@ -55,3 +56,19 @@ def holdings_export_import(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: rows, elements, repeats, parse status and nested securities."""
     return ex.file_inventory(Tables(spark, base_dir).export_elements)
+
+
+def accounts_batch_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts export files in the order the load applies them, with their valid entity counts.
+
+    Files without a valid row are listed with ``valid_entities`` 0 and no order: the load skips them.
+    """
+    t = Tables(spark, base_dir)
+    rows = ex.accounts_staging_rows(t.export_elements)
+    survivors = acc.batch_survivors(rows, ex.file_arrival(t.export_elements, "accounts"))
+    per_batch = survivors.groupBy("export_file").agg(F.first("_k").alias("batch_order"),
+                                                     F.count("*").alias("valid_entities"))
+    files = ex.file_arrival(t.export_elements, "accounts")
+    return files.join(per_batch, "export_file", "left").select(
+        "export_file", "exported_at", F.col("batch_order").cast("int").alias("batch_order"),
+        F.coalesce("valid_entities", F.lit(0)).cast("bigint").alias("valid_entities"))

@@ -160,3 +160,9 @@ def position_history_date_gaps(spark: SparkSession, base_dir: str, calendar_id:
         (F.col("calendar_id") == calendar_id) & F.col("active") & F.col("trade_day")
         & (F.col("as_of_date") >= lo) & (F.col("as_of_date") <= hi)).select("as_of_date").distinct()
     return days.join(dates, "as_of_date", "left_anti")
+
+
+def calendar_merge_counts(spark: SparkSession, base_dir: str, now=NOW, user=CALENDAR_USER) -> DataFrame:
+    """Rows one refresh merges into each calendar, split into updated and inserted days."""
+    merged = _refresh(spark, base_dir, now, user)["calendar"].filter(F.col("merge_action").isNotNull())
+    return merged.groupBy("calendar_id", "merge_action").agg(F.count("*").alias("rows"))
