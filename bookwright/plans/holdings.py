@@ -62,7 +62,8 @@ def holdings_catch_up_load(spark: SparkSession, base_dir: str, now=NOW, user=LOA
     """
     t = Tables(spark, base_dir)
     s = h.scrub(t.holding_staging, t.system_lookups, now, user)
-    rows = h.new_positions(s.withColumn("_all", F.lit(True)), F.col("_date"), now, user)
+    # Every survivor is its date's row: the date filter compares each row with its own date.
+    rows = h.new_positions(s, F.col("_date"), now, user)
     return h.replace_dates(t.position_history, rows)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookwright.operators import ledger as lg
 from bookwright.plans.clock import LOADER, NOW, OPS_USER, TODAY
