@@ -16,6 +16,7 @@ from bookwright.operators import staging as stg
 from bookwright.operators.settings import HOLDINGS_RETENTION, retention_days
 from bookwright.operators import settings as cfg
 from bookwright.plans.clock import LOADER, NOW
+from bookwright.session import cut_lineage
 from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
@@ -193,9 +194,14 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def holdings_import_and_load(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
-    """Import the holdings export files into staging, then run the daily load on the combined staging."""
+    """Import the holdings export files into staging, then run the daily load on the combined staging.
+
+    The parsed rows feed the scrub, the load-date choice and the new positions,
+    so they are checkpointed once (the Python parse is the costliest step)
+    instead of being parsed again for every use.
+    """
     t = Tables(spark, base_dir)
-    imported = ex.holdings_staging_rows(t.export_elements)
+    imported = cut_lineage(ex.holdings_staging_rows(t.export_elements))
     staging = ex.holdings_append_staging(t.holding_staging, imported, user)
     return h.daily_load(staging, t.position_history, t.system_lookups, now, user)["positions"]
 
