@@ -166,3 +166,24 @@ def calendar_merge_counts(spark: SparkSession, base_dir: str, now=NOW, user=CALE
     """Rows one refresh merges into each calendar, split into updated and inserted days."""
     merged = _refresh(spark, base_dir, now, user)["calendar"].filter(F.col("merge_action").isNotNull())
     return merged.groupBy("calendar_id", "merge_action").agg(F.count("*").alias("rows"))
+
+
+def holdings_load_report(spark: SparkSession, base_dir: str, today=TODAY, now=NOW,
+                         calendar_id: int = DEFAULT_CALENDAR) -> DataFrame:
+    """What the next daily holdings load does: load date, rows it deletes and inserts, and the warning.
+
+    The load date is taken after the load's own retention purge, as the load takes it.
+    """
+    t = Tables(spark, base_dir)
+    s = h.scrub(t.holding_staging, t.system_lookups, now, "report")
+    per_date = h.survivors(s).groupBy("_date").agg(F.count("*").alias("_n"))
+    load = per_date.agg(F.max("_date").alias("load_date"),
+                        F.coalesce(F.max_by("_n", "_date"), F.lit(0)).cast("bigint").alias("rows_inserted"))
+    stored = t.position_history.groupBy(F.col("as_of_date").alias("load_date")).agg(
+        F.count("*").alias("rows_deleted"))
+    df = load.join(stored, "load_date", "left").withColumn("_today", date_literal(today))
+    df = td.trade_date_add(df, t.calendar_days, "Day", -1, "_today", calendar_id, 0, out="expected_date")
+    warn = F.when(F.col("load_date").isNotNull() & F.col("expected_date").isNotNull(),
+                  F.col("load_date") != F.col("expected_date"))
+    return df.select("load_date", F.coalesce("rows_deleted", F.lit(0)).cast("bigint").alias("rows_deleted"),
+                     "rows_inserted", "expected_date", warn.alias("warning"))

@@ -78,3 +78,13 @@ def test_queue_twice_queues_nothing_the_second_time(spark, sf001, scratch_dir):
     first = runs.run_queue_due_jobs(spark, sf001, scratch_dir, "q001")
     assert first > 0
     assert runs.run_queue_due_jobs(spark, sf001, scratch_dir, "q002") == 0
+
+
+def test_load_report_predicts_the_run(spark, sf001, scratch_dir):
+    from bookwright.plans import calendar as calendar_plans
+
+    predicted = calendar_plans.holdings_load_report(spark, sf001).first()
+    report = runs.run_holdings_load(spark, sf001, scratch_dir, "p001")
+    assert str(predicted["load_date"]) == report["load_date"]
+    assert (predicted["rows_deleted"], predicted["rows_inserted"]) == (report["deleted"], report["inserted"])
+    assert predicted["warning"] == report["warning"]
