@@ -76,3 +76,27 @@ def test_window_clamp_and_spine(spark, sf001):
 def test_refresh_windows_filters(spark, sf001):
     assert plans.calendar_refresh_windows(spark, sf001, code="nope").count() == 0
     assert plans.calendar_refresh_windows(spark, sf001, id=1).count() == 1
+
+
+def test_requested_bounds_leave_outside_survivors_pending(spark, sf001):
+    stored = Tables(spark, sf001).calendar_days
+    staging = sessions_from_stored(spark, stored, 2, dt.date(2026, 6, 1), dt.date(2026, 12, 31))
+    parts = cal.refresh(staging, stored, no_settings(spark), NOW, "svc", start="2026-07-01", end="2026-09-30")
+    w = parts["windows"].first()
+    assert (w["window_start"], w["window_end"]) == (dt.date(2026, 7, 1), dt.date(2026, 9, 30))
+    dates = {r["row_id"]: r["as_of_date"] for r in staging.collect()}
+    for r in parts["statuses"].collect():
+        d = dt.datetime.strptime(dates[r["row_id"]], "%Y%m%d").date()
+        assert r["row_status"] == ("C" if dt.date(2026, 7, 1) <= d <= dt.date(2026, 9, 30) else None)
+    kept = parts["overlay"].filter(F.col("source") == "kept").filter(
+        F.col("as_of_date").between(dt.date(2026, 7, 1), dt.date(2026, 9, 30))).count()
+    assert kept == 0
+
+
+def test_start_after_end_is_rejected(spark, sf001):
+    import pytest
+
+    stored = Tables(spark, sf001).calendar_days
+    staging = sessions_from_stored(spark, stored, 2, dt.date(2026, 6, 1), dt.date(2026, 7, 1))
+    with pytest.raises(ValueError):
+        cal.refresh(staging, stored, no_settings(spark), NOW, "svc", start="2026-07-01", end="2026-06-01")
