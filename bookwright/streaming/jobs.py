@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 from bookwright.streaming.runner import log_batch, read_log, read_stream, run_available, stream_root
 
+# The per-calendar state function ships with each task by value, so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEDUP_LOG = "as_of_date date, account_key string, entity_id bigint, row_id bigint, account_number string"
 
 
@@ -107,21 +114,18 @@ def quarantined_files(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, f"{root}/files", FILES_LOG).filter(~F.col("parses")).select("export_file")
 
 
-DOWNLOAD_LOG = "calendar_id int, created_at timestamp_ntz, as_of_date date, row_id bigint"
+NEWEST_LOG = "calendar_id int, created string, days string"
 
 
-def newest_download_changes(downloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Days where the newest download per calendar disagrees with the active stored calendar.
+def download_changes(days: DataFrame, stored: DataFrame) -> DataFrame:
+    """Days where a download's trading days disagree with the active stored calendar.
 
-    ``downloads``: calendar_id, created_at, as_of_date (lenient, active rows), row_id.
+    ``days``: calendar_id, as_of_date of the newest download per calendar.  Its
+    window runs from its first to its last day; only calendars with stored days count.
     """
     known = stored.select("calendar_id").distinct()
-    d = downloads.join(known, "calendar_id", "left_semi")
-    newest = d.groupBy("calendar_id").agg(F.max(F.struct("created_at", "row_id")).alias("_n")).select(
-        "calendar_id", F.col("_n.created_at").alias("_created"))
-    rows = d.join(newest, (d.calendar_id == newest.calendar_id) & (d.created_at == newest._created), "left_semi")
-    days = rows.select("calendar_id", "as_of_date").filter(F.col("as_of_date").isNotNull()).distinct() \
-        .withColumn("_in", F.lit(True))
+    days = days.join(known, "calendar_id", "left_semi").filter(F.col("as_of_date").isNotNull()) \
+        .distinct().withColumn("_in", F.lit(True))
     window = days.groupBy("calendar_id").agg(F.min("as_of_date").alias("_lo"), F.max("as_of_date").alias("_hi"))
     s = stored.filter("active").join(window, "calendar_id").filter(
         F.col("as_of_date").between(F.col("_lo"), F.col("_hi"))).select("calendar_id", "as_of_date", "trade_day")
@@ -137,27 +141,67 @@ def download_rows(staging: DataFrame) -> DataFrame:
         "calendar_id", "created_at", lenient_date("as_of_date").alias("as_of_date"), "row_id")
 
 
+def newest_download_days(downloads: DataFrame) -> DataFrame:
+    """Days of each calendar's newest download (a download: rows sharing calendar and created_at)."""
+    newest = downloads.groupBy("calendar_id").agg(F.max("created_at").alias("_created"))
+    return downloads.join(newest, (downloads.calendar_id == newest.calendar_id)
+                          & (downloads.created_at == newest._created), "left_semi").select("calendar_id", "as_of_date")
+
+
 def calendar_change_alerts_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of :func:`calendar_change_alerts` over the whole staging table."""
     t = Tables(spark, base_dir)
-    return newest_download_changes(download_rows(t.session_staging), t.calendar_days)
+    return download_changes(newest_download_days(download_rows(t.session_staging)), t.calendar_days)
+
+
+def _keep_newest_download(key, batches, state):
+    """Per calendar, keep only the newest download's days; emit them when they change.
+
+    State holds the newest ``created_at`` and its days as ISO text, so it stays
+    the size of one download whatever the stream's length.
+    """
+    import pandas as pd
+
+    created, days = (state.get[0], set(filter(None, state.get[1].split(",")))) if state.exists else (None, set())
+    changed = False
+    for pdf in batches:
+        for c, d in zip(pdf["created_at"], pdf["as_of_date"]):
+            stamp = pd.Timestamp(c).isoformat()
+            if created is None or stamp > created:
+                created, days, changed = stamp, set(), True
+            if stamp == created and d is not None and not pd.isna(d):
+                day = pd.Timestamp(d).date().isoformat()
+                if day not in days:
+                    days.add(day)
+                    changed = True
+    text = ",".join(sorted(days))
+    state.update((created, text))
+    if changed:
+        yield pd.DataFrame({"calendar_id": [key[0]], "created": [created], "days": [text]})
 
 
 def calendar_change_alerts(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Stored days whose trading status differs from the newest session download.
 
-    Downloads are logged as they arrive; a streaming aggregation tracks the
-    newest download per calendar and the comparison reads the logged rows.
+    A stateful operator per calendar (``applyInPandasWithState``) keeps only
+    the newest download's days and emits them when they change; the final
+    comparison reads the last emission per calendar.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     t = Tables(spark, base_dir)
     root = stream_root(spark, "calendar_change_alerts", run_id)
-    log = f"{root}/downloads"
-    s = read_stream(spark, base_dir, "session_staging")
+    log = f"{root}/newest"
+    rows = download_rows(read_stream(spark, base_dir, "session_staging"))
+    newest = rows.groupBy("calendar_id").applyInPandasWithState(
+        _keep_newest_download, NEWEST_LOG, "created string, days string", "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log_batch(download_rows(batch), log, batch_id)
-
-    run_available(s, root, handle)
-    return newest_download_changes(read_log(spark, log, DOWNLOAD_LOG).drop("batch_id"), t.calendar_days)
-
-
+        log_batch(batch, log, batch_id)
+
+    run_available(newest, root, handle, output_mode="update")
+    latest = read_log(spark, log, NEWEST_LOG).groupBy("calendar_id").agg(
+        F.max_by("days", "batch_id").alias("days"))
+    days = latest.select("calendar_id", F.explode(F.split("days", ",")).alias("d")).filter(F.col("d") != "") \
+        .select("calendar_id", F.col("d").cast("date").alias("as_of_date"))
+    return download_changes(days, t.calendar_days)
