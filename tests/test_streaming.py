@@ -68,3 +68,32 @@ def test_calendar_alerts_stream_matches_batch(spark, sf001, scratch_dir):
     split_copy(spark, sf001, scratch_dir, "session_staging", 3, "row_id")
     copy_tables(sf001, scratch_dir, ["calendar_days"])
     same(jobs.calendar_change_alerts(spark, scratch_dir), jobs.calendar_change_alerts_batch(spark, sf001))
+
+
+def test_dedup_restart_with_same_checkpoint_keeps_the_answer(spark, sf001, scratch_dir):
+    split_copy(spark, sf001, scratch_dir, "holding_staging", 2, "row_id")
+    run = uuid.uuid4().hex
+    first = jobs.holdings_stream_dedup(spark, scratch_dir, run_id=run)
+    rows = first.collect()
+    again = jobs.holdings_stream_dedup(spark, scratch_dir, run_id=run)
+    same(again, spark.createDataFrame(rows, first.schema))
+
+
+def test_unparsable_file_is_quarantined(spark, scratch_dir):
+    import datetime as dt
+
+    from bookwright.streaming.runner import stream_root
+
+    t = dt.datetime(2026, 6, 30, 6, 0)
+    # Made-up export elements for the test; bad.json holds a truncated element.
+    rows = [("good.json", "holdings", t, 0, '{"name": "A", "children": [{"entity_id": 1, "name": "S"}]}'),
+            ("bad.json", "holdings", t, 0, '{"name": "B", "children": [{"entity_id": 2}]}'),
+            ("bad.json", "holdings", t, 1, '{"name": "B", "chil')]
+    df = spark.createDataFrame(rows, "export_file string, export_kind string, exported_at timestamp_ntz, "
+                                     "element_pos int, payload string")
+    df.write.parquet(f"{scratch_dir}/export_elements.parquet")
+    run = uuid.uuid4().hex
+    got = jobs.export_stream_import(spark, scratch_dir, run_id=run).collect()
+    assert [(r["export_file"], r["entity_id"]) for r in got] == [("good.json", "1")]
+    root = stream_root(spark, "export_stream_import", run)
+    assert [r["export_file"] for r in jobs.quarantined_files(spark, root).collect()] == ["bad.json"]
