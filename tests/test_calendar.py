@@ -100,3 +100,27 @@ def test_start_after_end_is_rejected(spark, sf001):
     staging = sessions_from_stored(spark, stored, 2, dt.date(2026, 6, 1), dt.date(2026, 7, 1))
     with pytest.raises(ValueError):
         cal.refresh(staging, stored, no_settings(spark), NOW, "svc", start="2026-07-01", end="2026-06-01")
+
+
+def test_self_check_counts_perturbed_rows_like_sql(spark, sf001, scratch_dir):
+    import shutil
+    from pathlib import Path
+
+    from tests.compare import TABLES, compare_with_sql
+
+    sql = (Path(__file__).resolve().parent.parent / "bookwright/plans/sql/calendar_self_check.sql").read_text()
+    stored = Tables(spark, sf001).calendar_days
+    # Alter a few stored values so some rows must fail the recomputation.
+    bad = stored.withColumns({
+        "week_end": F.when(F.dayofmonth("as_of_date") == 13, ~F.col("week_end")).otherwise(F.col("week_end")),
+        "day_offset": F.when(F.col("as_of_date") == dt.date(2001, 9, 11), F.lit(-1)).otherwise(F.col("day_offset")),
+        "next_business_day": F.when(F.month("as_of_date") == 2, F.lit(None).cast("date"))
+                              .otherwise(F.col("next_business_day")),
+    })
+    bad.write.parquet(f"{scratch_dir}/calendar_days.parquet")
+    for t in TABLES:
+        if t != "calendar_days":
+            shutil.copy(f"{sf001}/{t}.parquet", f"{scratch_dir}/{t}.parquet")
+    got = plans.calendar_self_check(spark, scratch_dir)
+    assert all(r["failed"] > 0 for r in got.collect())
+    compare_with_sql(got, sql, scratch_dir)
