@@ -80,38 +80,43 @@ def status_request_stream_apply(spark: SparkSession, base_dir: str, run_id: str
 IMPORT_LOG = ("export_file string, element_pos int, child_pos int, account_number string, "
               "entity_id string, as_of_date string")
 FILES_LOG = "export_file string, parses boolean"
+SEEN_LOG = "export_file string, element_pos int, payload_hash bigint"
 
 
 def export_stream_import(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Holdings staging rows of export files flattened as the files land.
 
-    Each micro-batch skips files already recorded in the processed-files log
-    (which survives restarts), quarantines files that fail to parse, and logs
-    the staging rows of the rest.
+    A file's elements may arrive over several micro-batches, and a file may be
+    delivered twice.  Each batch skips elements already recorded in the
+    processed-elements log (file, position and payload hash; it survives
+    restarts), parses the rest and logs their rows and each file's parse
+    status.  A file with any element that fails to parse, in any batch, is
+    quarantined and contributes no rows to the final answer.
     """
     root = stream_root(spark, "export_stream_import", run_id)
-    files_log, rows_log = f"{root}/files", f"{root}/rows"
+    files_log, rows_log, seen_log = f"{root}/files", f"{root}/rows", f"{root}/seen"
     elements = read_stream(spark, base_dir, "export_elements").filter(F.col("export_kind") == "holdings")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_log(spark, files_log, FILES_LOG).filter(F.col("batch_id") != batch_id).select("export_file")
-        fresh = batch.join(seen, "export_file", "left_anti")
-        parsed = ex.parse_elements(fresh, "holdings").persist()
-        validity = ex.file_validity(parsed)
-        good = validity.filter("parses").select("export_file")
-        rows = (parsed.filter(F.col("child_pos").isNotNull()).join(good, "export_file", "left_semi")
-                .select("export_file", "element_pos", "child_pos", "account_number", "entity_id", "as_of_date"))
+        keyed = batch.dropDuplicates().withColumn("payload_hash", F.xxhash64("payload"))
+        seen = read_log(spark, seen_log, SEEN_LOG).filter(F.col("batch_id") != batch_id).drop("batch_id")
+        fresh = keyed.join(seen, ["export_file", "element_pos", "payload_hash"], "left_anti").persist()
+        parsed = ex.parse_elements(fresh.drop("payload_hash"), "holdings")
+        rows = parsed.filter(F.col("child_pos").isNotNull()).select(
+            "export_file", "element_pos", "child_pos", "account_number", "entity_id", "as_of_date")
         log_batch(rows, rows_log, batch_id)
-        log_batch(validity, files_log, batch_id)
-        parsed.unpersist()
+        log_batch(ex.file_validity(parsed), files_log, batch_id)
+        log_batch(fresh.select("export_file", "element_pos", "payload_hash"), seen_log, batch_id)
+        fresh.unpersist()
 
     run_available(elements, root, handle)
-    return read_log(spark, rows_log, IMPORT_LOG).drop("batch_id")
+    bad = read_log(spark, files_log, FILES_LOG).filter(~F.col("parses")).select("export_file")
+    return read_log(spark, rows_log, IMPORT_LOG).drop("batch_id").join(bad, "export_file", "left_anti")
 
 
 def quarantined_files(spark: SparkSession, root: str) -> DataFrame:
     """Files a run of :func:`export_stream_import` rejected because they do not parse."""
-    return read_log(spark, f"{root}/files", FILES_LOG).filter(~F.col("parses")).select("export_file")
+    return read_log(spark, f"{root}/files", FILES_LOG).filter(~F.col("parses")).select("export_file").distinct()
 
 
 NEWEST_LOG = "calendar_id int, created string, days string"

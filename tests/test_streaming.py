@@ -91,7 +91,8 @@ def test_unparsable_file_is_quarantined(spark, scratch_dir):
             ("bad.json", "holdings", t, 1, '{"name": "B", "chil')]
     df = spark.createDataFrame(rows, "export_file string, export_kind string, exported_at timestamp_ntz, "
                                      "element_pos int, payload string")
-    df.write.parquet(f"{scratch_dir}/export_elements.parquet")
+    # One element per file part, so the bad file's elements arrive in different micro-batches.
+    df.repartition(3, "element_pos", "export_file").write.parquet(f"{scratch_dir}/export_elements.parquet")
     run = uuid.uuid4().hex
     got = jobs.export_stream_import(spark, scratch_dir, run_id=run).collect()
     assert [(r["export_file"], r["entity_id"]) for r in got] == [("good.json", "1")]
