@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bookwright.llm.components import components
-from bookwright.llm.tables import corpus_table, stored
+from bookwright.llm.tables import corpus_table, free_name, stored
 from bookwright.llm.words import STEPS, WHITE_SPACE, find_words, mixed, text_chunks, window_hashes
 
 SHINGLE_WORDS = 5
@@ -289,7 +289,9 @@ def one_of_each_component(docs: DataFrame) -> DataFrame:
     others = judged.where("not first").select(F.col("row_key").alias("other")).distinct()
     repeated = (judged.where("first and n_shingles > 0").groupBy(F.col("row_key").alias("other"))
                 .count().where("count > 1").select("other"))
-    kept = docs.join(others, _row_key() == F.col("other"), "left_anti")
-    once = kept.join(repeated, _row_key() == F.col("other"), "left_anti")
-    return once.union(kept.join(repeated, _row_key() == F.col("other"), "left_semi")
-                      .withColumn("__row_key", _row_key()).dropDuplicates(["__row_key"]).drop("__row_key"))
+    kept = docs.join(others, _row_key() == others["other"], "left_anti")
+    once = kept.join(repeated, _row_key() == repeated["other"], "left_anti")
+    key = free_name(docs, "row_key")
+    first_of_repeated = (kept.join(repeated, _row_key() == repeated["other"], "left_semi")
+                         .withColumn(key, _row_key()).dropDuplicates([key]).drop(key))
+    return once.union(first_of_repeated)
