@@ -25,16 +25,22 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
         tied = tied.where("b > a").select("b", "low")
     else:
         tied = tied.select("b", "low").union(low.select("a", "low"))
-    return tied.toDF("a", "b").where("a != b").distinct()
+    return tied.toDF("a", "b").where("a != b")
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every edge (a, b) ties a node to its component's smallest, so nothing is left to do."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("center")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    loose = roles.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("center").alias("center"))
+    return loose.where("tied > 1 or (tied = 1 and center = 1)").isEmpty()
 
 
 def components(edges: DataFrame) -> DataFrame:
     """node, component: the smallest node reachable from each node that has an edge (a, b)."""
-    edges = stored(edges.select("a", "b").where("a != b").distinct(), "edges")
-    before = None
-    while True:
-        edges = stored(_star(_star(edges, large=True), large=False), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges, "edges")
+    while not _is_settled(edges):
+        edges = stored(_star(_star(edges, large=True), large=False).distinct(), "edges")
+    tied = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return tied.union(edges.select("b", "b").distinct())

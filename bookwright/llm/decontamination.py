@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.llm.tables import corpus_table, stored
@@ -131,7 +131,7 @@ def candidate_spans(docs: DataFrame, known: dict[int, np.ndarray]) -> DataFrame:
             .mapInArrow(search, f"doc_id long, text_key long, n_words long, hits array<struct<{HIT}>>"))
 
 
-def text_key() -> F.Column:
+def text_key() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
 
 

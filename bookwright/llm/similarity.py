@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,10 +35,14 @@ SHINGLE_WORDS = 5
 #: Two sets link when 100 * intersection >= MIN_PERCENT * union.
 MIN_PERCENT = 75
 #: Counters of how often each range content occurs; more of them tell rarer contents apart.
-SKETCH_BITS = 18
-SKETCH_ROW = 1 << 12
+SKETCH_BITS = 22
+SKETCH_ROW = 1 << 16
+#: Signatures of this level (twice as common with each level) may form large groups.
+COMMON_LEVEL = 10
+#: The shingles of a set are counted in so many hash ranges; two counts bound what sets can share.
+PROFILE_RANGES = 256
 #: Signature groups that need more than one comparison meet this many of their documents at a time.
-PIVOTS = 32
+PIVOTS = 128
 #: Rows of one common signature are dealt to this many tasks.
 SALTS = 64
 
@@ -65,6 +69,11 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles lie in each of some equal hash ranges."""
+    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE_RANGES).astype(np.int32)
+
+
 def size_bands(size: int) -> list[int]:
     """The set's own band of sizes (powers of two), and the next if a similar set may lie there."""
     band = size.bit_length()
@@ -84,42 +93,45 @@ def range_contents(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndar
 def content_levels(docs: DataFrame) -> np.ndarray:
     """How common each range content is: counts over all documents, hashed into a fixed number of counters.
 
-    A level of 0 means up to twice the mean count, and each level more doubles it.
+    The level is the binary logarithm of the count, so each level more doubles it.
     """
     size = 1 << SKETCH_BITS
     shift = np.uint64(64 - SKETCH_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
+        totals = np.zeros(size, np.int32)
+        pending, waiting = [], 0
         for batch in batches:
-            pending = []
             for shingles in shingle_sets(batch.column("text")):
                 if len(shingles):
                     pending += [range_contents(shingles, band)[0] >> shift for band in size_bands(len(shingles))]
-                if len(pending) >= 1000:
-                    totals += np.bincount(np.concatenate(pending).astype(np.int64), minlength=size)
-                    pending = []
-            if pending:
-                totals += np.bincount(np.concatenate(pending).astype(np.int64), minlength=size)
-        if totals.any():
-            yield pa.RecordBatch.from_pydict({"row": np.arange(size // SKETCH_ROW, dtype=np.int32),
-                                              "counts": list(totals.reshape(-1, SKETCH_ROW))})
+                    waiting += len(shingles)
+                if waiting > size:
+                    np.add(totals, np.bincount(np.concatenate(pending).view(np.int64), minlength=size), out=totals,
+                           casting="unsafe")
+                    pending, waiting = [], 0
+        if pending:
+            np.add(totals, np.bincount(np.concatenate(pending).view(np.int64), minlength=size), out=totals,
+                   casting="unsafe")
+        for row in range(size // SKETCH_ROW if totals.any() else 0):
+            counts = totals[row * SKETCH_ROW:(row + 1) * SKETCH_ROW]
+            yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "counts": [counts.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts")):
-                totals[row] = totals.get(row, 0) + counts.values.to_numpy()
-        if totals:
-            yield pa.RecordBatch.from_pydict({"row": pa.array(totals, pa.int32()), "counts": list(totals.values())})
+                totals[row] = totals.get(row, 0) + np.frombuffer(counts.as_py(), np.int32).astype(np.int64)
+        for row, total in totals.items():
+            levels = np.log2(np.maximum(total, 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int32()), "levels": [levels.tobytes()]})
 
-    schema = "row int, counts array<long>"
-    rows = (docs.select(F.col("text").cast("string")).mapInArrow(count, schema)
-            .repartition("row").mapInArrow(add, schema).collect())
-    totals = np.zeros(size, np.int64)
-    for row, counts in rows:
-        totals[row * SKETCH_ROW:(row + 1) * SKETCH_ROW] = counts
-    return np.log2(np.maximum(totals / max(totals.mean(), 1), 1)).astype(np.uint8)
+    rows = (docs.select(F.col("text").cast("string")).mapInArrow(count, "row int, counts binary")
+            .repartition("row").mapInArrow(add, "row int, levels binary").collect())
+    found = np.zeros(size, np.uint8)
+    for row, levels in rows:
+        found[row * SKETCH_ROW:(row + 1) * SKETCH_ROW] = np.frombuffer(bytes(levels), np.uint8)
+    return found
 
 
 def signatures(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -141,21 +153,22 @@ def signatures(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, size and key of every document's set."""
+    """doc_id, size, key and profile of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_key(s)) for s in shingle_sets(batch.column("text"))]
+            sets = [(len(s), set_key(s), profile(s)) for s in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
-                "n_shingles": pa.array([n for n, _ in sets], pa.int64()),
-                "node": pa.array([k for _, k in sets], pa.int64())})
+                "n_shingles": pa.array([n for n, _, _ in sets], pa.int64()),
+                "node": pa.array([k for _, k, _ in sets], pa.int64()),
+                "profile": pa.array([p for _, _, p in sets], pa.list_(pa.int32()))})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_key().alias("row_key"))
-            .mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long"))
+            .mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long, profile array<int>"))
 
 
-def _row_key() -> F.Column:
+def _row_key() -> Column:
     """The same for rows that repeat both doc_id and text, nulls included."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
@@ -177,7 +190,7 @@ def _signature_groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             if pending:
                 yield _signed(pending, nodes)
 
-    common = F.shiftright("signature", 56) > 0
+    common = F.shiftright("signature", 56) >= COMMON_LEVEL
     signed = (docs.select(F.col("text").cast("string")).mapInArrow(sign, "signature long, node long")
               .withColumn("salt", F.when(common, F.pmod("node", F.lit(SALTS))).otherwise(0).cast("int")))
     group = Window.partitionBy("signature", "salt")
@@ -211,13 +224,28 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys that are similar enough."""
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys that are similar enough.
+
+    Sizes and profiles bound the number of common shingles from above, so only
+    pairs that may pass need their whole sets.
+    """
+    sides = [nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                          F.col("profile").alias(f"profile_{x}")) for x in "ab"]
+    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    near = stored(pairs.join(sides[0], "a").join(sides[1], "b")
+                  .where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
+                  .where(_passes(most, F.col("n_a"), F.col("n_b"))).select("a", "b"), "near-pairs")
+    compared = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+    sets = stored(_sets_of(docs, compared.join(nodes, "node").select("row_key")), "shingle-sets")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(100 * both >= MIN_PERCENT * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
+    return (near.join(a, "a").join(b, "b").where(_passes(both, F.size("of_a"), F.size("of_b"))).select("a", "b"))
+
+
+def _passes(both: Column, n_a: Column, n_b: Column) -> Column:
+    return 100 * both >= MIN_PERCENT * (n_a + n_b - both)
 
 
 def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -240,13 +268,13 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     documents = stored(_document_sets(docs), "document-sets")
     groups = stored(_signature_groups(docs, content_levels(docs)), "signature-groups")
 
-    one_row = documents.where("n_shingles > 0").groupBy("node").agg(F.min("row_key").alias("row_key"))
-    wanted = groups.select("node").distinct().join(one_row, "node").select("row_key")
-    sets = stored(_sets_of(docs, stored(wanted, "compared-texts")), "shingle-sets")
+    nodes = (documents.where("n_shingles > 0").groupBy("node")
+             .agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
+                  F.first("profile").alias("profile")))
 
     smallest = groups.groupBy("signature").agg(F.min("node").alias("a"))
     pairs = groups.join(smallest, "signature").select("a", F.col("node").alias("b")).where("a != b").distinct()
-    links = stored(_similar(pairs, sets), "links")
+    links = stored(_similar(pairs, nodes, docs), "links")
     labels = components(links)
     rest = stored(_still_mixed(groups, labels), "mixed-groups")
     while not rest.isEmpty():
@@ -257,9 +285,10 @@ def similarity_components(docs: DataFrame) -> DataFrame:
         pairs = (ranked.join(pivots, "signature")
                  .where((F.col("place") > F.col("at")) & (F.col("component") != F.col("component_a")))
                  .select("a", F.col("node").alias("b")).distinct())
-        found = stored(_similar(pairs, sets), "links")
-        links = links.union(found)
-        labels = components(links)
+        found = stored(_similar(pairs, nodes, docs), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = components(links)
         rest = stored(_still_mixed(ranked.where(F.col("place") > PIVOTS).drop("place"), labels), "mixed-groups")
 
     degrees = (links.union(links.select("b", "a")).distinct().groupBy("a").agg(F.count("*").alias("n_links"))
