@@ -84,7 +84,9 @@ def account_value_recon(positions: DataFrame, master: DataFrame) -> DataFrame:
                                        account_key("account_number").alias("_key"))
     j = m.join(per, "_key", "left")
     diff = (F.col("account_value").cast(SUM_TYPE) - F.col("positions_notional")).cast(SUM_TYPE)
-    mismatch = diff.isNull() | (F.abs(diff) > F.abs(F.col("account_value")) * F.lit(0.01))
+    # Decimals on both sides: 0.01 as a double would count a difference of exactly 1 %.
+    over_one_percent = F.abs(diff) > (F.abs(F.col("account_value")) / F.lit(100).cast("decimal(3,0)"))
+    mismatch = diff.isNull() | over_one_percent
     return j.select("entity_id", "account_number", "account_value",
                     F.col("positions_notional").cast(SUM_TYPE).alias("positions_notional"),
                     diff.alias("difference"), mismatch.alias("mismatch"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.operators import accounts as acc
 from bookwright.plans.clock import LOADER, NOW
+from bookwright.plans.runs import run_export_staging
+from bookwright.session import checkpoint_dir
 from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
@@ -53,6 +57,15 @@ def holdings_export_import(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.holdings_staging_rows(Tables(spark, base_dir).export_elements).drop("exported_at")
 
 
+def export_staging_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import every landed export file into staging; per file, the rows appended or its rejection.
+
+    The parsed files and staging rows are written below the shared checkpoint folder.
+    """
+    store = f"{checkpoint_dir(spark).rstrip('/')}/export-staging-{uuid.uuid4().hex}"
+    return run_export_staging(spark, base_dir, store, "import")
+
+
 def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: rows, elements, repeats, parse status and nested securities."""
     return ex.file_inventory(Tables(spark, base_dir).export_elements)

@@ -1,9 +1,10 @@
 """Scheduled runs that write their results.
 
 Inputs are read from ``base_dir`` and everything a run writes goes under
-``store_dir``.  Each run writes its target first and its staging statuses
-second, so a run stopped between the two can be repeated: it finds the same
-pending rows and writes the same target again.
+``store_dir``.  Each run writes its target first and its final staging statuses
+second, and reads only what earlier runs wrote.  So a run that was stopped can be
+repeated under the same id: it finds the same pending rows and writes the same
+tables again.
 """
 
 from __future__ import annotations
@@ -34,9 +35,23 @@ def _positions(spark: SparkSession, t: Tables, store_dir: str) -> tuple[DataFram
         *t.position_history.columns), root
 
 
-def current_holding_staging(spark: SparkSession, base_dir: str, store_dir: str) -> DataFrame:
+def current_holding_staging(spark: SparkSession, base_dir: str, store_dir: str,
+                            before: str | None = None) -> DataFrame:
+    """Holdings staging with every status that runs (earlier than ``before``, if given) have set."""
     return sinks.overlay_statuses(spark, Tables(spark, base_dir).holding_staging,
-                                  f"{store_dir}/holding_staging_status")
+                                  f"{store_dir}/holding_staging_status", before)
+
+
+def current_ledger(spark: SparkSession, base_dir: str, store_dir: str, before: str | None = None) -> DataFrame:
+    """The work ledger as the last run (earlier than ``before``, if given) left it."""
+    written = sinks.read_latest_snapshot(spark, f"{store_dir}/job_queue", SCHEMAS["job_queue"], before)
+    return Tables(spark, base_dir).job_queue if written is None else written
+
+
+def _changed(statuses: DataFrame) -> DataFrame:
+    """The rows whose status differs from ``_before``, as rows of the status log."""
+    return statuses.filter(~F.col("row_status").eqNullSafe(F.col("_before"))).select(
+        "row_id", "row_status", "modified_at", "modified_by", F.lit(False).alias("purged"))
 
 
 def run_holdings_load(spark: SparkSession, base_dir: str, store_dir: str, run_id: str, now=NOW,
@@ -44,15 +59,14 @@ def run_holdings_load(spark: SparkSession, base_dir: str, store_dir: str, run_id
     """One daily holdings load; returns the load date and rows deleted and inserted."""
     t = Tables(spark, base_dir)
     status_root = f"{store_dir}/holding_staging_status"
-    staging = current_holding_staging(spark, base_dir, store_dir)
+    staging = current_holding_staging(spark, base_dir, store_dir, run_id).withColumn("_before", F.col("row_status"))
     positions, root = _positions(spark, t, store_dir)
     parts = h.daily_load(staging, positions, t.system_lookups, now, user, load_date)
     scrubbed = parts["scrubbed"].persist()
     purged = staging.join(scrubbed.select("row_id"), "row_id", "left_anti").select(
         "row_id", "row_status", "modified_at", "modified_by", F.lit(True).alias("purged"))
-    flags = scrubbed.select("row_id", "row_status", "modified_at", "modified_by", F.lit(False).alias("purged"))
     # Error and duplicate flags are kept even if the load below fails.
-    sinks.append_statuses(flags.unionByName(purged), status_root, run_id, 1)
+    sinks.append_statuses(_changed(scrubbed).unionByName(purged), status_root, run_id, 1)
     day = scrubbed.filter("_survivor").agg(F.max("_date")).first()[0] if load_date is None else load_date
     report = {"load_date": None if day is None else str(day), "deleted": 0, "inserted": 0}
     if day is None:
@@ -69,9 +83,8 @@ def run_holdings_load(spark: SparkSession, base_dir: str, store_dir: str, run_id
     rows = h.new_positions(scrubbed, d, now, user).select(*positions.columns)
     sinks.write_partition(rows, root, "as_of_date", str(day))
     report["inserted"] = spark.read.parquet(f"{root}/as_of_date={day}").count()
-    done = h.complete(scrubbed, d, now, user).select(
-        "row_id", "row_status", "modified_at", "modified_by", F.lit(False).alias("purged"))
-    sinks.append_statuses(done.unionByName(purged), status_root, run_id, 2)
+    flagged = scrubbed.withColumn("_before", F.col("row_status"))
+    sinks.append_statuses(_changed(h.complete(flagged, d, now, user)), status_root, run_id, 2)
     scrubbed.unpersist()
     return report
 
@@ -97,7 +110,8 @@ def run_accounts_load(spark: SparkSession, base_dir: str, store_dir: str, run_id
     staging_root = f"{store_dir}/accounts_staging"
     rows = ex.accounts_staging_rows(t.export_elements)
     done_files = (spark.read.schema("export_file string, element_pos int, row_status string, run string")
-                  .parquet(f"{store_dir}/accounts_staging_status").select("export_file").distinct()
+                  .parquet(f"{store_dir}/accounts_staging_status").filter(F.col("run") < run_id)
+                  .select("export_file").distinct()
                   if sinks.path_exists(spark, f"{store_dir}/accounts_staging_status") else None)
     if done_files is not None:
         rows = rows.join(done_files, "export_file", "left_anti")
@@ -105,9 +119,9 @@ def run_accounts_load(spark: SparkSession, base_dir: str, store_dir: str, run_id
     sinks.write_snapshot(rows, staging_root, run_id)
     pending = spark.read.parquet(f"{staging_root}/run={run_id}")
     master_root = f"{store_dir}/account_master"
-    master_schema = SCHEMAS["account_master"]
-    master = (sinks.read_latest_snapshot(spark, master_root, master_schema)
-              if sinks.path_exists(spark, master_root) else t.account_master)
+    master = sinks.read_latest_snapshot(spark, master_root, SCHEMAS["account_master"], run_id)
+    if master is None:
+        master = t.account_master
     survivors = acc.batch_survivors(pending, ex.file_arrival(t.export_elements, "accounts"))
     counts = acc.merge_action_counts(acc.merge_actions(master, survivors)).cache()
     counts.count()
@@ -125,9 +139,10 @@ def run_calendar_refresh(spark: SparkSession, base_dir: str, store_dir: str, run
     """
     t = Tables(spark, base_dir)
     cal_root = f"{store_dir}/calendar_days"
-    stored = (sinks.read_latest_snapshot(spark, cal_root, SCHEMAS["calendar_days"])
-              if sinks.path_exists(spark, cal_root) else t.calendar_days)
-    staging = sinks.overlay_statuses(spark, t.session_staging, f"{store_dir}/session_staging_status")
+    stored = sinks.read_latest_snapshot(spark, cal_root, SCHEMAS["calendar_days"], run_id)
+    if stored is None:
+        stored = t.calendar_days
+    staging = sinks.overlay_statuses(spark, t.session_staging, f"{store_dir}/session_staging_status", run_id)
     parts = cal.refresh(staging, stored, t.system_lookups, now, user, start=start, end=end)
     if preview:
         return parts["rebuilt"]
@@ -135,30 +150,58 @@ def run_calendar_refresh(spark: SparkSession, base_dir: str, store_dir: str, run
     sinks.write_snapshot(parts["calendar"].drop("merge_action"), cal_root, run_id)
     purged = staging.join(parts["statuses"].select("row_id"), "row_id", "left_anti").select(
         "row_id", "row_status", "modified_at", "modified_by", F.lit(True).alias("purged"))
-    statuses = parts["statuses"].withColumn("purged", F.lit(False)).unionByName(purged)
-    sinks.append_statuses(statuses, f"{store_dir}/session_staging_status", run_id, 2)
+    before = staging.select("row_id", F.col("row_status").alias("_before"))
+    sinks.append_statuses(_changed(parts["statuses"].join(before, "row_id")).unionByName(purged),
+                          f"{store_dir}/session_staging_status", run_id, 2)
     return parts["calendar"].filter(F.col("merge_action").isNotNull()).groupBy("calendar_id").agg(
         F.count("*").alias("rows_merged"))
 
 
 def run_queue_due_jobs(spark: SparkSession, base_dir: str, store_dir: str, run_id: str, now=NOW,
                        user=LOADER, force: bool = False, as_of=None) -> int:
-    """Append newly due ledger rows to the ledger's run log; returns the number queued."""
+    """Write the ledger with newly due rows added; returns the number queued."""
     t = Tables(spark, base_dir)
-    root = f"{store_dir}/job_queue_added"
-    queue = t.job_queue
-    if sinks.path_exists(spark, root):
-        queue = queue.unionByName(spark.read.schema(SCHEMAS["job_queue"] + ", run string").parquet(root).drop("run"))
+    queue = current_ledger(spark, base_dir, store_dir, run_id)
     new = lg.due_work(t.job_definitions, queue, t.calendar_days, now, user, as_of=as_of, force=force)
-    sinks.write_snapshot(new, root, run_id)
-    return spark.read.parquet(f"{root}/run={run_id}").count()
+    sinks.write_snapshot(queue.unionByName(new), f"{store_dir}/job_queue", run_id)
+    return new.count()
 
 
 def run_status_update(spark: SparkSession, base_dir: str, store_dir: str, run_id: str, now=NOW,
-                      user=OPS_USER) -> DataFrame:
-    """Apply the status requests, write the updated ledger snapshot; returns per-request outcomes."""
+                      user=OPS_USER, requests: DataFrame | None = None) -> DataFrame:
+    """Apply status requests (by default those of ``base_dir``) and write the updated ledger.
+
+    Returns what became of each request.
+    """
     t = Tables(spark, base_dir)
-    v = lg.validate_requests(t.status_requests, t.job_statuses)
-    sinks.write_snapshot(lg.apply_requests(t.job_queue, v, now, user).drop("_changed"),
-                         f"{store_dir}/job_queue", run_id)
-    return lg.request_outcomes(t.job_queue, v)
+    queue = current_ledger(spark, base_dir, store_dir, run_id)
+    v = lg.validate_requests(t.status_requests if requests is None else requests, t.job_statuses)
+    sinks.write_snapshot(lg.apply_requests(queue, v, now, user).drop("_changed"), f"{store_dir}/job_queue", run_id)
+    return lg.request_outcomes(queue, v)
+
+
+def run_export_staging(spark: SparkSession, base_dir: str, store_dir: str, run_id: str, user=LOADER) -> DataFrame:
+    """Append the rows of every landed export file to its staging table, as pending; returns a report per file.
+
+    Each file is parsed once.  What earlier runs imported is left out, and a
+    file with a broken element is reported and appends nothing.
+    """
+    t = Tables(spark, base_dir)
+    reports = []
+    for kind in ex.KINDS:
+        done_root, rows_root = f"{store_dir}/{kind}_imports", f"{store_dir}/{kind}_imported"
+        elements = t.export_elements.filter(F.col("export_kind") == kind)
+        base = t.holding_staging if kind == "holdings" else None
+        if sinks.latest_run(spark, rows_root, run_id) is not None:
+            earlier = spark.read.schema("export_file string, run string").parquet(done_root)
+            elements = elements.join(earlier.filter(F.col("run") < run_id).select("export_file").distinct(),
+                                     "export_file", "left_anti")
+            appended = spark.read.schema("row_id bigint, run string").parquet(rows_root).filter(F.col("run") < run_id)
+            ids = appended.select("row_id")
+            base = ids if base is None else base.select("row_id").union(ids)
+        sinks.write_snapshot(ex.parse_elements(elements, kind), f"{store_dir}/{kind}_parsed", run_id)
+        parsed = spark.read.schema(ex.parsed_schema(kind)).parquet(f"{store_dir}/{kind}_parsed/run={run_id}")
+        sinks.write_snapshot(ex.pending_rows(parsed, kind, base, user), rows_root, run_id)
+        sinks.write_snapshot(ex.import_report(parsed, kind), done_root, run_id)
+        reports.append(spark.read.parquet(f"{done_root}/run={run_id}"))
+    return reports[0].unionByName(reports[1])

@@ -1,11 +1,11 @@
 WITH rows AS (
-    SELECT calendar_id, created_at, (CASE WHEN regexp_full_match(trim(as_of_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?') THEN CAST(try_strptime(substr(trim(as_of_date), 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_full_match(trim(as_of_date), '[0-9]{8}') THEN CAST(try_strptime(trim(as_of_date), '%Y%m%d') AS DATE) WHEN regexp_full_match(trim(as_of_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trim(as_of_date), '%m/%d/%Y') AS DATE) END) AS d
+    SELECT calendar_id, created_at, active, (CASE WHEN regexp_full_match(trim(as_of_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?') THEN CAST(try_strptime(substr(trim(as_of_date), 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_full_match(trim(as_of_date), '[0-9]{8}') THEN CAST(try_strptime(trim(as_of_date), '%Y%m%d') AS DATE) WHEN regexp_full_match(trim(as_of_date), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(trim(as_of_date), '%m/%d/%Y') AS DATE) END) AS d
     FROM session_staging
-    WHERE active AND calendar_id IN (SELECT DISTINCT calendar_id FROM calendar_days)
+    WHERE calendar_id IN (SELECT DISTINCT calendar_id FROM calendar_days)
 ), newest AS (
     SELECT calendar_id, max(created_at) AS created_at FROM rows GROUP BY calendar_id
 ), days AS (
-    SELECT DISTINCT r.calendar_id, r.d FROM rows r JOIN newest n USING (calendar_id, created_at) WHERE r.d IS NOT NULL
+    SELECT DISTINCT r.calendar_id, r.d FROM rows r JOIN newest n USING (calendar_id, created_at) WHERE r.active AND r.d IS NOT NULL
 ), w AS (
     SELECT calendar_id, min(d) AS lo, max(d) AS hi FROM days GROUP BY calendar_id
 )

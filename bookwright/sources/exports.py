@@ -159,6 +159,9 @@ def _parser(kind: str):
     return parse
 
 
+KINDS = ("accounts", "holdings")
+
+
 def parsed_schema(kind: str) -> str:
     cols = ACCOUNT_COLUMNS if kind == "accounts" else HOLDING_COLUMNS
     return _PARSED_BASE + "".join(f", {c} string" for c in cols)
@@ -194,6 +197,47 @@ def accounts_staging_rows(elements: DataFrame) -> DataFrame:
     return parsed.join(good, "export_file", "left_semi").select("export_file", "element_pos", *ACCOUNT_COLUMNS)
 
 
+def import_report(parsed: DataFrame, kind: str) -> DataFrame:
+    """Per file of one kind: imported or rejected, the rows it appends, and its broken elements."""
+    rows = F.lit(1) if kind == "accounts" else F.coalesce("n_children", F.lit(0))
+    files = parsed.filter(F.col("child_pos").isNull()).groupBy("export_file").agg(
+        F.sum(rows).cast("bigint").alias("_rows"), F.count_if(~F.col("ok")).alias("bad_elements"))
+    good = F.col("bad_elements") == 0
+    return files.select(
+        F.lit(kind).alias("export_kind"), "export_file", F.when(good, "imported").otherwise("rejected").alias("status"),
+        F.when(good, F.col("_rows")).otherwise(0).cast("bigint").alias("rows_appended"), "bad_elements")
+
+
+def pending_rows(parsed: DataFrame, kind: str, staged: DataFrame | None, user: str) -> DataFrame:
+    """Staging rows of the parseable files of one kind, pending, with ids above those of ``staged``.
+
+    Ids rise by arrival, file, element and child.  They are composed from the
+    rank of the file (a small table) and the positions, so no global sort is needed.
+    """
+    good = file_validity(parsed).filter("parses").select("export_file")
+    has_row = F.col("child_pos").isNull() if kind == "accounts" else F.col("child_pos").isNotNull()
+    rows = parsed.filter(has_row).join(good, "export_file", "left_semi").withColumn(
+        "child_pos", F.coalesce("child_pos", F.lit(0)))
+    everything = Window.partitionBy()
+    by_arrival = Window.orderBy(F.col("exported_at").asc_nulls_last(), "export_file")
+    files = rows.groupBy("exported_at", "export_file").agg(
+        F.max("element_pos").alias("_element"), F.max("child_pos").alias("_child")).select(
+        F.col("exported_at").alias("_at"), F.col("export_file").alias("_file"),
+        (F.row_number().over(by_arrival) - 1).cast("bigint").alias("_rank"),
+        (F.max("_element").over(everything) + 1).cast("bigint").alias("_elements"),
+        (F.max("_child").over(everything) + 1).cast("bigint").alias("_children"))
+    rows = rows.join(files, F.col("exported_at").eqNullSafe(F.col("_at")) & (F.col("export_file") == F.col("_file")))
+    first = F.lit(0) if staged is None else F.coalesce(staged.agg(F.max("row_id")).scalar(), F.lit(0))
+    row_id = (first + 1 + (F.col("_rank") * F.col("_elements") + F.col("element_pos")) * F.col("_children")
+              + F.col("child_pos"))
+    columns = ACCOUNT_COLUMNS if kind == "accounts" else HOLDING_COLUMNS
+    return rows.select(
+        row_id.cast("bigint").alias("row_id"), *columns, F.col("export_file").alias("import_file"),
+        F.lit(None).cast("string").alias("row_status"), F.col("exported_at").alias("created_at"),
+        F.lit(user).alias("created_by"), F.col("exported_at").alias("modified_at"), F.lit(user).alias("modified_by"),
+        F.lit(True).alias("active"))
+
+
 def holdings_append_staging(staging: DataFrame, imported: DataFrame, user: str) -> DataFrame:
     """Imported holdings rows appended after every staging row, as pending and active.
 

@@ -9,9 +9,9 @@ Parquet has no row-level update, so a job never rewrites what it reads:
 * staging statuses are appended to a status log per run and phase, and the
   current staging is the base rows overlaid with each row's latest status.
 
-Run ids must sort in run order (for example ``20260701T070000``).  Writing a
-run's output again overwrites only that run's own folder, so a rerun of a
-stopped run converges to the same result.
+Run ids must sort in run order (for example ``20260701T070000``).  A run reads
+only what earlier runs wrote and overwrites only its own folders, so a stopped
+run can be repeated under its own id and ends with the same tables.
 """
 
 from __future__ import annotations
@@ -48,15 +48,27 @@ def write_snapshot(df: DataFrame, root: str, run_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{root}/run={run_id}")
 
 
-def read_latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of the newest ``run=`` snapshot under ``root``, pinned when read.
+def latest_run(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The newest run with a finished snapshot under ``root``, of those earlier than ``before`` if given.
 
-    The run is resolved once (a single value from the folder listing), so later
-    runs writing new snapshots never change what this frame reads.
+    A finished write leaves a marker file even where it holds no row, so an
+    empty snapshot counts and an interrupted one does not.
     """
-    runs = spark.read.schema(schema + ", run string").parquet(root)
-    latest = runs.agg(F.max("run")).first()[0]
-    return spark.read.schema(schema).parquet(f"{root}/run={latest}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    marks = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/run=*/_SUCCESS"))
+    runs = [m.getPath().getParent().getName().removeprefix("run=") for m in marks or []]
+    return max((r for r in runs if before is None or r < before), default=None)
+
+
+def read_latest_snapshot(spark: SparkSession, root: str, schema: str, before: str | None = None) -> DataFrame | None:
+    """Rows of the newest snapshot under ``root``, or None if there is none.
+
+    The run is resolved once, so later runs writing new snapshots never change
+    what this frame reads.
+    """
+    latest = latest_run(spark, root, before)
+    return None if latest is None else spark.read.schema(schema).parquet(f"{root}/run={latest}")
 
 
 def append_statuses(statuses: DataFrame, root: str, run_id: str, phase: int) -> None:
@@ -66,11 +78,16 @@ def append_statuses(statuses: DataFrame, root: str, run_id: str, phase: int) ->
     out.write.mode("overwrite").parquet(f"{root}/run={run_id}/phase={phase}")
 
 
-def overlay_statuses(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
-    """Base staging rows with each row's latest logged status; purged rows dropped."""
+def overlay_statuses(spark: SparkSession, base: DataFrame, root: str, before: str | None = None) -> DataFrame:
+    """Base staging rows with each row's latest logged status; purged rows dropped.
+
+    With ``before``, only runs earlier than that one count.
+    """
     if not path_exists(spark, root):
         return base
     log = spark.read.schema(STATUS_LOG).parquet(root)
+    if before is not None:
+        log = log.filter(F.col("run") < before)
     latest = log.groupBy("row_id").agg(F.max_by(
         F.struct("row_status", "modified_at", "modified_by", "purged"), F.struct("run", "phase")).alias("_s"))
     j = base.join(latest, "row_id", "left")

@@ -142,8 +142,9 @@ def download_changes(days: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def download_rows(staging: DataFrame) -> DataFrame:
-    return staging.filter("active").select(
-        "calendar_id", "created_at", lenient_date("as_of_date").alias("as_of_date"), "row_id")
+    """Rows of all downloads; the day of an inactive row is NULL, as it only dates its download."""
+    return staging.select("calendar_id", "created_at",
+                          F.when(F.col("active"), lenient_date("as_of_date")).alias("as_of_date"), "row_id")
 
 
 def newest_download_days(downloads: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from bookwright.operators import reports as operators
 from bookwright.plans import reports
 from bookwright.sources.tables import Tables
 
@@ -49,3 +50,12 @@ def test_day_changes_rebuild_the_next_day(spark, sf001):
     opened = {(r["account_number"], r["entity_id"]) for r in c if r["change_type"] == "opened"}
     closed = {(r["account_number"], r["entity_id"]) for r in c if r["change_type"] == "closed"}
     assert opened == after - before and closed == before - after
+
+
+def test_a_difference_of_exactly_one_percent_is_no_mismatch(spark):
+    positions = spark.sql("""SELECT DATE'2026-06-26' AS as_of_date, * FROM VALUES
+        ('A', CAST(0.3465 AS DECIMAL(38,20))), ('B', 0.3464), ('C', 0.3535) AS t(account_number, notional)""")
+    master = spark.sql("""SELECT *, true AS active, CAST(0.35 AS DECIMAL(19,4)) AS account_value
+        FROM VALUES (1L, 'a '), (2L, 'B'), (3L, 'C'), (4L, 'D') AS t(entity_id, account_number)""")
+    rows = operators.account_value_recon(positions, master).collect()
+    assert {r["entity_id"]: r["mismatch"] for r in rows} == {1: False, 2: True, 3: False, 4: True}

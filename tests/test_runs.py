@@ -38,7 +38,7 @@ def test_rerun_after_stop_between_target_and_statuses(spark, sf001, scratch_dir,
         runs.run_holdings_load(spark, sf001, scratch_dir, "r001")
     after_stop = positions(spark, scratch_dir).collect()
     monkeypatch.setattr(sinks, "append_statuses", real)
-    report = runs.run_holdings_load(spark, sf001, scratch_dir, "r002")
+    report = runs.run_holdings_load(spark, sf001, scratch_dir, "r001")
     assert report["load_date"] == "2026-06-30"
     again = positions(spark, scratch_dir)
     assert again.exceptAll(spark.createDataFrame(after_stop, again.schema)).count() == 0
@@ -88,3 +88,55 @@ def test_load_report_predicts_the_run(spark, sf001, scratch_dir):
     assert str(predicted["load_date"]) == report["load_date"]
     assert (predicted["rows_deleted"], predicted["rows_inserted"]) == (report["deleted"], report["inserted"])
     assert predicted["warning"] == report["warning"]
+
+
+def written(spark, store, table):
+    return spark.read.parquet(f"{store}/{table}").drop("run")
+
+
+@pytest.mark.parametrize("run, table", [
+    (runs.run_holdings_load, "position_history"), (runs.run_accounts_load, "account_master"),
+    (runs.run_calendar_refresh, "calendar_days"), (runs.run_queue_due_jobs, "job_queue"),
+    (runs.run_status_update, "job_queue"), (runs.run_export_staging, "holdings_imported")])
+def test_a_repeated_run_id_ends_with_the_same_table(spark, sf001, scratch_dir, run, table):
+    run(spark, sf001, scratch_dir, "s1")
+    first = written(spark, scratch_dir, table)
+    before = spark.createDataFrame(first.collect(), first.schema)
+    run(spark, sf001, scratch_dir, "s1")
+    again = written(spark, scratch_dir, table)
+    assert before.count() == again.count() > 0
+    assert again.exceptAll(before).isEmpty()
+
+
+def test_ledger_goes_from_queued_to_posted_to_failed_and_is_queued_again(spark, sf001, scratch_dir):
+    requests = "request_seq bigint, job_id bigint, details string, status_id int, status_name string"
+    n = runs.run_queue_due_jobs(spark, sf001, scratch_dir, "l1")
+    added = runs.current_ledger(spark, sf001, scratch_dir).orderBy(F.desc("id")).first()
+    posted = spark.createDataFrame([(1, added["id"], "77", 20, None)], requests)
+    runs.run_status_update(spark, sf001, scratch_dir, "l2", requests=posted)
+    assert runs.run_queue_due_jobs(spark, sf001, scratch_dir, "l3") == 0 < n
+    failed = spark.createDataFrame([(2, added["id"], "made up for the test", 99, None)], requests)
+    runs.run_status_update(spark, sf001, scratch_dir, "l4", requests=failed)
+    assert runs.run_queue_due_jobs(spark, sf001, scratch_dir, "l5") == 1
+    ledger = runs.current_ledger(spark, sf001, scratch_dir).filter(F.col("definition_id") == added["definition_id"])
+    assert ledger.filter((F.col("id") >= added["id"])).select("status_id").orderBy("id").collect() == [(99,), (10,)]
+
+
+def test_only_changed_statuses_are_logged(spark, sf001, scratch_dir):
+    before = runs.current_holding_staging(spark, sf001, scratch_dir).select("row_id", F.col("row_status").alias("old"))
+    runs.run_holdings_load(spark, sf001, scratch_dir, "c1")
+    after = runs.current_holding_staging(spark, sf001, scratch_dir)
+    changed = after.join(before, "row_id").filter(~F.col("old").eqNullSafe(F.col("row_status"))).count()
+    logged = spark.read.parquet(f"{scratch_dir}/holding_staging_status").filter("not purged")
+    assert logged.count() == changed > 0
+
+
+def test_export_staging_appends_each_file_once(spark, sf001, scratch_dir):
+    report = runs.run_export_staging(spark, sf001, scratch_dir, "e1").collect()
+    assert {r["status"] for r in report} == {"imported", "rejected"}
+    assert all(r["rows_appended"] == 0 for r in report if r["bad_elements"])
+    for kind in ("accounts", "holdings"):
+        rows = written(spark, scratch_dir, f"{kind}_imported")
+        assert rows.count() == rows.select("row_id").distinct().count()
+        assert rows.count() == sum(r["rows_appended"] for r in report if r["export_kind"] == kind)
+    assert runs.run_export_staging(spark, sf001, scratch_dir, "e2").isEmpty()

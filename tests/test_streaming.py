@@ -98,3 +98,13 @@ def test_unparsable_file_is_quarantined(spark, scratch_dir):
     assert [(r["export_file"], r["entity_id"]) for r in got] == [("good.json", "1")]
     root = stream_root(spark, "export_stream_import", run)
     assert [r["export_file"] for r in jobs.quarantined_files(spark, root).collect()] == ["bad.json"]
+
+
+def test_an_inactive_newest_download_hides_older_ones(spark):
+    staging = spark.sql("""SELECT 1 AS calendar_id, d AS as_of_date, c AS created_at, a AS active, r AS row_id FROM VALUES
+        ('2026-06-01', TIMESTAMP_NTZ'2026-05-01 00:00:00', true, 1L),
+        ('2026-06-03', TIMESTAMP_NTZ'2026-05-01 00:00:00', true, 2L),
+        ('2026-06-01', TIMESTAMP_NTZ'2026-05-02 00:00:00', false, 3L) AS t(d, c, a, r)""")
+    days = jobs.newest_download_days(jobs.download_rows(staging))
+    assert days.filter("as_of_date IS NOT NULL").isEmpty()
+    assert jobs.newest_download_days(jobs.download_rows(staging.filter("row_id < 3"))).count() == 2
