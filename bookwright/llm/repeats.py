@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import corpus_table, stored
+from bookwright.llm.tables import checked_keys, corpus_table, stored
 from bookwright.llm.words import Texts, prefix_sums, range_hashes, text_chunks
 
 MIN_BYTES = 200
@@ -180,13 +180,16 @@ def repeat_occurrences(docs: DataFrame) -> DataFrame:
     several anchors comes in overlapping parts.
     """
     anchors = stored(text_anchors(docs), "anchors")
-    place = F.struct("text_key", "at")
-    shared = (anchors.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    place = F.xxhash64("text_key", "at")
+    shared = (anchors.select("anchor", place.alias("place")).groupBy("anchor")
+              .agg(F.min("place").alias("low"), F.max("place").alias("high"))
               .where("low != high").select("anchor"))
     by_text = (anchors.join(shared, "anchor", "left_semi").groupBy("text_key")
                .agg(F.collect_set(F.struct("anchor", "at", "first", "last")).alias("anchors")))
     one_row = docs.groupBy("text_key").agg(F.min("row_key").alias("row_key"))
-    located = docs.join(by_text.join(one_row, "text_key").select("row_key", "anchors"), "row_key")
+    wanted = stored(by_text.join(one_row, "text_key").select("row_key", "anchors"), "shared-anchors")
+    # Only texts that hold a shared anchor are moved to where its places are known.
+    located = docs.join(checked_keys(wanted.select("row_key")), "row_key", "left_semi").join(wanted, "row_key")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, bucket, found = None, {}, []
@@ -237,8 +240,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, len(data), len(data) - len(left), runs, hashlib.sha256(left).hexdigest(), left))
             yield _batch(rows, KEPT)
 
-    return (keyed.select("doc_id", "text", "text_key").join(facts, "text_key", "left")
-            .select("doc_id", "text", "copied", "spans")
+    repeated = checked_keys(facts.select("text_key"))
+    columns = ["doc_id", "text", "copied", "spans"]
+    found = keyed.join(repeated, "text_key", "left_semi").join(facts, "text_key").select(columns)
+    untouched = keyed.join(repeated, "text_key", "left_anti").select(
+        "doc_id", "text", F.lit(None).cast("boolean").alias("copied"),
+        F.lit(None).cast("array<struct<start:int,length:int>>").alias("spans"))
+    return (found.union(untouched)
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                                 "kept binary"))
 

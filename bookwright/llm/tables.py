@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookwright.session import checkpoint_dir
 
@@ -34,6 +35,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: A table of single keys is broadcast up to this many rows (about 32 MB), and shuffled beyond.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def checked_keys(keys: DataFrame) -> DataFrame:
+    """A stored table of one key column, marked for broadcast if its row count allows that."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A name for a further column that ``df`` does not have yet."""
     taken = {c.lower() for c in df.columns}
