@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bookwright.llm.components import components
-from bookwright.llm.tables import corpus_table, free_name, stored
+from bookwright.llm.tables import checked_keys, corpus_table, free_name, stored
 from bookwright.llm.words import STEPS, WHITE_SPACE, find_words, mixed, text_chunks, window_hashes
 
 SHINGLE_WORDS = 5
@@ -69,9 +69,13 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def profile(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles lie in each of some equal hash ranges."""
-    return np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE_RANGES).astype(np.int32)
+def profile(shingles: np.ndarray) -> np.ndarray | None:
+    """How many shingles lie in each of some equal hash ranges; None if a count needs over 16 bits.
+
+    A pair without both profiles is compared by its whole sets.
+    """
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE_RANGES)
+    return counts.astype(np.int16) if counts.max() < 1 << 15 else None
 
 
 def size_bands(size: int) -> list[int]:
@@ -162,10 +166,10 @@ def _document_sets(docs: DataFrame) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
                 "n_shingles": pa.array([n for n, _, _ in sets], pa.int64()),
                 "node": pa.array([k for _, k, _ in sets], pa.int64()),
-                "profile": pa.array([p for _, _, p in sets], pa.list_(pa.int32()))})
+                "profile": pa.array([p for _, _, p in sets], pa.list_(pa.int16()))})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_key().alias("row_key"))
-            .mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long, profile array<int>"))
+            .mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long, profile array<smallint>"))
 
 
 def _row_key() -> Column:
@@ -232,12 +236,14 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """
     sides = [nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
                           F.col("profile").alias(f"profile_{x}")) for x in "ab"]
-    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y).cast("int")), F.lit(0),
+                       lambda x, y: x + y)
     near = stored(pairs.join(sides[0], "a").join(sides[1], "b")
                   .where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
-                  .where(_passes(most, F.col("n_a"), F.col("n_b"))).select("a", "b"), "near-pairs")
+                  .where(F.coalesce(_passes(most, F.col("n_a"), F.col("n_b")), F.lit(True))).select("a", "b"), "near-pairs")
     compared = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    sets = stored(_sets_of(docs, compared.join(nodes, "node").select("row_key")), "shingle-sets")
+    wanted = checked_keys(stored(compared.join(nodes, "node").select("row_key"), "compared-rows"))
+    sets = stored(_sets_of(docs, wanted), "shingle-sets")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
