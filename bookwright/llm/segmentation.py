@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.llm.tables import corpus_table
-from bookwright.llm.words import Texts, mixed, prefix_sums, range_hashes, text_chunks
+from bookwright.llm.words import Texts, mixed, powers, prefix_sums, range_hashes, text_chunks
 
 SAMPLES = 2
 MODEL_FILE = "piece_bpe_32k.model"
@@ -34,6 +34,8 @@ CHUNK_BYTES = 1 << 21
 #: About the inverse of the mean probability that a character costs.
 PER_CHARACTER = 50.0
 TABLE_BITS = 20
+#: Rows of a lattice that are turned around at once, few enough for a processor's cache.
+BLOCK_ROWS = 4096
 
 SCHEMA = "doc_id long, sample int, n_pieces int, log_prob double, inclusion double, pieces array<int>"
 
@@ -147,39 +149,45 @@ class Lattices:
         place = ends[_ranges(np.zeros(len(at_least), np.int64), at_least)] - distance
 
         widest = min(vocabulary.longest, len(at_least) - 1)
-        weights = np.zeros((len(place), max(widest, 1)))
+        weights = np.zeros((max(widest, 1), len(place)))
         self.ids = np.full(weights.shape, -1, np.int32)
+        sum_at = sums[char_at]
+        sum_here, scale = sum_at[place], powers(len(sums))[1][char_at[place]]
         for width in range(1, widest + 1):
-            rows = place[self.base[width]:]
-            found = vocabulary.find(range_hashes(sums, char_at[rows], char_at[rows + width]))
+            rows = slice(self.base[width], None)
+            found = vocabulary.find(mixed((sum_at[place[rows] + width] - sum_here[rows]) * scale[rows]))
             good = np.flatnonzero(found >= 0)
-            weights[self.base[width] + good, width - 1] = vocabulary.weights[width][found[good]]
-            self.ids[self.base[width] + good, width - 1] = vocabulary.ids[found[good]]
-        unknown = np.flatnonzero(self.ids[len(order):, 0] < 0) + len(order)
+            weights[width - 1, self.base[width] + good] = vocabulary.weights[width][found[good]]
+            self.ids[width - 1, self.base[width] + good] = vocabulary.ids[found[good]]
+        unknown = np.flatnonzero(self.ids[0, len(order):] < 0) + len(order)
         self.bytes_of = {int(r): vocabulary.byte_ids[data[char_at[place[r]]:char_at[place[r] + 1]]] for r in unknown}
-        weights[unknown, 0] = [vocabulary.byte_weight ** len(self.bytes_of[int(r)]) for r in unknown]
+        weights[0, unknown] = [vocabulary.byte_weight ** len(self.bytes_of[int(r)]) for r in unknown]
         self._normalise(weights, at_least)
 
     def _normalise(self, weights: np.ndarray, at_least: np.ndarray) -> None:
         """Turn weights into the share of each next piece, given that the word's end is reached."""
-        mass = np.ones(len(weights))
-        widest = weights.shape[1]
+        widest, size = weights.shape
+        mass = np.ones(size)
         for distance in range(1, len(at_least)):
             n, start = at_least[distance], self.base[distance]
-            rows = weights[start:start + n]
+            total = np.zeros(n)
             for width in range(1, min(distance, widest) + 1):
                 after = self.base[distance - width]
-                rows[:, width - 1] *= mass[after:after + n]
-            total = rows.sum(axis=1)
-            rows /= total[:, None]
+                share = weights[width - 1, start:start + n]
+                share *= mass[after:after + n]
+                total += share
+            weights[:, start:start + n] /= total
             mass[start:start + n] = total
             if distance % 32 == 0:  # only ratios of near masses matter, so they are kept near 1
                 for width in range(min(distance, widest) + 1):
                     after = self.base[distance - width]
                     mass[after:after + n] /= total
         self.shares = weights
-        self.up_to = np.cumsum(weights, axis=1, dtype=np.float32)
-        self.up_to[:, -1] = 1
+        # For draw: the sum of the shares up to each width, side by side, a power of two of them.
+        self.up_to = np.ones((size, 1 << (widest - 1).bit_length()), np.float32)
+        for at in range(0, size, BLOCK_ROWS):
+            sums = np.cumsum(weights[:-1, at:at + BLOCK_ROWS], axis=0, dtype=np.float32)
+            self.up_to[at:at + BLOCK_ROWS, :widest - 1] = sums.T
 
     def row(self, word: int, distance: int) -> int:
         return int(self.base[distance]) + word
@@ -192,12 +200,17 @@ class Lattices:
         """
         words, left = self.word, self.n_chars[self.word]
         active = np.arange(len(words))
+        up_to = self.up_to.reshape(-1)
         steps = []
         while len(active):
             noise = mixed(noise + np.uint64(0x9E3779B97F4A7C15))
             u = ((noise >> np.uint64(40)) * 2.0 ** -24).astype(np.float32)
             rows = self.base[left] + words
-            width = (self.up_to[rows] <= u[:, None]).sum(axis=1)
+            width = np.zeros(len(rows), np.int64)
+            first, step = rows * self.up_to.shape[1] - 1, self.up_to.shape[1] // 2
+            while step:
+                width += step * (up_to[first + width + step] <= u)
+                step //= 2
             steps.append((active, rows, width))
             left = left - width - 1
             still = np.flatnonzero(left)
@@ -205,12 +218,12 @@ class Lattices:
         owner, rows, width = (np.concatenate([s[i] for s in steps] or [np.empty(0, np.int64)]) for i in range(3))
         order = np.argsort(owner, kind="stable")
         offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(self.word)))]
-        log_prob = np.bincount(owner, np.log(self.shares[rows, width]), minlength=len(self.word))
+        log_prob = np.bincount(owner, np.log(self.shares[width, rows]), minlength=len(self.word))
         return log_prob, offsets, rows[order], width[order]
 
     def pieces(self, rows: np.ndarray, widths: np.ndarray) -> np.ndarray:
         """The vocabulary's ids; a character that it lacks becomes its bytes."""
-        ids = self.ids[rows, widths]
+        ids = self.ids[widths, rows]
         unknown = np.flatnonzero(ids < 0)
         if not len(unknown):
             return ids
@@ -255,15 +268,15 @@ def _different_word(lattices: Lattices, word: int, excluded: list[tuple[np.ndarr
     """Draw a segmentation of a word other than those excluded, in proportion to their probabilities."""
     left = int(lattices.n_chars[word])
     log_prob, rows, widths = 0.0, [], []
-    agree = [(w, np.cumprod(lattices.shares[r, w][::-1])[::-1]) for r, w in excluded]
+    agree = [(w, np.cumprod(lattices.shares[w, r][::-1])[::-1]) for r, w in excluded]
     while left:
         rows.append(lattices.row(word, left))
-        weights = lattices.shares[rows[-1]].copy()
+        weights = lattices.shares[:, rows[-1]].copy()
         for path, rest in agree:
             weights[path[len(widths)]] -= rest[len(widths)]
         weights = np.cumsum(np.maximum(weights, 0))
         width = min(int(np.searchsorted(weights, noise.random() * weights[-1], "right")), len(weights) - 1)
-        log_prob += np.log(lattices.shares[rows[-1], width])
+        log_prob += np.log(lattices.shares[width, rows[-1]])
         agree = [(path, rest) for path, rest in agree if path[len(widths)] == width]
         widths.append(width)
         left -= width + 1
