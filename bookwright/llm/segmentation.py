@@ -30,7 +30,7 @@ from bookwright.llm.words import Texts, mixed, powers, prefix_sums, range_hashes
 SAMPLES = 2
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 #: About the inverse of the mean probability that a character costs.
 PER_CHARACTER = 50.0
 TABLE_BITS = 20
