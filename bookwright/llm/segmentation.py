@@ -184,10 +184,11 @@ class Lattices:
                     mass[after:after + n] /= total
         self.shares = weights
         # For draw: the sum of the shares up to each width, side by side, a power of two of them.
+        # Divided by the last, so that it is exactly 1 from the widest possible piece on.
         self.up_to = np.ones((size, 1 << (widest - 1).bit_length()), np.float32)
-        for at in range(0, size, BLOCK_ROWS):
-            sums = np.cumsum(weights[:-1, at:at + BLOCK_ROWS], axis=0, dtype=np.float32)
-            self.up_to[at:at + BLOCK_ROWS, :widest - 1] = sums.T
+        for at in range(self.base[1], size, BLOCK_ROWS):
+            sums = np.cumsum(weights[:, at:at + BLOCK_ROWS], axis=0, dtype=np.float32)
+            self.up_to[at:at + BLOCK_ROWS, :widest] = (sums / sums[-1]).T
 
     def row(self, word: int, distance: int) -> int:
         return int(self.base[distance]) + word

@@ -77,3 +77,11 @@ def test_held_out_texts_and_switches_are_labelled(spark, no_docs):
     assert found[900][0].n_switches == 1
     assert [(found[i][0].lang_pred, found[i][0].score) for i in (901, 902)] == [("und", 0.0)] * 2
     assert language.fit([]) is None and language.document_languages(no_docs, None).count() == 0
+
+
+def test_no_drawn_piece_is_wider_than_what_is_left_of_its_word():
+    texts = next(text_chunks(pa.array(["international understandings", "a bb ccc dddd", "ü 漢字"])))
+    lattices = segmentation.Lattices(texts, segmentation.Vocabulary(segmentation.model_path()))
+    for left in range(1, len(lattices.base) - 1):
+        rows = lattices.up_to[lattices.base[left]:lattices.base[left + 1]]
+        assert (rows[:, left - 1:] == 1).all()
