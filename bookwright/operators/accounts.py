@@ -130,6 +130,21 @@ def merge_actions(master: DataFrame, survivors: DataFrame) -> DataFrame:
     return j.select("export_file", "entity_id", action.alias("merge_action"))
 
 
-def merge_action_counts(actions: DataFrame) -> DataFrame:
-    """Rows each batch updated, inserted and deactivated."""
-    return actions.groupBy("export_file", "merge_action").agg(F.count("*").alias("rows"))
+def merge_action_counts(master: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Rows each batch updated, inserted and deactivated.
+
+    A batch touches every row that the master has by then, so what it neither
+    inserted nor updated it deactivated; those rows need not be built.
+    """
+    stored = master.where("entity_id is not null").groupBy("entity_id").agg(F.count("*").alias("_stored"))
+    first = survivors.groupBy("entity_id").agg(F.min("_k").alias("_first"))
+    hits = survivors.select("export_file", "_k", "entity_id").join(first, "entity_id").join(stored, "entity_id", "left")
+    new = F.col("_stored").isNull() & (F.col("_k") == F.col("_first"))
+    batches = hits.groupBy("_k", "export_file").agg(
+        F.count_if(new).alias("insert"),
+        F.sum(F.when(new, 0).otherwise(F.coalesce("_stored", F.lit(1)))).alias("update"))
+    # Batches are files: a small table, ordered once.
+    so_far = F.sum("insert").over(Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1))
+    before = master.agg(F.count("*")).scalar() + F.coalesce(so_far, F.lit(0))
+    return (batches.withColumn("deactivate", before - F.col("update"))
+            .unpivot("export_file", ["insert", "update", "deactivate"], "merge_action", "rows").where("rows > 0"))

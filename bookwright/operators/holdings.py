@@ -143,8 +143,12 @@ def replace_date_partition(target: DataFrame, rows: DataFrame, load_date: Column
 
 
 def replace_dates(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replace every date present in ``rows``: the closed form of repeated one-date loads."""
-    dates = rows.select("as_of_date").distinct()
+    """Replace every date present in ``rows``: the closed form of repeated one-date loads.
+
+    There are fewer than four million dates of four-digit years, so the list of
+    dates is always small enough to broadcast, and the target is not shuffled.
+    """
+    dates = F.broadcast(rows.select("as_of_date").distinct())
     kept = target.join(dates, "as_of_date", "left_anti")
     return kept.unionByName(rows.select(*target.columns))
 

@@ -61,11 +61,11 @@ def asset_class_allocation(positions: DataFrame) -> DataFrame:
 def position_day_changes(positions: DataFrame) -> DataFrame:
     """Positions opened, closed or resized between consecutive holdings dates."""
     dates = positions.select("as_of_date").distinct()
-    # The list of dates is small (one row per date), so one ordered pass suffices.
+    # The list of dates is small (one row per date), so one ordered pass and a broadcast suffice.
     nxt = dates.withColumn("_next", F.lead("as_of_date").over(Window.orderBy("as_of_date")))
     cur = positions.select("as_of_date", "account_number", "entity_id", F.col("quantity").alias("quantity_after"),
                            F.lit(True).alias("_cur"))
-    prev = positions.join(nxt.filter(F.col("_next").isNotNull()), "as_of_date").select(
+    prev = positions.join(F.broadcast(nxt.filter(F.col("_next").isNotNull())), "as_of_date").select(
         F.col("_next").alias("as_of_date"), "account_number", "entity_id",
         F.col("quantity").alias("quantity_before"), F.lit(True).alias("_prev"))
     first = dates.agg(F.min("as_of_date")).scalar()

@@ -17,10 +17,10 @@ years and returns a trading day or the matching period end:
 5. The result is the day with that ordinal that is a trading day (days) or
    carries the part's period-end flag; NULL when there is none.
 
-Only active calendar rows count.  The plan is three equi-joins of the facts
-against two small lookups derived from the calendar, a dimension bounded by
-calendars times days; the planner broadcasts them by their measured size, so
-the fact rows are never shuffled.
+Only active calendar rows count.  The plan is equi-joins of the rows against
+two lookups derived from the calendar.  These are broadcast if the days that the
+calendars span allow it, so the rows are not shuffled at all; beyond that, each
+distinct combination of arguments is looked up once and joined back.
 """
 
 from __future__ import annotations
@@ -113,18 +113,20 @@ def snap(df: DataFrame, lookup: DataFrame, date_col: str, calendar_col: str) ->
 MAX_BROADCAST_DAYS = 2_000_000
 
 
-def bounded_broadcast(lookup: DataFrame, calendar_rows: int, max_rows: int = MAX_BROADCAST_DAYS) -> DataFrame:
-    """Hint a calendar-derived lookup for broadcast when the calendar's size allows it.
+def spanned_days(calendar: DataFrame) -> int:
+    """Days between the first and last stored day of each calendar, over all calendars."""
+    spans = calendar.groupBy("calendar_id").agg(
+        (F.datediff(F.max("as_of_date"), F.min("as_of_date")) + 1).alias("days"))
+    return spans.agg(F.coalesce(F.sum("days"), F.lit(0))).first()[0]
 
-    A lookup has at most one row per calendar and day of the stored span, so
-    the calendar's row count (cheap to take from Parquet footers) bounds it.
-    Beyond the bound the planner keeps a shuffled join.
-    """
-    return F.broadcast(lookup) if calendar_rows <= max_rows else lookup
+
+def can_broadcast(calendar: DataFrame, max_days: int = MAX_BROADCAST_DAYS) -> bool:
+    """Whether the lookups of a calendar are small: they have a row per spanned day, or fewer."""
+    return spanned_days(calendar) <= max_days
 
 
 def _resolve(keys: DataFrame, lookup: DataFrame, targets: DataFrame) -> DataFrame:
-    """Result date for each distinct argument tuple (_part_in, _shift_in, _date_in, _cal_in, _adj_in)."""
+    """Add ``_result`` to rows that hold the arguments _part_in, _shift_in, _date_in, _cal_in and _adj_in."""
     j = snap(keys, lookup, "_date_in", "_cal_in")
     adj = F.col("_adj_in")
     j = j.withColumn("_part", part_code(F.col("_part_in"))).withColumn(
@@ -141,11 +143,11 @@ def _resolve(keys: DataFrame, lookup: DataFrame, targets: DataFrame) -> DataFram
                   & ~F.coalesce(F.col("_trade"), F.lit(False)), 1).otherwise(0)
     j = j.withColumn("_target", part_offset + F.col("_shift_in") + bump)
     t = targets.select(F.col("calendar_id").alias("_tcal"), F.col("part").alias("_tpart"),
-                       F.col("ordinal").alias("_tord"), "target_date")
+                       F.col("ordinal").alias("_tord"), F.col("target_date").alias("_tdate"))
     j = j.join(t, (F.col("_cal_in") == F.col("_tcal")) & (F.col("_part") == F.col("_tpart"))
                & (F.col("_target") == F.col("_tord")), "left")
     valid = F.col("_part").isNotNull() & (adj.isNull() | adj.isin(-1, 0, 1))
-    return j.select(*ARG_COLUMNS, F.when(valid, F.col("target_date")).alias("_result"))
+    return j.select(*keys.columns, F.when(valid, F.col("_tdate")).alias("_result"))
 
 
 ARG_COLUMNS = ["_part_in", "_shift_in", "_date_in", "_cal_in", "_adj_in"]
@@ -156,12 +158,8 @@ def trade_date_add(df: DataFrame, calendar: DataFrame, part, shift, date, calend
                    targets: DataFrame | None = None) -> DataFrame:
     """Add column ``out``: ``date`` shifted by ``shift`` ``part``s on calendar ``calendar_id``.
 
-    Each argument is a column name, a Column or a literal.  Only the distinct
-    argument tuples are resolved against the calendar (there are at most
-    calendars x days x argument values of them), and the resolved table is
-    joined back to the rows, so a date shared by many rows is never a hot key
-    of a calendar join.  ``lookup`` and ``targets`` may be passed in when one
-    calendar serves several shifts.
+    Each argument is a column name, a Column or a literal.  ``lookup`` and
+    ``targets`` may be passed in when one calendar serves several shifts.
     """
     cols = list(df.columns)
     args = {"_part_in": (part, "string"), "_shift_in": (shift, "int"), "_date_in": (date, "date"),
@@ -172,9 +170,11 @@ def trade_date_add(df: DataFrame, calendar: DataFrame, part, shift, date, calend
         for name, (v, kind) in args.items()})
     lookup = day_lookup(calendar) if lookup is None else lookup
     targets = period_targets(calendar) if targets is None else targets
-    rows = calendar.count()
-    resolved = _resolve(tagged.select(*ARG_COLUMNS).distinct(), bounded_broadcast(lookup, rows),
-                        bounded_broadcast(targets, rows))
+    if can_broadcast(calendar):
+        rows = tagged.select(F.struct(*cols).alias("_row"), *ARG_COLUMNS)
+        return _resolve(rows, F.broadcast(lookup), F.broadcast(targets)).select(
+            *[F.col("_row")[c].alias(c) for c in cols], F.col("_result").alias(out))
+    resolved = _resolve(tagged.select(*ARG_COLUMNS).distinct(), lookup, targets)
     r = resolved.select(*[F.col(c).alias(f"_r{c}") for c in ARG_COLUMNS], "_result")
     cond = None
     for c in ARG_COLUMNS:
@@ -188,7 +188,7 @@ def snap_dates(df: DataFrame, calendar: DataFrame, date_col: str, calendar_col:
     """Add ``prev_trading_day`` and ``next_trading_day`` (active trading days, no distance limit)."""
     lookup = day_lookup(calendar) if lookup is None else lookup
     cols = list(df.columns)
-    j = snap(df, bounded_broadcast(lookup, calendar.count()), date_col, calendar_col)
+    j = snap(df, F.broadcast(lookup) if can_broadcast(calendar) else lookup, date_col, calendar_col)
     return j.select(*cols, F.col("_prev").alias("prev_trading_day"), F.col("_next").alias("next_trading_day"))
 
 

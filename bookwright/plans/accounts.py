@@ -49,7 +49,8 @@ def accounts_merge_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch and action, the number of master rows touched."""
-    return acc.merge_action_counts(accounts_merge_actions(spark, base_dir))
+    t = Tables(spark, base_dir)
+    return acc.merge_action_counts(t.account_master, _survivors(t))
 
 
 def holdings_export_import(spark: SparkSession, base_dir: str) -> DataFrame:

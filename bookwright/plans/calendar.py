@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwright.functions.periods import period_offsets
+from bookwright.functions.periods import FRIDAY, period_offsets
 from bookwright.functions.values import date_literal
 from bookwright.operators import calendar as cal
 from bookwright.operators import holdings as h
@@ -49,6 +49,16 @@ def calendar_refresh_load(spark: SparkSession, base_dir: str, now=NOW, user=CALE
     return _refresh(spark, base_dir, now, user)["calendar"].drop("merge_action")
 
 
+def calendar_refresh_one(spark: SparkSession, base_dir: str, calendar_id: int = 4, start="2026-07-01",
+                         end="2026-12-31", zero_date="2000-01-01", end_of_week: int = FRIDAY, now=NOW,
+                         user=CALENDAR_USER) -> DataFrame:
+    """One calendar after a refresh with its own window, zero date and last weekday."""
+    t = Tables(spark, base_dir)
+    parts = cal.refresh(t.session_staging, t.calendar_days, t.system_lookups, now, user, start, end, zero_date,
+                        end_of_week, calendar_id)
+    return parts["calendar"].filter(F.col("calendar_id") == calendar_id).drop("merge_action")
+
+
 def calendar_refresh_windows(spark: SparkSession, base_dir: str, today=TODAY, look_back: int = 30,
                              look_forward: int = 730, id=None, code=None) -> DataFrame:
     """Download window of every active calendar code."""

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookwright.functions.periods import SATURDAY, ZERO_DATE
 from bookwright.operators import accounts as acc
 from bookwright.operators import calendar as cal
 from bookwright.operators import holdings as h
@@ -123,7 +124,7 @@ def run_accounts_load(spark: SparkSession, base_dir: str, store_dir: str, run_id
     if master is None:
         master = t.account_master
     survivors = acc.batch_survivors(pending, ex.file_arrival(t.export_elements, "accounts"))
-    counts = acc.merge_action_counts(acc.merge_actions(master, survivors)).cache()
+    counts = acc.merge_action_counts(master, survivors).cache()
     counts.count()
     sinks.write_snapshot(acc.synchronise(master, survivors, now, user), master_root, run_id)
     statuses = acc.staging_statuses(pending)
@@ -132,8 +133,10 @@ def run_accounts_load(spark: SparkSession, base_dir: str, store_dir: str, run_id
 
 
 def run_calendar_refresh(spark: SparkSession, base_dir: str, store_dir: str, run_id: str, now=NOW,
-                         user=CALENDAR_USER, preview: bool = False, start=None, end=None) -> DataFrame:
-    """Refresh the calendars with new sessions; returns rows merged per calendar.
+                         user=CALENDAR_USER, preview: bool = False, start=None, end=None,
+                         calendar_id: int | None = None, zero_date=ZERO_DATE,
+                         end_of_week: int = SATURDAY) -> DataFrame:
+    """Refresh the calendars with new sessions, or only ``calendar_id``; returns rows merged per calendar.
 
     In preview mode nothing is written and the rebuilt rows are returned.
     """
@@ -143,7 +146,8 @@ def run_calendar_refresh(spark: SparkSession, base_dir: str, store_dir: str, run
     if stored is None:
         stored = t.calendar_days
     staging = sinks.overlay_statuses(spark, t.session_staging, f"{store_dir}/session_staging_status", run_id)
-    parts = cal.refresh(staging, stored, t.system_lookups, now, user, start=start, end=end)
+    parts = cal.refresh(staging, stored, t.system_lookups, now, user, start=start, end=end,
+                        zero_date=zero_date, end_of_week=end_of_week, calendar_id=calendar_id)
     if preview:
         return parts["rebuilt"]
     # The calendar is written before the staging statuses, so a rerun after a stop is safe.

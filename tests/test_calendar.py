@@ -124,3 +124,18 @@ def test_self_check_counts_perturbed_rows_like_sql(spark, sf001, scratch_dir):
     got = plans.calendar_self_check(spark, scratch_dir)
     assert all(r["failed"] > 0 for r in got.collect())
     compare_with_sql(got, sql, scratch_dir)
+
+
+def test_refresh_of_one_calendar_leaves_the_others_alone(spark, sf001):
+    stored = {(r.calendar_id, r.as_of_date): r for r in Tables(spark, sf001).calendar_days.collect()}
+    t = Tables(spark, sf001)
+    parts = cal.refresh(t.session_staging, t.calendar_days, t.system_lookups, NOW, "svc", "2026-07-01", "2026-12-31",
+                        "2000-01-01", 6, calendar_id=4)
+    rows = parts["calendar"].drop("merge_action").collect()
+    assert len(rows) >= len(stored)
+    assert all(r == stored[r.calendar_id, r.as_of_date] for r in rows if r.calendar_id != 4)
+    mine = {r.as_of_date: r for r in rows if r.calendar_id == 4}
+    assert mine[dt.date(2000, 1, 7)].week_offset == 0 and mine[dt.date(2000, 1, 8)].week_offset == 1
+    assert mine[dt.date(2000, 1, 1)].day_offset == 0
+    outside = [r for d, r in mine.items() if not dt.date(2026, 7, 1) <= d <= dt.date(2026, 12, 31)]
+    assert all(r.trade_day == stored[4, r.as_of_date].trade_day for r in outside)
