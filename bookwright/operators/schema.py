@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from bookwright.functions.casts import is_blank, lenient_cast
 from bookwright.functions.values import ts_literal
 
 HISTORICAL_USER = "historical"
@@ -43,6 +44,29 @@ def add_or_alter_column(df: DataFrame, name: str, type_or_expr: str | Column, co
     return df
 
 
+def _converted(name: str, data_type: str) -> Column:
+    return F.col(name).cast("string") if data_type == "string" else lenient_cast(F.col(name).cast("string"), data_type)
+
+
+def blocking_rows(df: DataFrame, name: str, data_type: str, nullable: bool) -> DataFrame:
+    """One row: how many stored rows forbid a column's new type and nullability; NULL if there is no such column.
+
+    A value that fails the lenient cast forbids it, and so does a NULL where none
+    is allowed.  Blank text counts as NULL in a column that becomes a date.
+    """
+    if name not in df.columns:
+        return df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("blocking_rows"))
+    text = F.col(name).cast("string")
+    given = ~is_blank(text) if data_type == "date" else text.isNotNull()
+    lost = _converted(name, data_type).isNull()
+    return df.agg(F.count_if(lost & given if nullable else lost).alias("blocking_rows"))
+
+
+def alter_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
+    """``df`` with a column of another type; for columns that no row blocks."""
+    return df.withColumn(name, _converted(name, data_type))
+
+
 def audit_columns(df: DataFrame, now, user: str = HISTORICAL_USER) -> DataFrame:
     """Add whichever of the five audit columns are absent, backfilled as active and ``historical``.
 

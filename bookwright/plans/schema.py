@@ -28,6 +28,30 @@ def schema_add_column(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.add_or_alter_column(p, "market_value", value, computed=True)
 
 
+#: Requested column changes: table, column, new type, and whether NULLs are allowed.
+COLUMN_CHANGES = [
+    ("job_queue", "details", "string", False),
+    ("job_queue", "status_id", "bigint", False),
+    ("job_queue", "priority", "int", False),
+    ("session_staging", "calendar_id", "int", False),
+    ("session_staging", "as_of_date", "date", False),
+    ("account_master", "account_number", "string", False),
+    ("account_master", "created_by", "string", True),
+    ("holding_staging", "purchase_date", "date", True),
+]
+
+
+def schema_alter_columns(spark: SparkSession, base_dir: str, changes=COLUMN_CHANGES) -> DataFrame:
+    """Per requested column change, the stored rows that forbid it and whether it can be applied."""
+    t = Tables(spark, base_dir)
+    return sc.union_rules([
+        sc.blocking_rows(getattr(t, table), column, data_type, nullable).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(data_type).alias("data_type"),
+            F.lit(nullable).alias("nullable"), "blocking_rows",
+            F.coalesce(F.col("blocking_rows") == 0, F.lit(False)).alias("applied"))
+        for table, column, data_type, nullable in changes])
+
+
 def constraint_violations_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows breaking each declared not-null, key and reference rule of the back-office tables."""
     t = Tables(spark, base_dir)

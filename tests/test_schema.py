@@ -51,3 +51,13 @@ def test_expectation_report_is_null_safe(spark):
     df = spark.createDataFrame([(1, 1), (None, None), (1, None), (2, 3)], "a int, e int")
     r = sc.expectation_report(df, "a", "e").first()
     assert (r["total"], r["passed"], r["failed"], r["pass_rate"]) == (4, 2, 2, 0.5)
+
+
+def test_rows_that_forbid_a_column_change(spark):
+    df = spark.createDataFrame([("7", "2026-07-01"), ("x", " "), (None, "N/A"), ("8", None)], "n string, d string")
+    found = {(c, kind, nullable): sc.blocking_rows(df, c, kind, nullable).first()[0]
+             for c, kind in (("n", "int"), ("n", "string"), ("d", "date"), ("z", "int")) for nullable in (True, False)}
+    assert found == {("n", "int", True): 1, ("n", "int", False): 2, ("n", "string", True): 0, ("n", "string", False): 1,
+                     ("d", "date", True): 1, ("d", "date", False): 3, ("z", "int", True): None, ("z", "int", False): None}
+    whole = sc.alter_column(df.where("n != 'x'"), "n", "int")
+    assert [r.n for r in whole.collect()] == [7, 8] and whole.schema["n"].dataType.simpleString() == "int"
