@@ -3,17 +3,21 @@
 Markup is stripped, and every block element gives one line.  The lengths of
 lines are summed over a sliding window: where the sum surges the article starts,
 where it dives it ends, and the lines between are kept.  Text that is mostly
-links has no length, so menus don't surge.  Containers that are never part of an
-article go with the markup, and if a page marks its article, only that counts.
+links has no length, so menus don't surge.
+
+An article mark only weighs the lengths, and only around the densest block of the
+page: an article elsewhere may be a teaser.  Containers that are never part of an
+article have no length.
 
 Defined cases: null and empty pages have an empty text; an unclosed container
-ends with the page; a tag cut off by the end of the page is dropped; repeated
-rows are extracted each.
+ends with its parent; a tag cut off by the end
+of the page is dropped; repeated rows are extracted each.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -37,8 +41,13 @@ MARKUP = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
-#: Elements that never belong to the article.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu".split())
+#: Lengths count so many times more in the marked article around the densest block.
+MARK_WEIGHT = 10
+
+#: Elements that seldom belong to the article.
+ASIDE_TAGS = frozenset("nav header footer aside form dialog menu".split())
+#: Elements that hold no prose at all.
+CONTROL_TAGS = frozenset(("button", "select"))
 #: Parts of class, id and role values that mark the same on other elements.
 ASIDE_LABELS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
@@ -55,29 +64,61 @@ BLOCK_TAGS = frozenset(
 class Line(NamedTuple):
     text: str
     link_chars: int
-    in_article: bool
+    #: The innermost marked container around the line.
+    container: int
+
 
+class Container(NamedTuple):
+    parent: int
+    kind: str
 
-def _is_aside(tag: str, attributes: str) -> bool:
+
+def _kind(tag: str, attributes: str) -> str:
+    """What an element marks its content as: article, aside, control or nothing."""
+    if tag in ARTICLE_TAGS:
+        return "article"
+    if tag in CONTROL_TAGS:
+        return "control"
     if tag in ASIDE_TAGS:
-        return True
-    if tag in ARTICLE_TAGS or tag in ("body", "html"):
-        return False
-    return any(word in ASIDE_LABELS for label in LABELS.findall(attributes)
-               for word in re.split(r"[^a-z]+", label.lower()))
+        return "aside"
+    if attributes and tag not in ("body", "html") and any(
+            word in ASIDE_LABELS for label in LABELS.findall(attributes) for word in re.split(r"[^a-z]+", label.lower())):
+        return "aside"
+    return ""
+
 
+class _OpenElements:
+    """The elements open at a place of the page, and the marked container that each stands in."""
 
-def page_lines(html: str) -> list[Line]:
-    """The text of each block element outside of menus, adverts and the like."""
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.container = 0
+
+    def open(self, tag: str) -> None:
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, self.container))
+
+    def close(self, place: int) -> None:
+        """End the element at a place and all that is open in it."""
+        while len(self.stack) > place:
+            tag, self.container = self.stack.pop()
+            self.places[tag].pop()
+
+
+def page_lines(html: str) -> tuple[list[Line], list[Container]]:
+    """The text of each block element, and the marked containers, each after its parent; the first is the page."""
     lines: list[Line] = []
+    containers = [Container(0, "")]
     parts: list[str] = []
     links: list[str] = []
-    aside, depth, articles, in_link, done = "", 0, 0, False, 0
+    elements = _OpenElements()
+    in_link, done = False, 0
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, len(" ".join(unescape("".join(links)).split())), articles > 0))
+            lines.append(Line(text, len(" ".join(unescape("".join(links)).split())), elements.container))
         parts.clear()
         links.clear()
 
@@ -86,47 +127,83 @@ def page_lines(html: str) -> list[Line]:
         if in_link:
             links.append(text)
 
+    def close(place: int) -> None:
+        if place >= 0:
+            if elements.stack[place][1] != elements.container:
+                end_line()
+            elements.close(place)
+
     for m in MARKUP.finditer(html):
-        if not aside:
-            add(html[done:m.start()])
+        add(html[done:m.start()])
         done = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
         closes = bool(m["close"])
-        if aside:
-            if tag == aside:
-                depth += -1 if closes else 1
-                if not depth:
-                    aside = ""
-            continue
-        if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
+        kind = "" if closes or tag in VOID_TAGS else _kind(tag, m["attributes"])
+        if tag in BLOCK_TAGS or tag in ASIDE_TAGS or kind:
             end_line()
         elif tag in ("br", "td", "th"):
             add(" ")
-        if tag in ARTICLE_TAGS:
-            articles = max(articles + (-1 if closes else 1), 0)
-        elif tag == "a":
+        if tag == "a":
             in_link = not closes
-        if not closes and tag not in VOID_TAGS and _is_aside(tag, m["attributes"]):
-            end_line()
-            aside, depth = tag, 1
-    if not aside:
-        add(html[done:])
+        if closes:
+            if places := elements.places[tag]:
+                close(places[-1])
+            continue
+        if tag not in VOID_TAGS:
+            elements.open(tag)
+            if kind:
+                containers.append(Container(elements.container, kind))
+                elements.container = len(containers) - 1
+    add(html[done:])
     end_line()
-    return lines
+    return lines, containers
+
+
+def _block_sums(lines: list[Line], weights: list[float]) -> list[float]:
+    """The weighted length of the lines around each line, itself included, in its own container."""
+    members: dict[int, list[int]] = {}
+    for i, line in enumerate(lines):
+        members.setdefault(line.container, []).append(i)
+    sums = [0.0] * len(lines)
+    for container, own in members.items():
+        lengths = [_length(lines[i]) for i in own]
+        for at, i in enumerate(own):
+            sums[i] = weights[container] * sum(lengths[max(at - REACH, 0):at + REACH + 1])
+    return sums
+
+
+def _length(line: Line) -> int:
+    return len(line.text) if 2 * line.link_chars <= len(line.text) else 0
+
+
+def _weights(containers: list[Container], around: set[int]) -> list[float]:
+    """The weight of each container's own lines, if the densest block lies in those ``around`` it."""
+    weights = [1.0]
+    for i, (parent, kind) in enumerate(containers[1:], 1):
+        weight = min(weights[parent], 1.0)
+        if kind in ("control", "aside"):
+            weight = 0.0
+        elif kind == "article" and i in around:
+            weight *= MARK_WEIGHT
+        weights.append(weight)
+    return weights
 
 
 def main_text(html: str) -> str:
     """The lines between each surge and dive of the line-block sums."""
-    lines = page_lines(html)
-    if any(line.in_article for line in lines):
-        # A marked article is dense by definition, however short its lines are.
-        lengths = [max(len(x.text), SURGE_CHARS) if x.in_article else 0 for x in lines]
-    else:
-        lengths = [len(x.text) if 2 * x.link_chars <= len(x.text) else 0 for x in lines]
-    dense = [sum(lengths[max(i - REACH, 0):i + REACH + 1]) >= SURGE_CHARS for i in range(len(lines))]
-    return "\n".join(x.text for x, length, inside in zip(lines, lengths, dense) if inside and length)
+    lines, containers = page_lines(html)
+    if not lines:
+        return ""
+    sums = _block_sums(lines, _weights(containers, set()))
+    at = lines[max(range(len(lines)), key=sums.__getitem__)].container
+    around = set()
+    while at:
+        around.add(at)
+        at = containers[at].parent
+    sums = _block_sums(lines, _weights(containers, around))
+    return "\n".join(x.text for x, total in zip(lines, sums) if total >= SURGE_CHARS and _length(x))
 
 
 def extracted_texts(pages: DataFrame) -> DataFrame:

@@ -43,6 +43,9 @@ ARTICLE = "A first paragraph that is long enough to be the body of an article, w
     ("<article><p>short</p><aside><div>ad</div></aside><p>end</article><scr", "short\nend"),
     ("<script>var a='<article>';</script><!-- <p>x -->", ""),
     ("", ""),
+    (f"<div><p>{ARTICLE}</p><p>{ARTICLE}</p></div><article><a href=x>Other page</a><p>Teaser</p></article>",
+     f"{ARTICLE}\n{ARTICLE}"),
+    (f"<main><table><tr><td>a<td>b</table><p>{ARTICLE}</main>", f"a b\n{ARTICLE}"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
