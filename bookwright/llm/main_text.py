@@ -5,12 +5,13 @@ lines are summed over a sliding window: where the sum surges the article starts,
 where it dives it ends, and the lines between are kept.  Text that is mostly
 links has no length, so menus don't surge.
 
-An article mark only weighs the lengths, and only around the densest block of the
-page: an article elsewhere may be a teaser.  Containers that are never part of an
-article have no length.
+Elements and labels that mark an article or something beside it only weigh the
+lengths, and the densest block of the page tells which of them to trust: what
+surrounds it is no sidebar whatever its label, and an article elsewhere may be a
+teaser.  The lines of each marked container are summed apart from those around it.
 
 Defined cases: null and empty pages have an empty text; an unclosed container
-ends with its parent; a tag cut off by the end
+ends with its parent, or where HTML ends it implicitly; a tag cut off by the end
 of the page is dropped; repeated rows are extracted each.
 """
 
@@ -41,7 +42,8 @@ MARKUP = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
-#: Lengths count so many times more in the marked article around the densest block.
+#: Lengths count so many times less in each container marked as beside the article, and so many
+#: times more in the marked article around the densest block, whose short lines belong to it.
 MARK_WEIGHT = 10
 
 #: Elements that seldom belong to the article.
@@ -61,6 +63,16 @@ BLOCK_TAGS = frozenset(
     "li main ol p pre section summary table tbody tfoot thead tr ul".split())
 
 
+#: Elements that a start tag ends if they are open, and the elements that shield them.
+LIST_TAGS = ("ul", "ol", "menu")
+ENDS = {"li": (("li",), LIST_TAGS), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+        "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
+        **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",)))}
+#: Elements that end an open paragraph.
+ENDS_PARAGRAPH = (BLOCK_TAGS | ASIDE_TAGS) - frozenset(
+    "body caption dd dt figcaption html li tbody tfoot thead tr".split())
+
+
 class Line(NamedTuple):
     text: str
     link_chars: int
@@ -99,6 +111,11 @@ class _OpenElements:
         self.places[tag].append(len(self.stack))
         self.stack.append((tag, self.container))
 
+    def last(self, tags: tuple[str, ...], shields: tuple[str, ...] = ()) -> int:
+        """The place of the last open element of these, or -1 if there is none or a shield is open in it."""
+        place = max(self.places[t][-1] if self.places[t] else -1 for t in tags)
+        return -1 if any(self.places[t] and self.places[t][-1] > place for t in shields) else place
+
     def close(self, place: int) -> None:
         """End the element at a place and all that is open in it."""
         while len(self.stack) > place:
@@ -151,6 +168,10 @@ def page_lines(html: str) -> tuple[list[Line], list[Container]]:
             if places := elements.places[tag]:
                 close(places[-1])
             continue
+        if tag in ENDS_PARAGRAPH and elements.places["p"]:
+            close(elements.last(("p",), ("td", "th", "button")))
+        if tag in ENDS:
+            close(elements.last(*ENDS[tag]))
         if tag not in VOID_TAGS:
             elements.open(tag)
             if kind:
@@ -183,8 +204,10 @@ def _weights(containers: list[Container], around: set[int]) -> list[float]:
     weights = [1.0]
     for i, (parent, kind) in enumerate(containers[1:], 1):
         weight = min(weights[parent], 1.0)
-        if kind in ("control", "aside"):
+        if kind == "control":
             weight = 0.0
+        elif kind == "aside" and i not in around:
+            weight /= MARK_WEIGHT
         elif kind == "article" and i in around:
             weight *= MARK_WEIGHT
         weights.append(weight)

@@ -45,6 +45,11 @@ ARTICLE = "A first paragraph that is long enough to be the body of an article, w
     ("", ""),
     (f"<div><p>{ARTICLE}</p><p>{ARTICLE}</p></div><article><a href=x>Other page</a><p>Teaser</p></article>",
      f"{ARTICLE}\n{ARTICLE}"),
+    (f"<div class='content has-sidebar'><h1>Hi</h1><p>{ARTICLE}</p><div class=sidebar>{ARTICLE}</div></div>",
+     f"Hi\n{ARTICLE}"),
+    (f"<div class=no-sidebar><article><p>{ARTICLE}</p><p>End</p></article></div>", f"{ARTICLE}\nEnd"),
+    (f"<ul><li class=share>Share<li>{ARTICLE}<li>{ARTICLE}</ul><p class=promo>Buy<p>{ARTICLE}",
+     f"{ARTICLE}\n{ARTICLE}\n{ARTICLE}"),
     (f"<main><table><tr><td>a<td>b</table><p>{ARTICLE}</main>", f"a b\n{ARTICLE}"),
 ])
 def test_main_text(html, text):
