@@ -35,6 +35,23 @@ def test_components_equal_all_pairs(docs, no_docs):
     assert similarity.similarity_components(no_docs).count() == 0
 
 
+def test_links_of_near_copies_equal_all_pairs(spark, texts, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 7)
+    copies = []
+    for i in range(30):
+        words = texts[0].split()
+        for place in range(i % 5):
+            words[(7 * i + 23 * place) % len(words)] = f"new{i}"
+        copies.append(" ".join(words))
+    rows = list(enumerate([*copies, texts[4], texts[4] + " end", texts[15]]))
+    sets = {i: frozenset(shingles(t)) for i, t in rows}
+    expected = sorted(((i, sum(a != b and 100 * len(a & b) >= 75 * len(a | b) for b in set(sets.values())))
+                       for i, a in sets.items()), key=str)
+    assert len({n for _, n in expected}) > 4
+    found = similarity.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_rows(found, "doc_id", "n_links") == expected
+
+
 def test_one_document_of_each_component_stays(docs):
     kept = similarity.one_of_each_component(docs)
     assert kept.columns == docs.columns
