@@ -142,6 +142,17 @@ def test_unusual_text_is_rejected(spark):
     assert [r.doc_id for r in quality.quality_verdicts(df).where("not kept").collect()] == [60]
 
 
+def test_cued_grouped_and_listed_spans_are_found(spark):
+    # All names, numbers and passwords here are made up for the test.
+    texts = ["Pay to IBAN DE89 3704 0044 0532 0130 00 today", "the password: correct-horse-battery was set",
+             "ring tel 030 1234567 after noon", "signed Anna Schmidt, 10115 Berlin",
+             "the key point is that a number of people call me", "about 12 500 000 people on 2020-01-02"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [t for _, t in by_rows(personal_data.without_personal_data(df), "doc_id", "text")] == [
+        "Pay to IBAN [number] today", "the password: [secret] was set", "ring tel [phone] after noon",
+        "signed [name], [place]", *texts[4:]]
+
+
 def test_personal_data_patterns_and_learned_spans(spark, no_docs):
     # All addresses, numbers and keys here are made up for the test.
     texts = ["write to a.b+c@mail.example.org, or call +1 (555) 010-9999 now", "host 10.0.0.255 but not 10.0.0.256",
