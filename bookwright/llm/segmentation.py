@@ -14,6 +14,7 @@ vocabulary become byte pieces; repeated rows are drawn alike.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from functools import cached_property
@@ -37,7 +38,7 @@ TABLE_BITS = 20
 #: Rows of a lattice that are turned around at once, few enough for a processor's cache.
 BLOCK_ROWS = 4096
 
-SCHEMA = "doc_id long, sample int, n_pieces int, log_prob double, inclusion double, pieces array<int>"
+SCHEMA = "doc_id long, sample int, n_pieces int, log_prob double, inclusion double, pieces array<int>, decoded_sha256 string"
 
 
 def model_path() -> str:
@@ -104,8 +105,12 @@ class Vocabulary:
         place[wrong] = np.where((other >= 0) & (known[other] == hashes[wrong]), other, -1)
         return place
 
+    def decoded_bytes(self, pieces: list[int]) -> bytes:
+        """The UTF-8 text that pieces spell, without the space that every text is given in front."""
+        return b"".join(map(self.pieces.__getitem__, pieces))[1:]
+
     def decode(self, pieces: list[int]) -> str:
-        return b"".join(self.pieces[i] for i in pieces).decode()[1:]
+        return self.decoded_bytes(pieces).decode()
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -329,7 +334,10 @@ def sample_text(lattices: Lattices, text: int, draws: list[tuple], seed: int,
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str | None = None, samples: int = SAMPLES) -> DataFrame:
-    """Up to ``samples`` distinct segmentations of each document, one row each, numbered from 0."""
+    """Up to ``samples`` distinct segmentations of each document, one row each, numbered from 0.
+
+    Each is decoded again; ``decoded_sha256`` is the digest of the text that its pieces spell.
+    """
     vocabulary = Vocabulary(model_file or model_path())
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,7 +360,8 @@ def sampled_segmentations(docs: DataFrame, model_file: str | None = None, sample
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(pa.array(documents)),
                     "sample": _ranges(np.zeros(len(found), np.int64), counts).astype(np.int32), "n_pieces": sizes,
-                    "log_prob": [r[0] for r in rows], "inclusion": [r[1] for r in rows], "pieces": pieces})
+                    "log_prob": [r[0] for r in rows], "inclusion": [r[1] for r in rows], "pieces": pieces,
+                    "decoded_sha256": [hashlib.sha256(vocabulary.decoded_bytes(r[2].tolist())).hexdigest() for r in rows]})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.xxhash64(F.col("doc_id").cast("long")).alias("seed"))

@@ -1,5 +1,6 @@
 """Token counts, sampled segmentations and language labels."""
 
+import hashlib
 import itertools
 import math
 from collections import Counter
@@ -27,6 +28,7 @@ def test_segmentations_spell_the_text_and_differ(docs, texts, no_docs):
     for r in segmentation.decoded_texts(found).collect():
         assert r.text == (texts[r.doc_id] or "")
     rows = found.collect()
+    assert all(r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest() for r in rows)
     assert len({(r.doc_id, tuple(r.pieces)) for r in rows}) == len(rows)
     assert all(0 <= r.inclusion <= 1 for r in rows)
     again = segmentation.sampled_segmentations(docs.where("doc_id > 0").repartition(3), samples=3).collect()
