@@ -1,7 +1,7 @@
 """Sampled SentencePiece segmentations of whole texts, and the way back to text.
 
-Every text spans a lattice of vocabulary pieces.  Pieces never cross a space, so
-the lattice is a chain of small word lattices.  An A-star search with Gumbel
+Every text spans a lattice of vocabulary pieces.  No piece holds a space after
+another character, so the lattice is a chain of small word lattices.  An A-star search with Gumbel
 noise draws segmentations without replacement: the agenda holds disjoint sets of
 segmentations ("as this path up to a word, then different"), each with the noisy
 score of its best member as bound, and the best set gives the next sample.  All
@@ -67,7 +67,7 @@ class Vocabulary:
                 self.pieces.append(b"")
             else:
                 self.pieces.append(piece.replace(SPACE_MARK, " ").encode())
-                if SPACE_MARK not in piece[1:]:
+                if SPACE_MARK not in piece.lstrip(SPACE_MARK):
                     usable.append(i)
         self.ids = np.array(usable, np.int32)
         ranks = np.array([-model.get_score(int(i)) for i in self.ids])
@@ -122,7 +122,7 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class Lattices:
     """The lattices of all different words of a chunk, and drawing from them.
 
-    A word starts at each space and holds the characters up to the next one.
+    A word starts at each run of spaces and holds the characters up to the next run.
     There is a row for each character, ordered by its distance to the word's end,
     then by word, the longest first; so neighbours in a word lie at known rows.
     """
@@ -130,8 +130,12 @@ class Lattices:
     def __init__(self, texts: Texts, vocabulary: Vocabulary):
         lengths = np.diff(texts.offsets)
         data = np.insert(texts.data, texts.offsets[:-1][lengths > 0], 32)
-        starts = np.flatnonzero(data == 32)
-        self.word_offsets = np.searchsorted(starts, texts.offsets + np.r_[0, np.cumsum(lengths > 0)])
+        text_at = texts.offsets + np.r_[0, np.cumsum(lengths > 0)]
+        begins = data == 32
+        begins[1:] &= data[:-1] != 32
+        begins[text_at[:-1][lengths > 0]] = True
+        starts = np.flatnonzero(begins)
+        self.word_offsets = np.searchsorted(starts, text_at)
         sums = prefix_sums(data)
         bounds = np.r_[starts, len(data)]
         _, example, word = np.unique(range_hashes(sums, starts, bounds[1:]), return_index=True, return_inverse=True)

@@ -87,3 +87,12 @@ def test_no_drawn_piece_is_wider_than_what_is_left_of_its_word():
     for left in range(1, len(lattices.base) - 1):
         rows = lattices.up_to[lattices.base[left]:lattices.base[left + 1]]
         assert (rows[:, left - 1:] == 1).all()
+
+
+def test_pieces_of_several_spaces_are_drawn(spark):
+    text = "if x:\n" + " " * 8 + "return  y  "
+    df = spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string")
+    vocabulary = segmentation.Vocabulary(segmentation.model_path())
+    rows = segmentation.sampled_segmentations(df).collect()
+    assert {vocabulary.decode(r.pieces) for r in rows} == {text}
+    assert any(vocabulary.pieces[i].isspace() and len(vocabulary.pieces[i]) > 1 for r in rows for i in r.pieces)
