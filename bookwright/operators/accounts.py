@@ -16,7 +16,7 @@ entry batch onward, which is exactly the set of rows each batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.casts import (
@@ -50,15 +50,19 @@ def typed_accounts(rows: DataFrame) -> DataFrame:
     return rows.select(*keep, out["entity_id"], *[out.get(c, F.col(c)) for c in ATTRIBUTES])
 
 
-def staging_statuses(rows: DataFrame) -> DataFrame:
-    """Per staging row: ``E`` bad entity id, ``D`` a later element of the file has the same id, else ``C``."""
-    keyed = rows.select("export_file", "element_pos", lenient_long("entity_id").alias("_e"))
+def staging_statuses(rows: DataFrame, *names: str) -> DataFrame:
+    """Per staging row: ``E`` bad entity id, ``D`` a later element of the file has the same id, else ``C``.
+
+    Rows are named by the columns ``names``, by default their file and position.
+    """
+    keyed = rows.select("export_file", "element_pos", *[n for n in names if n not in ("export_file", "element_pos")],
+                        lenient_long("entity_id").alias("_e"))
     latest = keyed.filter(F.col("_e").isNotNull()).groupBy("export_file", "_e").agg(
         F.max("element_pos").alias("_last"))
     j = keyed.join(latest, ["export_file", "_e"], "left")
     status = (F.when(F.col("_e").isNull(), F.lit("E"))
               .when(F.col("element_pos") < F.col("_last"), F.lit("D")).otherwise(F.lit("C")))
-    return j.select("export_file", "element_pos", status.alias("row_status"))
+    return j.select(*(names or ("export_file", "element_pos")), status.alias("row_status"))
 
 
 def batch_survivors(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -148,3 +152,40 @@ def merge_action_counts(master: DataFrame, survivors: DataFrame) -> DataFrame:
     before = master.agg(F.count("*")).scalar() + F.coalesce(so_far, F.lit(0))
     return (batches.withColumn("deactivate", before - F.col("update"))
             .unpivot("export_file", ["insert", "update", "deactivate"], "merge_action", "rows").where("rows > 0"))
+
+
+def attribute_changes(master: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Each attribute value that a batch changes in the master: file, entity, attribute, old and new text.
+
+    An entity's state before a batch is what the last batch carrying it left.  An insert
+    sets ``active``; the first batch after its entry that lacks an active entity ends it,
+    and nothing makes it active again.
+    """
+    n = survivors.agg(F.max("_k")).scalar()
+    values = F.array(*[F.col(c).cast("string") for c in ATTRIBUTES]).alias("_now")
+    states = master.select("entity_id", F.lit(0).alias("_k"), "active", values).unionByName(
+        survivors.select("entity_id", "_k", F.lit(True).alias("active"), values))
+    by_batch = Window.partitionBy("entity_id").orderBy("_k")
+    states = states.select(
+        "entity_id", "_k", "_now", F.lag("_now").over(by_batch).alias("_before"),
+        F.first("active").over(by_batch).alias("_was_active"),
+        # The same for all batches in a row from the entry on.
+        (F.col("_k") - F.row_number().over(by_batch)).alias("_run"), F.lead("_k").over(by_batch).alias("_next"))
+    states = states.withColumn("_first_run", F.first("_run").over(by_batch))
+
+    def change(k: Column, attribute: Column, old: Column, new: Column) -> Column:
+        return F.struct(k.alias("_k"), attribute.alias("attribute"), old.alias("old_value"), new.alias("new_value"))
+
+    k, none, active = F.col("_k"), F.lit(None).cast("string"), F.lit("active")
+    pairs = F.zip_with("_before", "_now", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    updates = F.filter(
+        F.zip_with(F.array(*map(F.lit, ATTRIBUTES)), pairs, lambda c, v: change(k, c, v["old"], v["new"])),
+        lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
+    own = F.when(k == 0, F.array()).when(F.col("_before").isNull(), F.array(change(k, active, none, F.lit("true")))) \
+        .otherwise(updates)
+    ends = (F.col("_was_active") & (F.col("_run") == F.col("_first_run")) & (k < n)
+            & (F.col("_next").isNull() | (F.col("_next") > k + 1)))
+    end = F.when(ends, F.array(change(k + 1, active, F.lit("true"), F.lit("false")))).otherwise(F.array())
+    files = survivors.select("_k", "export_file").distinct()
+    return states.select("entity_id", F.inline(F.concat(own, end))).join(files, "_k").select(
+        "export_file", "entity_id", "attribute", "old_value", "new_value")

@@ -8,6 +8,8 @@ of one security collapse to that row (they are not summed).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,3 +176,37 @@ def daily_load(staging: DataFrame, positions: DataFrame, settings: DataFrame, no
         "positions": replace_date_partition(positions, rows, d),
         "statuses": complete(s, d, now, user),
     }
+
+
+#: Amounts further apart than this share of the larger one differ.
+TOLERANCE = 1e-9
+
+
+def differs(a: Column, b: Column, tolerance: float = TOLERANCE) -> Column:
+    """Whether two amounts differ: only one is NULL, or they are more than a relative tolerance apart."""
+    x, y = a.cast("double"), b.cast("double")
+    apart = F.abs(x - y) > F.greatest(F.abs(x), F.abs(y)) * tolerance
+    return F.coalesce(apart, a.isNull() != b.isNull())
+
+
+def load_audit(staging: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per date that staging marks as loaded: its rows against those that the position history holds.
+
+    Both sides are matched by date, account key and entity, so the large account is
+    spread over its securities.
+    """
+    amounts = ("quantity", "price", "notional")
+    done = staging.filter((F.col("row_status") == stg.COMPLETE) & bad_key_reason().isNull())
+    loaded = done.groupBy(*[c.alias(k) for k, c in position_key().items()]).agg(
+        F.max(F.struct("row_id", *[lenient_decimal(c).alias(c) for c in amounts])).alias("_loaded"))
+    stored = positions.select(F.col("as_of_date").alias("_date"), account_key("account_number").alias("_account"),
+                              F.col("entity_id").alias("_entity"), F.struct(*amounts).alias("_stored"))
+    j = loaded.join(stored, ["_date", "_account", "_entity"], "full_outer")
+    is_loaded, is_stored = F.col("_loaded").isNotNull(), F.col("_stored").isNotNull()
+    changed = is_loaded & is_stored & reduce(
+        Column.__or__, [differs(F.col(f"_loaded.{c}"), F.col(f"_stored.{c}")) for c in amounts])
+    counts = j.groupBy(F.col("_date").alias("as_of_date")).agg(
+        F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("missing"),
+        F.count_if(~is_loaded).alias("extra"), F.count_if(changed).alias("changed"))
+    return loaded.groupBy(F.col("_date").alias("as_of_date")).agg(F.count("*").alias("loaded")).join(
+        counts, "as_of_date").select("as_of_date", "loaded", "stored", "missing", "extra", "changed")

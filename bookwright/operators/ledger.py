@@ -8,11 +8,12 @@ by measured size; the ledger and the request stream are never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookwright.functions.casts import lenient_int, name_key
 from bookwright.functions.values import date_literal, seconds_after_midnight, ts_literal
+from bookwright.operators import schema as sc
 from bookwright.operators import trade_dates as td
 
 QUEUED = 10
@@ -181,6 +182,29 @@ def request_outcomes(queue: DataFrame, validated: DataFrame) -> DataFrame:
     return j.select("request_seq", "job_id", "valid", "reason", F.coalesce(changed, F.lit(False)).alias("changed_row"))
 
 
+def day_run(queue: DataFrame, validated: DataFrame, defs: DataFrame, calendar: DataFrame, now, user: str,
+            requests_user: str) -> DataFrame:
+    """The ledger after a whole run: valid requests applied, then what is due by that state queued.
+
+    So a job whose live row was just moved to error is due again, and one whose
+    failed row was just moved to another status is not.
+    """
+    updated = apply_requests(queue, validated, now, requests_user).drop("_changed")
+    return updated.unionByName(due_work(defs, updated, calendar, now, user))
+
+
+def is_new(before: DataFrame) -> Column:
+    """Whether a ledger row is newer than the state ``before``: new ids lie above all earlier ones."""
+    return F.col("id") > F.coalesce(before.agg(F.max("id")).scalar(), F.lit(0))
+
+
+def with_new_ids(queue: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` as ledger rows with ids of their own above the ledger's; omitted columns take their declared defaults."""
+    filled = sc.column_defaults(queue, rows.drop("id"), sc.declared_defaults(queue))
+    last = F.coalesce(queue.agg(F.max("id")).scalar(), F.lit(0))
+    return filled.withColumn("id", (last + 1 + F.monotonically_increasing_id()).cast("bigint"))
+
+
 def status_counts(queue: DataFrame, statuses: DataFrame, defs: DataFrame) -> DataFrame:
     """Per definition: runs, completed, errors, open and other rows, error rate and date range."""
     st = statuses.select(F.col("id").alias("_sid"), F.col("is_open").alias("_open"))
@@ -220,5 +244,3 @@ def backlog_age(queue: DataFrame, statuses: DataFrame, defs: DataFrame, calendar
     j = td.day_offset_of(j, calendar, "_today", "_cal", "_off_now")
     return j.select("id", "definition_id", "status_id", "as_of_date",
                     (F.col("_off_now") - F.col("_off_then")).cast("int").alias("age_trading_days"))
-
-

@@ -10,7 +10,7 @@ a number the one with the greatest entity id represents it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookwright.functions.casts import account_key
@@ -142,3 +142,99 @@ def notional_quantiles(positions: DataFrame, accuracy: int = 10000) -> DataFrame
     q = F.percentile_approx(F.col("notional").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return p.groupBy("asset_class").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "asset_class", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def day_end_reconciliation(positions: DataFrame, master: DataFrame) -> DataFrame:
+    """Active accounts against their positions on the latest date, and that date's accounts without an active master row."""
+    d = positions.agg(F.max("as_of_date")).scalar()
+    held = positions.filter(F.col("as_of_date") == d).groupBy("account_number").agg(
+        F.count("*").alias("_n"), F.sum("notional").alias("_sum")).withColumn("_key", account_key("account_number"))
+    total = F.round("_sum", 4).cast("decimal(38,4)").alias("positions_notional")
+    per_key = held.groupBy("_key").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    active = master.filter("active").withColumn("_key", account_key("account_number"))
+    known = active.join(per_key, "_key", "left").select(
+        "entity_id", "account_number", "account_value", F.coalesce("_n", F.lit(0)).alias("positions"), total)
+    difference = (F.col("account_value") - F.col("positions_notional")).cast("decimal(38,4)")
+    too_large = F.abs("difference") > F.abs("account_value") / F.lit(100).cast("decimal(3,0)")
+    known = known.withColumn("difference", difference).withColumn(
+        "result", F.when(F.col("positions") == 0, "no_positions")
+        .when(F.coalesce(too_large, F.lit(True)), "mismatch").otherwise("match"))
+    unknown = held.join(active.select("_key"), "_key", "left_anti").select(
+        F.lit(None).cast("bigint").alias("entity_id"), "account_number", F.lit(None).cast("decimal(19,4)").alias("account_value"),
+        F.col("_n").alias("positions"), total, F.lit(None).cast("decimal(38,4)").alias("difference"),
+        F.lit("no_account").alias("result"))
+    return known.unionByName(unknown).select(d.alias("as_of_date"), "*")
+
+
+def security_master(positions: DataFrame) -> DataFrame:
+    """Per security: the latest known value of each description and of the price, and when it was held.
+
+    A security is described alike in most accounts that hold it, so equal rows of a day
+    are merged first.  The latest values are one aggregation, which partial results can join.
+    """
+    texts = ["security_name", "cusip", "symbol", "asset_class"]
+    days = positions.select("entity_id", "as_of_date", *texts, "price").distinct()
+    age = (-F.unix_date("as_of_date")).alias("age")
+
+    def latest(c: str) -> Column:
+        """The youngest value; of several on that day the least."""
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(age, F.col(c).alias("value")))).alias(f"_{c}")
+
+    found = days.groupBy("entity_id").agg(*[latest(c) for c in (*texts, "price")],
+                                          F.min("as_of_date").alias("first_held"), F.max("as_of_date").alias("last_held"))
+    return found.select("entity_id", *[F.col(f"_{c}.value").alias(c) for c in (*texts, "price")],
+                        F.date_from_unix_date(-F.col("_price.age")).alias("price_date"), "first_held", "last_held")
+
+
+def account_value_changes(positions: DataFrame) -> DataFrame:
+    """Each account's change in value between consecutive dates, split into price moves and trades.
+
+    What a price move does to the quantity held before is its effect; the rest of the
+    change comes from trades, so the parts always add up.
+    """
+    amount = "decimal(38,6)"
+    dates = positions.select("as_of_date").distinct()
+    # One row per date: small enough to order at once and to broadcast.
+    nxt = F.broadcast(dates.withColumn("_next", F.lead("as_of_date").over(Window.orderBy("as_of_date"))))
+    value = positions.groupBy("as_of_date", "account_number").agg(
+        F.round(F.coalesce(F.sum("notional"), F.lit(0)), 6).cast(amount).alias("_value"))
+    zero = F.lit(0).cast(amount)
+    after = value.select("as_of_date", "account_number", zero.alias("value_before"), F.col("_value").alias("value_after"))
+    before = value.join(nxt, "as_of_date").filter(F.col("_next").isNotNull()).select(
+        F.col("_next").alias("as_of_date"), "account_number", F.col("_value").alias("value_before"), zero.alias("value_after"))
+    key = ["as_of_date", "account_number", "entity_id"]
+    old = positions.join(nxt, "as_of_date").select(
+        F.col("_next").alias("as_of_date"), "account_number", "entity_id", "quantity", F.col("price").alias("_old_price"))
+    # One digit less before the point keeps all decimals of the difference.
+    move = F.col("price").cast("decimal(37,20)") - F.col("_old_price").cast("decimal(37,20)")
+    effects = positions.select(*key, "price").join(old, key).groupBy("as_of_date", "account_number").agg(
+        F.sum(F.round(F.col("quantity") * move, 6)).cast(amount).alias("price_effect"))
+    first = dates.agg(F.min("as_of_date")).scalar()
+    both = after.filter(F.col("as_of_date") > first).unionByName(before).groupBy("as_of_date", "account_number").agg(
+        F.sum("value_before").cast(amount).alias("value_before"), F.sum("value_after").cast(amount).alias("value_after"))
+    return both.join(effects, ["as_of_date", "account_number"], "left").withColumn(
+        "price_effect", F.coalesce("price_effect", zero)).withColumn(
+        "trade_effect", (F.col("value_after") - F.col("value_before") - F.col("price_effect")).cast(amount))
+
+
+def household_concentration(positions: DataFrame, master: DataFrame) -> DataFrame:
+    """Per client relationship on the latest date: assets over all its accounts, and its largest security.
+
+    Positions are summed per account and security before they meet the master, and per
+    relationship and security after that.
+    """
+    held = latest_date_positions(positions).groupBy(account_key("account_number").alias("_key"), "entity_id").agg(
+        F.sum("notional").alias("_sum"))
+    m = master_by_account(master, "relationship").withColumnRenamed("entity_id", "_account")
+    j = held.join(m, "_key")
+    accounts = j.groupBy("relationship", "_account").agg(F.lit(1).alias("_one")).groupBy("relationship").agg(
+        F.count("*").alias("accounts"))
+    per_security = j.groupBy("relationship", "entity_id").agg(F.sum("_sum").alias("_sum"))
+    top = F.min(F.when(F.col("_sum").isNotNull(), F.struct((-F.col("_sum")).alias("less"), "entity_id")))
+    sums = per_security.groupBy(F.col("relationship").alias("_r")).agg(
+        F.count("*").alias("securities"), F.sum("_sum").cast(SUM_TYPE).alias("aum"), top.alias("_top"))
+    top_notional = (-F.col("_top.less")).cast(SUM_TYPE)
+    return accounts.join(sums, F.col("relationship").eqNullSafe(F.col("_r"))).select(
+        "relationship", "accounts", "securities", "aum", F.col("_top.entity_id").alias("top_entity_id"),
+        top_notional.alias("top_notional"),
+        F.when(F.col("aum") != 0, top_notional.cast("double") / F.col("aum").cast("double")).alias("top_share"))

@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from bookwright.functions.casts import is_blank, lenient_cast
 from bookwright.functions.values import ts_literal
@@ -62,9 +61,26 @@ def blocking_rows(df: DataFrame, name: str, data_type: str, nullable: bool) -> D
     return df.agg(F.count_if(lost & given if nullable else lost).alias("blocking_rows"))
 
 
-def alter_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
-    """``df`` with a column of another type; for columns that no row blocks."""
-    return df.withColumn(name, _converted(name, data_type))
+def judged_changes(tables: dict[str, DataFrame], changes) -> DataFrame:
+    """Per requested change (table, column, type, NULLs allowed): the rows that forbid it, and whether it can be applied."""
+    return union_rules([
+        blocking_rows(tables[table], column, data_type, nullable).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(data_type).alias("data_type"),
+            F.lit(nullable).alias("nullable"), "blocking_rows",
+            F.coalesce(F.col("blocking_rows") == 0, F.lit(False)).alias("applied"))
+        for table, column, data_type, nullable in changes])
+
+
+def alter_column(df: DataFrame, name: str, data_type: str, nullable: bool = True) -> DataFrame:
+    """``df`` with another type and nullability of a column; for columns that no row blocks.
+
+    A column without NULLs is also written as one that cannot hold any.
+    """
+    value = _converted(name, data_type)
+    if not nullable:
+        # No row is NULL here; the second value only tells Spark so.
+        value = F.coalesce(value, F.lit("1970-01-01" if data_type.startswith(("date", "timestamp")) else "0").cast(data_type))
+    return df.withColumn(name, value)
 
 
 def audit_columns(df: DataFrame, now, user: str = HISTORICAL_USER) -> DataFrame:
@@ -76,10 +92,29 @@ def audit_columns(df: DataFrame, now, user: str = HISTORICAL_USER) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def not_null_schema(df: DataFrame, columns: list[str]) -> StructType:
-    """The frame's schema with ``columns`` declared non-nullable."""
-    return StructType([StructField(f.name, f.dataType, f.nullable and f.name not in columns, f.metadata)
-                       for f in df.schema.fields])
+#: Column metadata: the SQL expression that fills the column where an insert omits it.
+DEFAULT = "default"
+
+
+def with_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """``df`` with defaults, given as SQL, declared on its columns; names it lacks are skipped.
+
+    Written tables keep the declaration, so every later insert finds it.
+    """
+    return df.select(*[
+        F.col(f.name).alias(f.name, metadata={**f.metadata, DEFAULT: defaults[f.name]}) if f.name in defaults
+        else F.col(f.name) for f in df.schema.fields])
+
+
+def declared_defaults(df: DataFrame) -> dict[str, Column]:
+    """The defaults declared on the columns of ``df``."""
+    return {f.name: F.expr(f.metadata[DEFAULT]) for f in df.schema.fields if DEFAULT in f.metadata}
+
+
+def declared_like(df: DataFrame, table: DataFrame) -> DataFrame:
+    """``df`` with what the columns of ``table`` declare; an expression over a column loses its declaration."""
+    declared = {f.name: f.metadata for f in table.schema.fields}
+    return df.select(*[F.col(c).alias(c, metadata=declared[c]) if declared.get(c) else F.col(c) for c in df.columns])
 
 
 def column_defaults(target: DataFrame, rows: DataFrame, defaults: dict[str, Column]) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookwright.operators import accounts as acc
 from bookwright.plans.clock import LOADER, NOW
-from bookwright.plans.runs import run_export_staging
-from bookwright.session import checkpoint_dir
+from bookwright.plans.runs import run_day_end, run_export_staging
+from bookwright.session import new_store
 from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
@@ -55,7 +53,7 @@ def merge_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holdings_export_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text staging rows of the holdings export files, one per nested security."""
-    return ex.holdings_staging_rows(Tables(spark, base_dir).export_elements).drop("exported_at")
+    return ex.holdings_staging_rows(Tables(spark, base_dir).export_elements)
 
 
 def export_staging_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,8 +61,18 @@ def export_staging_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The parsed files and staging rows are written below the shared checkpoint folder.
     """
-    store = f"{checkpoint_dir(spark).rstrip('/')}/export-staging-{uuid.uuid4().hex}"
-    return run_export_staging(spark, base_dir, store, "import")
+    return run_export_staging(spark, base_dir, new_store(spark, "export-staging"), "import")
+
+
+def day_end_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed account and holdings exports, then reconcile each account's reported value with its positions."""
+    return run_day_end(spark, base_dir, new_store(spark, "day-end"), "day")
+
+
+def account_master_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every attribute value of the account master that each accounts batch changes."""
+    t = Tables(spark, base_dir)
+    return acc.attribute_changes(t.account_master, _survivors(t))
 
 
 def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:

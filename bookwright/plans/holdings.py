@@ -16,7 +16,6 @@ from bookwright.operators import staging as stg
 from bookwright.operators.settings import HOLDINGS_RETENTION, retention_days
 from bookwright.operators import settings as cfg
 from bookwright.plans.clock import LOADER, NOW
-from bookwright.session import cut_lineage
 from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
@@ -196,16 +195,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def holdings_import_and_load(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
     """Import the holdings export files into staging, then run the daily load on the combined staging.
 
-    The parsed rows feed the scrub, the load-date choice and the new positions,
-    so they are checkpointed once (the Python parse is the costliest step)
-    instead of being parsed again for every use.
+    The parsed files feed the scrub, the load-date choice and the new positions, so
+    they are written once (the Python parse is the costliest step).
     """
     t = Tables(spark, base_dir)
-    imported = cut_lineage(ex.holdings_staging_rows(t.export_elements))
-    staging = ex.holdings_append_staging(t.holding_staging, imported, user)
+    staging = ex.with_imported_holdings(t.holding_staging, t.export_elements, user)
     return h.daily_load(staging, t.position_history, t.system_lookups, now, user)["positions"]
 
 
+def holdings_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per loaded date: staging rows marked as loaded that the position history lacks, holds differently or has besides."""
+    t = Tables(spark, base_dir)
+    return h.load_audit(t.holding_staging, t.position_history)
+
+
 def retention_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retention days of the three staging loads, resolved the way every load reads them."""
     return cfg.retention_settings(spark, Tables(spark, base_dir).system_lookups)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookwright.operators import ledger as lg
 from bookwright.plans.clock import LOADER, NOW, OPS_USER, TODAY
+from bookwright.plans.runs import run_ledger_day
+from bookwright.session import new_store
 from bookwright.sources.tables import Tables
 
 
@@ -56,6 +58,13 @@ def job_status_request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame
     return lg.request_outcomes(t.job_queue, v)
 
 
+def ledger_day_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the status requests, queue what is due, and list the next step of everything then open."""
+    done = run_ledger_day(spark, base_dir, new_store(spark, "ledger-day"), "day")
+    return done["open"].select("id", "definition_id", "job_name", "as_of_date", "status_name", "start_date", "end_date",
+                               "action", "target", "argument", "queued_now")
+
+
 def job_sla_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export job: completed, failed and open runs, error rate and date range."""
     t = Tables(spark, base_dir)

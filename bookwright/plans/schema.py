@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bookwright.functions.casts import account_key
 from bookwright.operators import schema as sc
 from bookwright.plans.clock import NOW
+from bookwright.plans.runs import run_column_changes
+from bookwright.session import new_store
 from bookwright.sources.tables import Tables
 
 
@@ -42,14 +44,11 @@ COLUMN_CHANGES = [
 
 
 def schema_alter_columns(spark: SparkSession, base_dir: str, changes=COLUMN_CHANGES) -> DataFrame:
-    """Per requested column change, the stored rows that forbid it and whether it can be applied."""
-    t = Tables(spark, base_dir)
-    return sc.union_rules([
-        sc.blocking_rows(getattr(t, table), column, data_type, nullable).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(data_type).alias("data_type"),
-            F.lit(nullable).alias("nullable"), "blocking_rows",
-            F.coalesce(F.col("blocking_rows") == 0, F.lit(False)).alias("applied"))
-        for table, column, data_type, nullable in changes])
+    """Change the requested columns where no stored row forbids it; per request, those rows and the outcome.
+
+    The changed tables are written below the shared checkpoint folder.
+    """
+    return run_column_changes(spark, base_dir, new_store(spark, "column-changes"), "change", changes)
 
 
 def constraint_violations_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Session settings the jobs rely on, and lineage cutting for iterative work."""
+"""Session settings the jobs rely on, and tables written between the steps of a job."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,16 +44,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
+def new_store(spark: SparkSession, name: str) -> str:
+    """The name of a new folder below the shared checkpoint folder."""
+    root = checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-    Used where one expensive intermediate (such as parsed export files) feeds many
-    parts of a plan, so it is computed once, and a lost executor does not force
-    recomputation from the start.
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    What is used several times is computed once, and the planner knows the size of
+    the written table when it chooses a join.
     """
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
-    if d is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before cutting lineage")
-    spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    path = new_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

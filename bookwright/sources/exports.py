@@ -9,9 +9,9 @@ number its literal (``1.50`` stays ``1.50``), ``true``/``false`` give
 Spark's JSON functions re-print numbers (``1.50`` becomes ``1.5`` and
 ``987654321.0`` becomes ``9.87654321E8``), so the per-element parse is a small
 ``mapInPandas`` helper using Python's strict JSON parser with number tokens
-kept as text.  Everything else is Spark: exact repeats are dropped, a file
-with any element that fails to parse is rejected whole (an aggregation per
-file joined back), and holdings children are exploded into rows.
+kept as text.  Everything else is Spark: exact repeats are dropped, the parsed
+elements are written once, and a file with any element that fails to parse is
+rejected whole, by a join with the small table of files.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookwright.session import written
+
 # Ship the parse helpers with each task by value, so executors need not have
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -190,92 +192,87 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return file_validity(parsed).filter(~F.col("parses")).select("export_file")
 
 
+def landed_files(parsed: DataFrame, kind: str) -> DataFrame:
+    """One row per delivery of a file: the rows it holds, its broken elements, and where its row numbers start.
+
+    ``parses`` is false for every delivery of a file that has a broken element in any of them.
+    Row numbers rise by arrival, file, element and child; the table has a row per
+    delivery only, so ordering it is cheap, and the rows themselves are never sorted.
+    """
+    rows = F.lit(1) if kind == "accounts" else F.coalesce("n_children", F.lit(0))
+    deliveries = parsed.filter(F.col("child_pos").isNull()).groupBy("export_file", "exported_at").agg(
+        F.sum(rows).cast("bigint").alias("n_rows"), F.count_if(~F.col("ok")).alias("bad_elements"),
+        (F.max("element_pos") + 1).cast("bigint").alias("_elements"),
+        F.greatest(F.max(rows), F.lit(1)).cast("bigint").alias("children"))
+    deliveries = deliveries.withColumn(
+        "parses", F.sum("bad_elements").over(Window.partitionBy("export_file")) == 0)
+    before = Window.orderBy(F.col("exported_at").asc_nulls_last(), "export_file").rowsBetween(
+        Window.unboundedPreceding, -1)
+    width = F.when(F.col("parses"), F.col("_elements") * F.col("children")).otherwise(0)
+    return deliveries.withColumn("first_row", F.coalesce(F.sum(width).over(before), F.lit(0))).drop("_elements")
+
+
+def staging_rows(parsed: DataFrame, files: DataFrame, kind: str) -> DataFrame:
+    """The text rows of the files that parse, with ``row_no`` in order of arrival.
+
+    ``files`` is the written result of :func:`landed_files`: the planner knows its size, so
+    it is broadcast and no row is shuffled by its file.
+    """
+    has_row = F.col("child_pos").isNull() if kind == "accounts" else F.col("child_pos").isNotNull()
+    good = files.filter("parses").select(F.col("export_file").alias("_file"), F.col("exported_at").alias("_at"),
+                                         "first_row", "children")
+    j = parsed.filter(has_row).join(
+        good, (F.col("export_file") == F.col("_file")) & F.col("exported_at").eqNullSafe(F.col("_at")))
+    row_no = F.col("first_row") + F.col("element_pos") * F.col("children") + F.coalesce("child_pos", F.lit(0))
+    columns = ACCOUNT_COLUMNS if kind == "accounts" else HOLDING_COLUMNS
+    return j.select("export_file", "element_pos", "child_pos", *columns, "exported_at", row_no.alias("row_no"))
+
+
+def read_once(elements: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The parsed elements of one kind and their :func:`landed_files`, each computed once and written down."""
+    parsed = written(parse_elements(elements, kind), f"{kind}-parsed")
+    return parsed, written(landed_files(parsed, kind), f"{kind}-files")
+
+
 def accounts_staging_rows(elements: DataFrame) -> DataFrame:
     """Text staging rows of parseable accounts files, one per element."""
-    parsed = parse_elements(elements, "accounts")
-    good = file_validity(parsed).filter("parses").select("export_file")
-    return parsed.join(good, "export_file", "left_semi").select("export_file", "element_pos", *ACCOUNT_COLUMNS)
-
+    return staging_rows(*read_once(elements, "accounts"), "accounts").select(
+        "export_file", "element_pos", *ACCOUNT_COLUMNS)
 
-def import_report(parsed: DataFrame, kind: str) -> DataFrame:
-    """Per file of one kind: imported or rejected, the rows it appends, and its broken elements."""
-    rows = F.lit(1) if kind == "accounts" else F.coalesce("n_children", F.lit(0))
-    files = parsed.filter(F.col("child_pos").isNull()).groupBy("export_file").agg(
-        F.sum(rows).cast("bigint").alias("_rows"), F.count_if(~F.col("ok")).alias("bad_elements"))
-    good = F.col("bad_elements") == 0
-    return files.select(
-        F.lit(kind).alias("export_kind"), "export_file", F.when(good, "imported").otherwise("rejected").alias("status"),
-        F.when(good, F.col("_rows")).otherwise(0).cast("bigint").alias("rows_appended"), "bad_elements")
 
+def holdings_staging_rows(elements: DataFrame) -> DataFrame:
+    """Text staging rows of parseable holdings files, one per child security."""
+    return staging_rows(*read_once(elements, "holdings"), "holdings").select(
+        "export_file", "element_pos", "child_pos", *HOLDING_COLUMNS)
 
-def pending_rows(parsed: DataFrame, kind: str, staged: DataFrame | None, user: str) -> DataFrame:
-    """Staging rows of the parseable files of one kind, pending, with ids above those of ``staged``.
 
-    Ids rise by arrival, file, element and child.  They are composed from the
-    rank of the file (a small table) and the positions, so no global sort is needed.
-    """
-    good = file_validity(parsed).filter("parses").select("export_file")
-    has_row = F.col("child_pos").isNull() if kind == "accounts" else F.col("child_pos").isNotNull()
-    rows = parsed.filter(has_row).join(good, "export_file", "left_semi").withColumn(
-        "child_pos", F.coalesce("child_pos", F.lit(0)))
-    everything = Window.partitionBy()
-    by_arrival = Window.orderBy(F.col("exported_at").asc_nulls_last(), "export_file")
-    files = rows.groupBy("exported_at", "export_file").agg(
-        F.max("element_pos").alias("_element"), F.max("child_pos").alias("_child")).select(
-        F.col("exported_at").alias("_at"), F.col("export_file").alias("_file"),
-        (F.row_number().over(by_arrival) - 1).cast("bigint").alias("_rank"),
-        (F.max("_element").over(everything) + 1).cast("bigint").alias("_elements"),
-        (F.max("_child").over(everything) + 1).cast("bigint").alias("_children"))
-    rows = rows.join(files, F.col("exported_at").eqNullSafe(F.col("_at")) & (F.col("export_file") == F.col("_file")))
-    first = F.lit(0) if staged is None else F.coalesce(staged.agg(F.max("row_id")).scalar(), F.lit(0))
-    row_id = (first + 1 + (F.col("_rank") * F.col("_elements") + F.col("element_pos")) * F.col("_children")
-              + F.col("child_pos"))
-    columns = ACCOUNT_COLUMNS if kind == "accounts" else HOLDING_COLUMNS
-    return rows.select(
-        row_id.cast("bigint").alias("row_id"), *columns, F.col("export_file").alias("import_file"),
-        F.lit(None).cast("string").alias("row_status"), F.col("exported_at").alias("created_at"),
-        F.lit(user).alias("created_by"), F.col("exported_at").alias("modified_at"), F.lit(user).alias("modified_by"),
-        F.lit(True).alias("active"))
+def import_report(files: DataFrame, kind: str) -> DataFrame:
+    """Per file of one kind: imported or rejected, the rows it appends, and its broken elements."""
+    per_file = files.groupBy("export_file").agg(
+        F.bool_and("parses").alias("_good"), F.sum("n_rows").alias("_rows"), F.sum("bad_elements").alias("bad_elements"))
+    return per_file.select(
+        F.lit(kind).alias("export_kind"), "export_file",
+        F.when(F.col("_good"), "imported").otherwise("rejected").alias("status"),
+        F.when(F.col("_good"), F.col("_rows")).otherwise(0).cast("bigint").alias("rows_appended"), "bad_elements")
 
 
-def holdings_append_staging(staging: DataFrame, imported: DataFrame, user: str) -> DataFrame:
-    """Imported holdings rows appended after every staging row, as pending and active.
+def pending_rows(parsed: DataFrame, files: DataFrame, kind: str, last_id: Column, user: str) -> DataFrame:
+    """New staging rows of one kind, pending, with ids above ``last_id`` in order of arrival.
 
-    Row ids follow arrival (exported_at, file, element, child) and start above
-    the greatest existing id.  They are composed from a rank of files (a small
-    table), the element position and the child position, so ordering needs no
-    global sort of the rows and ids are unique without being dense.
+    Accounts rows keep their position in the file, which decides between repeated accounts.
     """
-    base = staging.agg(F.max("row_id")).scalar()
-    everything = Window.partitionBy()
-    files = imported.groupBy("export_file").agg(
-        F.min("exported_at").alias("_arrived"), F.max("element_pos").alias("_max_el"),
-        F.max("child_pos").alias("_max_child"))
-    files = files.select(
-        "export_file",
-        (F.row_number().over(Window.orderBy(F.col("_arrived").asc_nulls_last(), "export_file")) - 1)
-        .cast("bigint").alias("_rank"),
-        (F.max("_max_child").over(everything) + 1).cast("bigint").alias("_wc"),
-        (F.max("_max_el").over(everything) + 1).cast("bigint").alias("_we"))
-    rows = imported.join(files, "export_file")
-    row_id = (F.coalesce(base, F.lit(0)) + 1 + F.col("_rank") * F.col("_we") * F.col("_wc")
-              + F.col("element_pos").cast("bigint") * F.col("_wc") + F.col("child_pos").cast("bigint"))
-    added = rows.select(
-        row_id.alias("row_id"), "entity_id", "as_of_date", "account_number", "security_name", "cusip",
-        "symbol", "asset_class", "strategy", "quantity", "price", "notional", "purchase_date",
+    columns = ["element_pos", *ACCOUNT_COLUMNS] if kind == "accounts" else HOLDING_COLUMNS
+    return staging_rows(parsed, files, kind).select(
+        (F.coalesce(last_id, F.lit(0)) + 1 + F.col("row_no")).cast("bigint").alias("row_id"), *columns,
         F.col("export_file").alias("import_file"), F.lit(None).cast("string").alias("row_status"),
         F.col("exported_at").alias("created_at"), F.lit(user).alias("created_by"),
-        F.col("exported_at").alias("modified_at"), F.lit(user).alias("modified_by"),
-        F.lit(True).alias("active"))
-    return staging.unionByName(added.select(*staging.columns))
+        F.col("exported_at").alias("modified_at"), F.lit(user).alias("modified_by"), F.lit(True).alias("active"))
 
 
-def holdings_staging_rows(elements: DataFrame) -> DataFrame:
-    """Text staging rows of parseable holdings files, one per child security."""
-    parsed = parse_elements(elements, "holdings")
-    good = file_validity(parsed).filter("parses").select("export_file")
-    return (parsed.filter(F.col("child_pos").isNotNull()).join(good, "export_file", "left_semi")
-            .select("export_file", "element_pos", "child_pos", *HOLDING_COLUMNS, "exported_at"))
+def with_imported_holdings(staging: DataFrame, elements: DataFrame, user: str) -> DataFrame:
+    """Holdings staging with the rows of all landed export files appended, as pending and active."""
+    added = pending_rows(*read_once(elements, "holdings"), "holdings", staging.agg(F.max("row_id")).scalar(), user)
+    return staging.unionByName(added.select(*staging.columns))
 
 
 def file_arrival(elements: DataFrame, kind: str) -> DataFrame:

@@ -40,35 +40,54 @@ def write_partition(rows: DataFrame, root: str, column: str, value: str) -> None
 
 
 def write_partitioned(df: DataFrame, root: str, column: str) -> None:
-    """First write of a partitioned table; refuses to overwrite an existing one."""
-    df.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(root)
+    """First write of a partitioned table; what a stopped first write left is replaced, a finished table never."""
+    if finished(df.sparkSession, root):
+        raise ValueError(f"{root} is already written")
+    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(root)
 
 
 def write_snapshot(df: DataFrame, root: str, run_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{root}/run={run_id}")
 
 
-def latest_run(spark: SparkSession, root: str, before: str | None = None) -> str | None:
-    """The newest run with a finished snapshot under ``root``, of those earlier than ``before`` if given.
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write ended.
 
     A finished write leaves a marker file even where it holds no row, so an
-    empty snapshot counts and an interrupted one does not.
+    empty table counts and an interrupted one does not.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    marks = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/run=*/_SUCCESS"))
-    runs = [m.getPath().getParent().getName().removeprefix("run=") for m in marks or []]
-    return max((r for r in runs if before is None or r < before), default=None)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    marks = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    return sorted(str(m.getPath().getParent()) for m in marks or [])
+
+
+def finished_runs(spark: SparkSession, root: str, before: str | None = None) -> list[str]:
+    """The runs with a finished snapshot under ``root``, earlier than ``before`` if given, in order."""
+    runs = [p.rpartition("run=")[2] for p in finished(spark, f"{root}/run=*")]
+    return [r for r in runs if before is None or r < before]
+
+
+def latest_run(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The newest run with a finished snapshot under ``root``, of those earlier than ``before`` if given."""
+    return max(finished_runs(spark, root, before), default=None)
+
+
+def read_runs(spark: SparkSession, root: str, runs: list[str], schema: str) -> DataFrame:
+    """The rows that the given runs wrote under ``root``."""
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/run={r}" for r in runs])
 
 
-def read_latest_snapshot(spark: SparkSession, root: str, schema: str, before: str | None = None) -> DataFrame | None:
+def read_latest_snapshot(spark: SparkSession, root: str, before: str | None = None) -> DataFrame | None:
     """Rows of the newest snapshot under ``root``, or None if there is none.
 
-    The run is resolved once, so later runs writing new snapshots never change
-    what this frame reads.
+    Columns have the types that the snapshot was written with, and keep what it
+    declares about them, such as defaults.  The run is resolved once, so later runs
+    writing new snapshots never change what this frame reads.
     """
     latest = latest_run(spark, root, before)
-    return None if latest is None else spark.read.schema(schema).parquet(f"{root}/run={latest}")
+    return None if latest is None else spark.read.parquet(f"{root}/run={latest}")
 
 
 def append_statuses(statuses: DataFrame, root: str, run_id: str, phase: int) -> None:
@@ -81,13 +100,14 @@ def append_statuses(statuses: DataFrame, root: str, run_id: str, phase: int) ->
 def overlay_statuses(spark: SparkSession, base: DataFrame, root: str, before: str | None = None) -> DataFrame:
     """Base staging rows with each row's latest logged status; purged rows dropped.
 
-    With ``before``, only runs earlier than that one count.
+    With ``before``, only runs earlier than that one count.  A log whose write was
+    stopped is left out: it may hold the end status of some rows of a load and lack others.
     """
-    if not path_exists(spark, root):
+    logs = [p for p in finished(spark, f"{root}/run=*/phase=*")
+            if before is None or p.split("run=")[-1].split("/")[0] < before]
+    if not logs:
         return base
-    log = spark.read.schema(STATUS_LOG).parquet(root)
-    if before is not None:
-        log = log.filter(F.col("run") < before)
+    log = spark.read.schema(STATUS_LOG).option("basePath", root).parquet(*logs)
     latest = log.groupBy("row_id").agg(F.max_by(
         F.struct("row_status", "modified_at", "modified_by", "purged"), F.struct("run", "phase")).alias("_s"))
     j = base.join(latest, "row_id", "left")

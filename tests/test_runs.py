@@ -55,13 +55,13 @@ def test_catch_up_run_equals_one_pass_query(spark, sf001, scratch_dir):
 def test_accounts_run_and_rerun(spark, sf001, scratch_dir):
     counts = runs.run_accounts_load(spark, sf001, scratch_dir, "a001")
     assert counts.count() > 0
-    master = sinks.read_latest_snapshot(spark, f"{scratch_dir}/account_master", SCHEMAS["account_master"])
+    master = sinks.read_latest_snapshot(spark, f"{scratch_dir}/account_master")
     from bookwright.plans import accounts
     expected = accounts.accounts_daily_load(spark, sf001)
     assert master.exceptAll(expected.select(*master.columns)).count() == 0
     # Every file is now complete, so a second run has no batch and changes nothing.
     runs.run_accounts_load(spark, sf001, scratch_dir, "a002")
-    again = sinks.read_latest_snapshot(spark, f"{scratch_dir}/account_master", SCHEMAS["account_master"])
+    again = sinks.read_latest_snapshot(spark, f"{scratch_dir}/account_master")
     assert again.exceptAll(master).count() == 0
 
 
@@ -97,7 +97,7 @@ def written(spark, store, table):
 @pytest.mark.parametrize("run, table", [
     (runs.run_holdings_load, "position_history"), (runs.run_accounts_load, "account_master"),
     (runs.run_calendar_refresh, "calendar_days"), (runs.run_queue_due_jobs, "job_queue"),
-    (runs.run_status_update, "job_queue"), (runs.run_export_staging, "holdings_imported")])
+    (runs.run_status_update, "job_queue"), (runs.run_export_staging, "holdings_staging")])
 def test_a_repeated_run_id_ends_with_the_same_table(spark, sf001, scratch_dir, run, table):
     run(spark, sf001, scratch_dir, "s1")
     first = written(spark, scratch_dir, table)
@@ -136,7 +136,7 @@ def test_export_staging_appends_each_file_once(spark, sf001, scratch_dir):
     assert {r["status"] for r in report} == {"imported", "rejected"}
     assert all(r["rows_appended"] == 0 for r in report if r["bad_elements"])
     for kind in ("accounts", "holdings"):
-        rows = written(spark, scratch_dir, f"{kind}_imported")
+        rows = written(spark, scratch_dir, f"{kind}_staging")
         assert rows.count() == rows.select("row_id").distinct().count()
         assert rows.count() == sum(r["rows_appended"] for r in report if r["export_kind"] == kind)
     assert runs.run_export_staging(spark, sf001, scratch_dir, "e2").isEmpty()
