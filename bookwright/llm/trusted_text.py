@@ -173,19 +173,22 @@ def described(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, features array<float>")
 
 
-def _sampled(docs: DataFrame, most: int) -> np.ndarray:
-    """Features of at most so many documents, chosen by the hash of their ids."""
-    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-    rows = described(docs.join(F.broadcast(ids), "doc_id")).limit(most).collect()
+def _sampled(docs: DataFrame, ids: DataFrame, most: int) -> np.ndarray:
+    """Features of at most so many of the named documents, chosen by the hash of their ids.
+
+    The choice looks at ids alone, so no text is shuffled.
+    """
+    chosen = ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
+    rows = described(docs.join(F.broadcast(chosen), "doc_id")).limit(most).collect()
     return np.array([r.features for r in sorted(rows)], np.float64).reshape(-1, N_FEATURES)
 
 
 def learned(docs: DataFrame, trusted_ids: DataFrame) -> Network | None:
     """The network fitted on the documents named in ``trusted_ids`` and on a sample of all ``docs``."""
-    trusted = _sampled(docs.join(trusted_ids.distinct(), "doc_id", "left_semi"), MAX_TRUSTED)
+    trusted = _sampled(docs, docs.select("doc_id").join(trusted_ids, "doc_id", "left_semi"), MAX_TRUSTED)
     if not len(trusted):
         return None
-    mixture = _sampled(docs, MAX_MIXED)
+    mixture = _sampled(docs, docs, MAX_MIXED)
     return fit(trusted, mixture, estimated_prior(trusted, mixture))
 
 
