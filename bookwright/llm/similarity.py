@@ -7,11 +7,11 @@ of each set are put in one common order, the first ``size // 3 + 1`` of both the
 hold a range on which they agree, so each set signs with these.  The order puts
 ranges filled alike in many documents last, so a common passage rarely signs.
 
-Documents that share a signature are compared with the smallest of them; what
-this links is merged, and only groups that still hold several components are
-compared compared further, against a few documents at a time.  Every comparison counts
-the common shingles exactly.  Similar sets always lie in one component, so the
-links of each set are counted there, a block of sets against a block at a time.
+Documents that share a signature are compared with the most central of them, the one
+whose ranges are filled like those of most documents: near copies of one text are
+closer to it than to each other.  What this links is merged, and only groups that
+still hold several components are compared further, against a few documents at a
+time.  Every comparison counts the common shingles exactly.
 
 Defined cases: null, empty and wordless texts have no shingles and link with
 nothing; a text of fewer than five words is one shingle; equal sets always link;
@@ -44,11 +44,6 @@ COMMON_LEVEL = 10
 PROFILE_RANGES = 256
 #: Signature groups that need more than one comparison meet this many of their documents at a time.
 PIVOTS = 128
-#: Sets and shingles that a block of a component holds on average, at most, when links are counted.
-BLOCK_SETS = 1024
-BLOCK_SHINGLES = 1 << 20
-#: Cells of the matrix of sets and shingles that are multiplied at once.
-MATRIX_CELLS = 1 << 23
 #: Rows of one common signature are dealt to this many tasks.
 SALTS = 64
 
@@ -144,13 +139,17 @@ def content_levels(docs: DataFrame) -> np.ndarray:
     return found
 
 
-def signatures(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The signatures of a set; the highest byte of each tells how common it is."""
+def signatures(shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, float]:
+    """The signatures of a set, and how common the contents of its ranges are on average.
+
+    The highest byte of each signature tells how common it is.
+    """
     need = len(shingles) // 3 + 1
-    found = []
+    found, common = [], 0.0
     for band in size_bands(len(shingles)):
         contents, empty = range_contents(shingles, band)
         level = levels[contents >> np.uint64(64 - SKETCH_BITS)].astype(np.uint64)
+        common = common or float(level.mean())
         ranked = (level << np.uint64(56)) | (contents >> np.uint64(8))
         if need < len(ranked):
             ranked = np.partition(ranked, need - 1)[:need]
@@ -159,7 +158,7 @@ def signatures(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
             rest = (np.uint64(127 << 56) | (np.uint64(band) << np.uint64(40)) | empty)[:need - len(ranked)]
             ranked = np.concatenate([ranked, rest])
         found.append(ranked)
-    return np.concatenate(found)
+    return np.concatenate(found), common
 
 
 def _document_sets(docs: DataFrame) -> DataFrame:
@@ -184,34 +183,36 @@ def _row_key() -> Column:
 
 
 def _signature_groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """signature, node: every signature that several sets may share."""
+    """signature, node, rank: every signature that several sets may share; the most central set ranks lowest."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pending, nodes, total = [], [], 0
+            pending, total = [], 0
             for shingles in shingle_sets(batch.column("text")):
                 if len(shingles):
-                    pending.append(signatures(shingles, levels))
-                    nodes.append(set_key(shingles))
-                    total += len(pending[-1])
+                    signed, common = signatures(shingles, levels)
+                    pending.append((signed, set_key(shingles), -round(common * 512)))
+                    total += len(signed)
                 if total > 1 << 19:
-                    yield _signed(pending, nodes)
-                    pending, nodes, total = [], [], 0
+                    yield _signed(pending)
+                    pending, total = [], 0
             if pending:
-                yield _signed(pending, nodes)
+                yield _signed(pending)
 
     common = F.shiftright("signature", 56) >= COMMON_LEVEL
-    signed = (docs.select(F.col("text").cast("string")).mapInArrow(sign, "signature long, node long")
+    signed = (docs.select(F.col("text").cast("string")).mapInArrow(sign, "signature long, node long, rank smallint")
               .withColumn("salt", F.when(common, F.pmod("node", F.lit(SALTS))).otherwise(0).cast("int")))
     group = Window.partitionBy("signature", "salt")
     return (signed.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
-            .where(common | (F.col("low") != F.col("high"))).select("signature", "node").distinct())
+            .where(common | (F.col("low") != F.col("high"))).select("signature", "node", "rank").distinct())
 
 
-def _signed(signed: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
+def _signed(sets: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+    signed, nodes, ranks = zip(*sets)
+    sizes = [len(s) for s in signed]
     return pa.RecordBatch.from_pydict({
-        "signature": np.concatenate(signed).view(np.int64),
-        "node": np.repeat(np.array(nodes, np.int64), [len(s) for s in signed])})
+        "signature": np.concatenate(signed).view(np.int64), "node": np.repeat(np.array(nodes, np.int64), sizes),
+        "rank": np.repeat(np.array(ranks, np.int16), sizes)})
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -260,65 +261,6 @@ def _passes(both: Column, n_a: Column, n_b: Column) -> Column:
     return 100 * both >= MIN_PERCENT * (n_a + n_b - both)
 
 
-def common_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two sets have in common."""
-    sizes = np.array([len(s) for s in sets])
-    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # A shingle of a single set is common to no two, one of all sets to each two.
-    telling = (holders > 1) & (holders < len(sets))
-    number = np.cumsum(telling) - 1
-    kept = telling[column]
-    row, column = np.repeat(np.arange(len(sets)), sizes)[kept], number[column[kept]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    both = np.full((len(sets), len(sets)), (holders == len(sets)).sum(), np.int64)
-    width = max(MATRIX_CELLS // len(sets), 1)
-    for start in range(0, int(telling.sum()), width):
-        a, b = np.searchsorted(column, (start, start + width))
-        cells = np.zeros((len(sets), int(column[b - 1]) - start + 1), np.float32)
-        cells[row[a:b], column[a:b] - start] = 1
-        both += (cells @ cells.T).astype(np.int64)
-    np.fill_diagonal(both, sizes)
-    return both
-
-
-def _link_counts(docs: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """node, n_links: the number of other sets that each set of a component is similar to."""
-    members = labels.join(nodes, "node").select("node", "component", "row_key", "n_shingles")
-    blocks = members.groupBy("component").agg(
-        F.count("*").alias("n_sets"),
-        F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    members = stored(members.join(blocks, "component"), "component-members")
-    # Two sets make a component only by their link.
-    pairs = members.where("n_sets = 2").select("node", F.lit(1).cast("long").alias("n_links"))
-
-    larger = members.where("n_sets > 2")
-    sets = _sets_of(docs, checked_keys(larger.select("row_key")))
-    block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    placed = (larger.withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-              .select("node", "component", "block", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high")))
-
-    def count(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        shingles = table.column("shingles").combine_chunks()
-        values, offsets = shingles.flatten().to_numpy(), np.r_[0, np.cumsum(shingles.value_lengths().to_numpy())]
-        both = common_counts([values[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
-        sizes = np.diff(offsets)
-        similar = 100 * both >= MIN_PERCENT * (sizes[:, None] + sizes - both)
-        np.fill_diagonal(similar, False)
-        if table.column("low")[0] != table.column("high")[0]:
-            # Pairs within a block are counted where it meets itself.
-            own = table.column("block").to_numpy()
-            similar &= own[:, None] != own
-        return pa.table({"node": table.column("node"), "n_links": pa.array(similar.sum(axis=1), pa.int64())})
-
-    counted = (placed.join(sets, "node").groupBy("component", "low", "high").applyInArrow(count, "node long, n_links long")
-               .groupBy("node").agg(F.sum("n_links").alias("n_links")))
-    return pairs.union(counted)
-
-
 def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of groups whose sets lie in several components, with the component of each."""
     known = (groups.drop("component").join(labels, "node", "left")
@@ -328,13 +270,11 @@ def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return known.join(mixed_groups, "signature", "left_semi")
 
 
-def similarity_components(docs: DataFrame, count_links: bool = True) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, n_links, row_key and first.
+def similarity_components(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, row_key and first.
 
     component_id is the smallest doc_id reachable over links between similar
-    documents, the document's own included.  ``n_links`` counts the distinct
-    other sets that the document's set is similar to; it is null unless asked for.
-    ``first`` marks the rows of one document of each component.
+    documents, the document's own included.  ``first`` marks the rows of one document of each component.
     """
     documents = stored(_document_sets(docs), "document-sets")
     groups = stored(_signature_groups(docs, content_levels(docs)), "signature-groups")
@@ -343,13 +283,15 @@ def similarity_components(docs: DataFrame, count_links: bool = True) -> DataFram
              .agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
                   F.first("profile").alias("profile")))
 
-    smallest = groups.groupBy("signature").agg(F.min("node").alias("a"))
-    pairs = groups.join(smallest, "signature").select("a", F.col("node").alias("b")).where("a != b").distinct()
+    # Equal ranks are told apart by the node, so that every signature of a cluster picks the same.
+    order = F.shiftleft(F.col("rank").cast("long"), 48) + F.shiftrightunsigned("node", 16)
+    central = groups.groupBy("signature").agg(F.min_by("node", order).alias("a"))
+    pairs = groups.join(central, "signature").select("a", F.col("node").alias("b")).where("a != b").distinct()
     links = stored(_similar(pairs, nodes, docs), "links")
     labels = components(links)
     rest = stored(_still_mixed(groups, labels), "mixed-groups")
     while not rest.isEmpty():
-        place = F.row_number().over(Window.partitionBy("signature").orderBy("node"))
+        place = F.row_number().over(Window.partitionBy("signature").orderBy("rank", "node"))
         ranked = stored(rest.withColumn("place", place), "ranked-groups")
         pivots = ranked.where(F.col("place") <= PIVOTS).select(
             "signature", F.col("node").alias("a"), F.col("component").alias("component_a"), F.col("place").alias("at"))
@@ -367,13 +309,9 @@ def similarity_components(docs: DataFrame, count_links: bool = True) -> DataFram
              .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     lowest = named.groupBy("component").agg(F.min("low").alias("lowest"))
     found = named.join(lowest, "component").select("node", "lowest")
-    n_links = F.lit(None).cast("long")
-    if count_links:
-        found = found.join(_link_counts(docs, nodes, labels), "node", "left")
-        n_links = F.coalesce("n_links", F.lit(0).cast("long"))
     return documents.join(found, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest.doc_id", "doc_id").alias("component_id"),
-        n_links.alias("n_links"), "row_key",
+        "row_key",
         F.coalesce(F.col("row_key") == F.col("lowest.row_key"), F.lit(True)).alias("first"))
 
 
@@ -387,7 +325,7 @@ def one_of_each_component(docs: DataFrame) -> DataFrame:
 
     Documents without a word are in no component, so all of them stay.
     """
-    judged = stored(similarity_components(docs, count_links=False), "similarity")
+    judged = stored(similarity_components(docs), "similarity")
     others = judged.where("not first").select(F.col("row_key").alias("other")).distinct()
     repeated = (judged.where("first and n_shingles > 0").groupBy(F.col("row_key").alias("other"))
                 .count().where("count > 1").select("other"))

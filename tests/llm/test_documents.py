@@ -35,21 +35,27 @@ def test_components_equal_all_pairs(docs, no_docs):
     assert similarity.similarity_components(no_docs).count() == 0
 
 
-def test_links_of_near_copies_equal_all_pairs(spark, texts, monkeypatch):
-    monkeypatch.setattr(similarity, "BLOCK_SETS", 7)
+def test_clusters_of_near_copies_equal_all_pairs(spark, texts, monkeypatch):
+    monkeypatch.setattr(similarity, "PIVOTS", 2)
     copies = []
-    for i in range(30):
+    for i in range(60):
         words = texts[0].split()
-        for place in range(i % 5):
-            words[(7 * i + 23 * place) % len(words)] = f"new{i}"
+        # From close copies to ones that are similar to few others, and chains of small steps away from the text.
+        for place in range(i % 8):
+            words[(7 * i + 13 * place) % len(words)] = f"new{i}"
+        if i % 3 == 0:
+            words[:i] = [f"other{k}" for k in range(i)]
         copies.append(" ".join(words))
     rows = list(enumerate([*copies, texts[4], texts[4] + " end", texts[15]]))
-    sets = {i: frozenset(shingles(t)) for i, t in rows}
-    expected = sorted(((i, sum(a != b and 100 * len(a & b) >= 75 * len(a | b) for b in set(sets.values())))
-                       for i, a in sets.items()), key=str)
-    assert len({n for _, n in expected}) > 4
+    sets = [frozenset(shingles(t)) for _, t in rows]
+    label = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    assert 5 < len(set(label)) < len(rows) - 5
     found = similarity.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert by_rows(found, "doc_id", "n_links") == expected
+    assert by_rows(found, "doc_id", "component_id") == sorted(enumerate(label), key=str)
 
 
 def test_one_document_of_each_component_stays(docs):
