@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookwright.llm.tables import corpus_table, shared_folder
+from bookwright.llm.tables import corpus_table, shared_folder, stored
 
 MIN_REVISIT_BYTES = 100
 #: Payload bytes per archive, about.
@@ -93,14 +93,15 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for every page (page_id, url, html) into archives in a new folder."""
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    keyed = rows.withColumn("digest", F.sha2("html", 256))
     size = F.octet_length("html")
-    stored_once = (rows.select("page_id", F.sha2("html", 256).alias("digest"), size.alias("size"))
-                   .groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"),
-                                          F.max("size").alias("size"))
-                   .where((F.col("n") > 1) & (F.col("size") >= MIN_REVISIT_BYTES)).drop("n", "size"))
-    refers_to = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
-    total = rows.agg(F.sum(size)).first()[0] or 0
+    keyed = rows.withColumn("digest", F.sha2("html", 256))
+    # The records to refer to are found from ids and digests alone, so whole pages move once, into their archives.
+    ids = stored(keyed.select("page_id", "digest", size.alias("size")), "page-digests")
+    stored_once = stored(ids.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
+        F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
+    revisits = (ids.join(stored_once, "digest").where("page_id != first_id")
+                .select("page_id", "digest", F.col("first_id").alias("refers_to")).distinct())
+    total = ids.agg(F.sum("size")).first()[0] or 0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,8 +112,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 packed.append(member[:-1] if member[-1] == 0 else member)
             yield pa.RecordBatch.from_pydict({"record": pa.array(packed, pa.binary())})
 
-    (keyed.join(stored_once, "digest", "left").withColumn("refers_to", refers_to)
-     .repartition(total // ARCHIVE_BYTES + 1, F.xxhash64("page_id", "url"))
+    (keyed.repartition(total // ARCHIVE_BYTES + 1, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
      .select("page_id", "url", "html", "digest", "refers_to").mapInArrow(pack, "record binary")
      .select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path))
 
