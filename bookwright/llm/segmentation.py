@@ -94,7 +94,7 @@ class Vocabulary:
         return hashes, first, second
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "table"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("table", "spelling")}
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hashed piece, or -1."""
@@ -105,12 +105,24 @@ class Vocabulary:
         place[wrong] = np.where((other >= 0) & (known[other] == hashes[wrong]), other, -1)
         return place
 
-    def decoded_bytes(self, pieces: list[int]) -> bytes:
-        """The UTF-8 text that pieces spell, without the space that every text is given in front."""
-        return b"".join(map(self.pieces.__getitem__, pieces))[1:]
+    @cached_property
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all pieces end to end, and where each starts and how long it is."""
+        sizes = np.array([len(p) for p in self.pieces])
+        return np.frombuffer(b"".join(self.pieces), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+    def decoded_bytes(self, pieces: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The UTF-8 texts that pieces spell; text i has the pieces offsets[i] to offsets[i + 1].
+
+        Every text is spelled with a space in front, which is left out here.
+        """
+        data, starts, sizes = self.spelling
+        spelled = data[_ranges(starts[pieces], sizes[pieces])].tobytes()
+        ends = np.r_[0, np.cumsum(sizes[pieces])][offsets]
+        return [spelled[a + 1:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
     def decode(self, pieces: list[int]) -> str:
-        return self.decoded_bytes(pieces).decode()
+        return self.decoded_bytes(np.array(pieces, np.int64), np.array([0, len(pieces)]))[0].decode()
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -359,13 +371,14 @@ def sampled_segmentations(docs: DataFrame, model_file: str | None = None, sample
                 counts = np.array([len(f) for f in found])
                 documents = np.repeat(np.arange(len(found)), counts) + texts.first
                 sizes = np.array([len(r[2]) for r in rows], np.int32)
-                pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
-                                                  pa.array(np.concatenate([r[2] for r in rows]), pa.int32()))
+                ids, offsets = np.concatenate([r[2] for r in rows]), np.r_[0, np.cumsum(sizes)]
+                decoded = [hashlib.sha256(text).hexdigest() for text in vocabulary.decoded_bytes(ids, offsets)]
+                pieces = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(pa.array(documents)),
                     "sample": _ranges(np.zeros(len(found), np.int64), counts).astype(np.int32), "n_pieces": sizes,
                     "log_prob": [r[0] for r in rows], "inclusion": [r[1] for r in rows], "pieces": pieces,
-                    "decoded_sha256": [hashlib.sha256(vocabulary.decoded_bytes(r[2].tolist())).hexdigest() for r in rows]})
+                    "decoded_sha256": decoded})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.xxhash64(F.col("doc_id").cast("long")).alias("seed"))

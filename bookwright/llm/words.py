@@ -8,6 +8,7 @@ bytes, taken from prefix sums, so no Python object is made for a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -75,21 +76,27 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+#: Powers kept for the next chunk; a longer text has its own, so that its tables don't stay in memory.
+KEPT_POWERS = 2 * CHUNK_BYTES
+
+
+def _computed_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.full((2, n), [[BASE], [INVERSE]], np.uint64)
+    steps[:, :1] = 1
+    np.multiply.accumulate(steps, axis=1, out=steps)
+    return steps[0], steps[1]
+
+
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _computed_powers(KEPT_POWERS)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and its inverse modulo 2**64 for i < n, kept for the next call."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
-        out = []
-        for base in (BASE, INVERSE):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            out.append(np.multiply.accumulate(steps))
-        _powers = (out[0], out[1])
-    return _powers
+    """BASE**i and its inverse modulo 2**64 for i < n, at least."""
+    if n <= KEPT_POWERS:
+        return _kept_powers()
+    return _computed_powers(n)
 
 
 def prefix_sums(data: np.ndarray, codes: np.ndarray = CODES) -> np.ndarray:
