@@ -129,13 +129,18 @@ def _emails(text: str) -> Iterator[Span]:
             done = domain.end()
 
 
+def is_octet(digits: str) -> bool:
+    """Whether a number, however many zeros lead it, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind and start."""
     spans = list(_emails(text)) if "@" in text else []
     if not DIGIT.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255
-                                                                  for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(is_octet(p) for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = m[0].replace(" ", "").replace("-", "")

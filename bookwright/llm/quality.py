@@ -150,6 +150,13 @@ def shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(entropy(middle) - (entropy(p) + entropy(q)) / 2, 0))
 
 
+def language_excess(by_class: np.ndarray, by_word: np.ndarray, n_words: np.ndarray,
+                    max_class_distance: float, max_word_distance: float) -> np.ndarray:
+    """How far each text (a column) is from each language (a row); at most 1 if it is near enough by both distances."""
+    noise = 1 / np.sqrt(np.maximum(n_words, 1))
+    return np.maximum(by_class / max_class_distance, by_word / (max_word_distance + noise))
+
+
 def language_references(docs: DataFrame) -> dict[str, np.ndarray]:
     """Summed histograms of each language over all documents that pass the base rules.
 
@@ -203,13 +210,14 @@ def quality_verdicts(docs: DataFrame, carried: tuple[str, ...] = (),
                 failed = base_failures(counts)
                 nearest = np.full(n, len(references))
                 best = np.full((2, n), np.nan)
+                far = np.zeros(n, bool)
                 if references:
                     by_class = np.stack([shannon_distance(classes, r[:split]) for r in references.values()])
                     by_word = np.stack([shannon_distance(histogram, r[split:]) for r in references.values()])
-                    nearest = np.argmin(np.maximum(by_class / max_class_distance, by_word / max_word_distance), axis=0)
+                    excess = language_excess(by_class, by_word, counts["n_words"], max_class_distance, max_word_distance)
+                    nearest = np.argmin(excess, axis=0)
                     best = np.stack([by_class[nearest, np.arange(n)], by_word[nearest, np.arange(n)]])
-                noise = 1 / np.sqrt(np.maximum(counts["n_words"], 1))
-                far = (best[0] > max_class_distance) | (best[1] > max_word_distance + noise)
+                    far = excess.min(axis=0) > 1
                 part = batch.slice(texts.first, n)
                 columns = {"doc_id": part.column("doc_id"), **{c: counts[c].astype(np.int64) for c in BASE_COLUMNS},
                            "base_failed": failed,

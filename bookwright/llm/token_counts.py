@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bookwright.llm.tables import corpus_table
+from bookwright.llm.tables import corpus_table, stored
 from bookwright.llm.words import long_texts
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the encoding splits a text before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of this length and more is encoded by itself: splitting it needs too much memory.
+LONG_SPACE = 1000
+SPACE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 #: Histogram lengths summed together before the blocks are; keeps every window small.
 BLOCK = 1024
 
@@ -36,14 +40,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Tokenizer:
+    """Counts tokens of whole texts."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def count(self, text: str) -> int:
+        """Tokens of a text.
+
+        The split ends at white space, and takes all of a run but its last character, which
+        belongs to what follows, as one part.  So long runs can be taken out without changing a token.
+        """
+        total = at = 0
+        for run in SPACE_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            total += len(self.split.encode_ordinary(text[at:run.start()]))
+            total += len(self.whole.encode_ordinary(text[run.start():end]))
+            at = end
+        return total + len(self.split.encode_ordinary(text[at:]))
+
+
 def encoded_lengths(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """doc_id and the number of tokens of each document."""
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokenizer = Tokenizer(ranks)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t)) for t in long_texts(batch.column("text"))]
+            lengths = [tokenizer.count(t) for t in long_texts(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(lengths, pa.int64())})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -58,7 +84,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     that do not fit; total_tokens: of all documents; truncated_tokens: what is
     left of them when every document is cut to the limit.
     """
-    histogram = (lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Stored, as it is used twice and takes the whole tokenisation.
+    histogram = (stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-histogram")
                  .withColumn("tokens", F.col("n_tokens") * F.col("documents"))
                  .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     # One row per block: as many as the longest document has thousands of tokens.

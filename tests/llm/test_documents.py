@@ -1,9 +1,12 @@
 """Operators on whole documents, compared with plain versions of their rules."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from bookwright.llm import decontamination, personal_data, quality, repeats, similarity
 
 
@@ -168,9 +171,41 @@ def test_personal_data_patterns_and_learned_spans(spark, no_docs):
     rows = {r.doc_id: r for r in personal_data.personal_data(df).collect()}
     assert rows[0].spans == "email:9:31,phone:41:58"
     assert rows[1].spans == "ip:5:15" and rows[2].spans == "card:5:24"
-    assert rows[6].spans == "email:11:16,email:16:22" or rows[6].n_email >= 1
+    assert rows[6].spans == "email:11:16"
     assert rows[5].spans == "" and rows[3].base_sha256 == hashlib.sha256(b"").hexdigest()
     assert all(rows[i].spans.startswith("secret:9:") for i in range(7, 37))
     masked = {r.doc_id: r.text for r in personal_data.without_personal_data(df).collect()}
     assert masked[0] == "write to [email], or call [phone] now" and masked[3] is None
     assert personal_data.personal_data(no_docs).count() == 0
+
+
+def plain_spans(text):
+    """The fixed patterns read from their plain expressions, one kind after the other."""
+    def luhn(digits):
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))]
+        return sum(doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(re.sub("[ -]", "", m)) <= 19 and luhn(re.sub("[ -]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    return [(kind, *m.span()) for kind, (pattern, good) in kinds.items() for m in re.finditer(pattern, text) if good(m[0])]
+
+
+def test_fixed_patterns_equal_their_plain_expressions():
+    # Strings made up of the characters and parts that the patterns look for.
+    rng = random.Random(11)
+    parts = ["@", ".", "-", "+", " ", "(", ")", "a", "b.c", "0", "25", "255", "256", "1.2.3.4", "4111 1111 1111 1111",
+             "+1 555", "x@y.z", "é", "00", "\n"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        assert personal_data.pattern_spans(text) == plain_spans(text), text
+    assert personal_data.pattern_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
+    assert personal_data.pattern_spans("9" * 5000 + ".2.3.4") == []
+
+
+def test_a_text_is_near_the_language_that_it_passes():
+    # 100 words allow 0.1 more by words: the second language passes, though the first has the smaller distances in all.
+    excess = quality.language_excess(np.array([[0.26], [0.10]]), np.array([[0.05], [0.30]]), np.array([100]), 0.25, 0.21)
+    assert excess.argmin(axis=0) == [1] and excess[1] <= 1 < excess[0]

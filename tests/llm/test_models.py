@@ -3,6 +3,8 @@
 import hashlib
 import itertools
 import math
+import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -23,6 +25,18 @@ def test_histogram_answers_every_limit(docs, no_docs):
     assert token_counts.length_histogram(token_counts.encoded_lengths(no_docs)).count() == 0
 
 
+def test_token_counts_equal_those_of_whole_texts(spark, texts, monkeypatch):
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANK_FILE))
+    tokenizer = token_counts.Tokenizer(ranks)
+    spaced = ["a  \n\n\n b", "   ", "\t\t\t\tx \u2003\u2003\u2003", "x" + " " * 9 + "\n\n'll", *[t or "" for t in texts]]
+    whole = [len(tokenizer.split.encode_ordinary(t)) for t in spaced]
+    monkeypatch.setattr(token_counts, "SPACE_RUN", re.compile(token_counts.SPACE_RUN.pattern.replace("1000", "2")))
+    assert [tokenizer.count(t) for t in spaced] == whole
+    monkeypatch.undo()
+    # As many spaces as make the split fail; each is a token, and the last one belongs to the word.
+    assert tokenizer.count(" " * 1_000_000 + "end") == 1_000_000
+
+
 def test_segmentations_spell_the_text_and_differ(docs, texts, no_docs):
     found = segmentation.sampled_segmentations(docs.where("doc_id > 0"), samples=3)
     for r in segmentation.decoded_texts(found).collect():
