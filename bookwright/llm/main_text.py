@@ -1,16 +1,18 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped, and every block element gives one line.  The lengths of
-lines are summed over a sliding window: where the sum surges the article starts,
-where it dives it ends, and the lines between are kept.  Text that is mostly
-links has no length, so menus don't surge.
-
-Elements and labels that mark an article or something beside it only weigh the
-lengths, and the densest block of the page tells which of them to trust: what
-surrounds it is no sidebar whatever its label, and an article elsewhere may be a
-teaser.  The lines of each marked container are summed apart from those around it.
-
-Defined cases: null and empty pages have an empty text; an unclosed container
+lines are summed over a sliding window: where the sum first surges the article
+starts, where it last dives it ends, and every line between is kept, however short.
+Text that is mostly links has no length, so menus don't surge.
+
+Elements and labels also mark articles and what stands beside them, and the densest
+block of the page tells which marks to trust: what surrounds it is no sidebar
+whatever its label, all else that is marked so is left out, and an article elsewhere
+may be a teaser.  The lines of each marked container are summed apart from those
+around it.
+
+Defined cases: null and empty pages have an empty text; where no sum reaches the
+threshold, as in an article of one word, the highest takes its place; an unclosed container
 ends with its parent, or where HTML ends it implicitly; a tag cut off by the end
 of the page is dropped; repeated rows are extracted each.
 """
@@ -42,9 +44,10 @@ MARKUP = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
-#: Lengths count so many times less in each container marked as beside the article, and so many
-#: times more in the marked article around the densest block, whose short lines belong to it.
-MARK_WEIGHT = 10
+#: Lengths count so many times more in the marked article around the densest block, whose short lines belong to it.
+ARTICLE_WEIGHT = 10
+#: The densest block lies in a container marked as beside the article only if it is so many times denser than any other.
+ASIDE_WEIGHT = 50
 
 #: Elements that seldom belong to the article.
 ASIDE_TAGS = frozenset("nav header footer aside form dialog menu".split())
@@ -56,6 +59,8 @@ ASIDE_LABELS = frozenset(
     "consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice popup promo promotion related reply replies respond search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Next to these, a label tells what the page has elsewhere, as in "has-sidebar".
+ELSEWHERE = frozenset("has no not with without".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCK_TAGS = frozenset(
@@ -93,9 +98,12 @@ def _kind(tag: str, attributes: str) -> str:
         return "control"
     if tag in ASIDE_TAGS:
         return "aside"
-    if attributes and tag not in ("body", "html") and any(
-            word in ASIDE_LABELS for label in LABELS.findall(attributes) for word in re.split(r"[^a-z]+", label.lower())):
-        return "aside"
+    if attributes and tag not in ("body", "html"):
+        for label in LABELS.findall(attributes):
+            for name in label.lower().strip("\"'").split():
+                words = re.split(r"[^a-z]+", name)
+                if not ASIDE_LABELS.isdisjoint(words) and ELSEWHERE.isdisjoint(words):
+                    return "aside"
     return ""
 
 
@@ -182,51 +190,56 @@ def page_lines(html: str) -> tuple[list[Line], list[Container]]:
     return lines, containers
 
 
-def _block_sums(lines: list[Line], weights: list[float]) -> list[float]:
-    """The weighted length of the lines around each line, itself included, in its own container."""
-    members: dict[int, list[int]] = {}
-    for i, line in enumerate(lines):
-        members.setdefault(line.container, []).append(i)
-    sums = [0.0] * len(lines)
-    for container, own in members.items():
-        lengths = [_length(lines[i]) for i in own]
-        for at, i in enumerate(own):
-            sums[i] = weights[container] * sum(lengths[max(at - REACH, 0):at + REACH + 1])
-    return sums
-
-
 def _length(line: Line) -> int:
     return len(line.text) if 2 * line.link_chars <= len(line.text) else 0
 
 
-def _weights(containers: list[Container], around: set[int]) -> list[float]:
-    """The weight of each container's own lines, if the densest block lies in those ``around`` it."""
+def _weights(containers: list[Container], around: set[int] | None = None) -> list[float]:
+    """The weight of each container's own lines; ``around`` holds those around the densest block, once it is known."""
     weights = [1.0]
     for i, (parent, kind) in enumerate(containers[1:], 1):
         weight = min(weights[parent], 1.0)
         if kind == "control":
             weight = 0.0
+        elif kind == "aside" and around is None:
+            weight /= ASIDE_WEIGHT
         elif kind == "aside" and i not in around:
-            weight /= MARK_WEIGHT
-        elif kind == "article" and i in around:
-            weight *= MARK_WEIGHT
+            weight = 0.0
+        elif kind == "article" and around and i in around:
+            weight *= ARTICLE_WEIGHT
         weights.append(weight)
     return weights
 
 
+def _block_sums(lengths: list[int]) -> list[int]:
+    """The length of the lines around each line, itself included."""
+    return [sum(lengths[max(at - REACH, 0):at + REACH + 1]) for at in range(len(lengths))]
+
+
 def main_text(html: str) -> str:
-    """The lines between each surge and dive of the line-block sums."""
+    """The lines between the surge and the dive of the line-block sums of each container."""
     lines, containers = page_lines(html)
-    if not lines:
-        return ""
-    sums = _block_sums(lines, _weights(containers, set()))
-    at = lines[max(range(len(lines)), key=sums.__getitem__)].container
-    around = set()
+    members: dict[int, list[int]] = {}
+    for i, line in enumerate(lines):
+        members.setdefault(line.container, []).append(i)
+    sums = {c: _block_sums([_length(lines[i]) for i in own]) for c, own in members.items()}
+
+    def highest(weights: list[float]) -> tuple[float, int]:
+        return max(((weights[c] * max(own), -c) for c, own in sums.items()), default=(0.0, 0))
+
+    at, around = -highest(_weights(containers))[1], {0}
     while at:
         around.add(at)
         at = containers[at].parent
-    sums = _block_sums(lines, _weights(containers, around))
-    return "\n".join(x.text for x, total in zip(lines, sums) if total >= SURGE_CHARS and _length(x))
+    weights = _weights(containers, around)
+    surge = min(SURGE_CHARS, highest(weights)[0])
+    kept = []
+    for container, own in members.items():
+        # The text starts and ends with prose, not with links beside it.
+        high = [k for k, total in enumerate(sums[container])
+                if surge and weights[container] * total >= surge and _length(lines[own[k]])]
+        kept += own[high[0]:high[-1] + 1] if high else []
+    return "\n".join(lines[i].text for i in sorted(kept))
 
 
 def extracted_texts(pages: DataFrame) -> DataFrame:

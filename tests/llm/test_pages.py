@@ -34,6 +34,8 @@ def test_damaged_records_are_refused():
 
 ARTICLE = "A first paragraph that is long enough to be the body of an article, with a few more words."
 
+LONG = ARTICLE * 4
+
 
 @pytest.mark.parametrize("html, text", [
     (f"<nav><a>Home</a></nav><article><h1>Hi &amp;  you</h1><p>{ARTICLE}<br>x</p></article><footer>f</footer>",
@@ -51,6 +53,14 @@ ARTICLE = "A first paragraph that is long enough to be the body of an article, w
     (f"<ul><li class=share>Share<li>{ARTICLE}<li>{ARTICLE}</ul><p class=promo>Buy<p>{ARTICLE}",
      f"{ARTICLE}\n{ARTICLE}\n{ARTICLE}"),
     (f"<main><table><tr><td>a<td>b</table><p>{ARTICLE}</main>", f"a b\n{ARTICLE}"),
+    ("<article><p>Closed.</p></article>", "Closed."),
+    ("<nav><a href=x>Home</a></nav><div><p>No.</p></div><footer>All rights reserved</footer>", "No."),
+    (f"<p>{ARTICLE}<p>Why?<p>Well.<p>Because.<p><a href=x>Read how it went on</a><p>{ARTICLE}<p><a href=x>Next</a>",
+     f"{ARTICLE}\nWhy?\nWell.\nBecause.\nRead how it went on\n{ARTICLE}"),
+    (f"<article><p>{ARTICLE}</p></article><section class=comments><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></section>"
+     f"<footer>{LONG}</footer>", ARTICLE),
+    (f"<p>{ARTICLE}</p><div id=comment-list><div>{LONG}</div></div><div class=site-footer>{LONG}</div>", ARTICLE),
+    (f"<div class='page with-comments'><p>{ARTICLE}</div><footer>All rights reserved</footer>", ARTICLE),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
@@ -61,3 +71,12 @@ def test_null_and_repeated_pages(spark):
     found = main_text.extracted_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((r.page_id, r.text, r.n_chars) for r in found) == [
         (1, "", 0), (2, ARTICLE, len(ARTICLE)), (2, ARTICLE, len(ARTICLE))]
+
+
+def test_no_pages_and_clashing_columns(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u", "z" * 200, "a"), (2, "u", "z" * 200, "b")],
+                                  "page_id long, url string, html string, digest string")
+    for name, df in (("some", pages), ("none", pages.limit(0))):
+        web_archive.write_archives(df, f"{scratch_dir}/{name}")
+        assert web_archive.read_archives(spark, f"{scratch_dir}/{name}").count() == df.count()
+        assert main_text.extracted_texts(df.withColumn("text", df.html)).count() == df.count()
