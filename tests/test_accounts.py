@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bookwright.operators import accounts as acc
-from bookwright.sources.tables import SCHEMAS
+from bookwright.plans import accounts
+from bookwright.sources.tables import SCHEMAS, Tables
 
 NOW = "2026-07-01 07:00:00"
 T0 = dt.datetime(2026, 1, 1)
@@ -113,3 +114,38 @@ def test_reactivate_option(spark):
     survivors = acc.batch_survivors(rows, arrivals)
     out = {r["entity_id"]: r["active"] for r in acc.synchronise(master, survivors, NOW, "t", reactivate=True).collect()}
     assert out[1] is True and out[7] is True and out[2] is False and out[5] is False
+
+
+def test_attribute_changes_of_each_batch(spark):
+    rows, arrivals, master = frames(spark)
+    found = acc.attribute_changes(master, acc.batch_survivors(rows, arrivals)).collect()
+    names = {(r.export_file, r.entity_id, r.attribute): (r.old_value, r.new_value) for r in found}
+    assert len(names) == len(found)
+    assert {k: v for k, v in names.items() if k[2] in ("active", "account_name")} == {
+        ("b0.json", 3, "active"): (None, "true"), ("b0.json", 1, "active"): ("true", "false"),
+        ("b0.json", 4, "active"): ("true", "false"),
+        ("b1.json", 1, "account_name"): ("one-old", "one"), ("b1.json", 2, "active"): (None, "true"),
+        ("b1.json", 3, "active"): ("true", "false"),
+        ("b2.json", 1, "account_name"): ("one", "one-c"), ("b2.json", 7, "active"): (None, "true"),
+        ("b2.json", 2, "active"): ("true", "false")}
+    assert names[("b1.json", 1, "account_value")] == (None, "10.0000")
+    assert names[("b1.json", 1, "erisa_pooled_plan")] == (None, "true")
+    assert ("b2.json", 1, "account_value") not in names
+
+
+def test_replaying_the_changes_gives_the_final_master(spark, sf001):
+    def text(df):
+        return {r[0]: dict(zip(columns, r[1:])) for r in df.select(
+            "entity_id", *[F.col(c).cast("string") for c in columns]).collect()}
+
+    columns = [*acc.ATTRIBUTES, "active"]
+    master = Tables(spark, sf001).account_master
+    state, final = text(master), text(accounts.accounts_daily_load(spark, sf001))
+    order = {r.export_file: r.batch_order for r in accounts.accounts_batch_order(spark, sf001).collect()}
+    changes = accounts.account_master_changes(spark, sf001).collect()
+    assert len({r.export_file for r in changes}) > 1 and len({r.attribute for r in changes}) > 10
+    for r in sorted(changes, key=lambda r: order[r.export_file]):
+        if r.entity_id in state:
+            assert state[r.entity_id][r.attribute] == r.old_value
+            state[r.entity_id][r.attribute] = r.new_value
+    assert state == {e: final[e] for e in state}

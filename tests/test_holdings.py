@@ -1,6 +1,7 @@
 """Holdings scrubbing and loading on a small dirty staging table."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,24 @@ def test_imported_rows_append_in_arrival_order(spark, sf001):
     assert added.filter(F.col("row_status").isNotNull() | ~F.col("active")).count() == 0
     ordered = [(r["created_at"], r["import_file"]) for r in added.orderBy("row_id").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_audit_finds_missing_extra_and_changed_rows(spark):
+    day, other = "2023-01-09", dt.date(2023, 1, 10)
+    staged = spark.createDataFrame([
+        row(1, day, "A1", "1", status="C"), row(2, day, "a1 ", "01", status="C", qty="2", active=False),
+        row(3, day, "A1", "2", status="C", qty="1000000000"), row(4, day, "A1", "3", status="C"),
+        row(5, day, "A2", "4", status="C", qty="NaN"), row(6, day, "A2", "5", status="C"),
+        row(7, day, None, "6", status="C"), row(8, day, "A9", "7"), row(9, "2023-01-06", "A1", "1", status="C")], STAGING)
+
+    def held(date, account, entity, quantity):
+        number = None if quantity is None else Decimal(quantity)
+        return (date, account, entity, *[None] * 5, number, Decimal(2), Decimal(3), None, T, "x", T, "x", True)
+
+    d = dt.date(2023, 1, 9)
+    stored = spark.createDataFrame([
+        held(d, "A1", 1, "2"), held(d, "A1", 2, "1000000000.5"), held(d, "A1", 3, "1.6"), held(d, "A2", 4, None),
+        held(d, "A2", 9, "1"), held(other, "A1", 1, "1")], POSITIONS)
+    found = {str(r.as_of_date): tuple(r)[1:] for r in h.load_audit(staged, stored).collect()}
+    # Row 2 is the latest of its key; half a share in a thousand million is within the tolerance.
+    assert found == {day: (5, 5, 1, 1, 1), "2023-01-06": (1, 0, 1, 0, 0)}
