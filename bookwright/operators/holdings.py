@@ -99,6 +99,18 @@ def scrub(staging: DataFrame, settings: DataFrame, now, user: str) -> DataFrame:
     return s.withColumn("_date", lenient_date("as_of_date"))
 
 
+def surviving_rows(staging: DataFrame, settings: DataFrame, now) -> DataFrame:
+    """The rows that :func:`scrub` lets survive, and nothing else.
+
+    Each key's latest row comes whole out of one aggregation, so only valid pending rows
+    are shuffled, once, and staging isn't joined with itself.
+    """
+    kept = stg.retention_purge(staging, retention_days(settings, HOLDINGS_RETENTION), now).filter(candidate())
+    latest = kept.groupBy(*[c.alias(k) for k, c in position_key().items()]).agg(
+        F.max(F.struct("row_id", *POSITION_COLUMNS)).alias("_latest"))
+    return latest.select("_date", F.lit(True).alias("_survivor"), "_latest.*")
+
+
 def survivors(scrubbed: DataFrame) -> DataFrame:
     return scrubbed.filter(F.col("_survivor"))
 
@@ -166,9 +178,9 @@ def given_date(value) -> Column:
 def daily_load(staging: DataFrame, positions: DataFrame, settings: DataFrame, now, user: str,
                load_date=None) -> dict[str, DataFrame | Column]:
     """One daily load as named lazy parts: ``scrubbed``, ``load_date``, ``rows``, ``positions``, ``statuses``."""
-    s = scrub(staging, settings, now, user)
-    d = date_literal(load_date) if load_date is not None else latest_pending_date(s)
-    rows = new_positions(s, d, now, user)
+    s, found = scrub(staging, settings, now, user), surviving_rows(staging, settings, now)
+    d = date_literal(load_date) if load_date is not None else latest_pending_date(found)
+    rows = new_positions(found, d, now, user)
     return {
         "scrubbed": s,
         "load_date": d,

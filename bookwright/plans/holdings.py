@@ -34,7 +34,7 @@ def holdings_daily_load(spark: SparkSession, base_dir: str, now=NOW, user=LOADER
     survivors.  With no valid pending date nothing changes.
     """
     t = Tables(spark, base_dir)
-    s = h.scrub(t.holding_staging, t.system_lookups, now, user)
+    s = h.surviving_rows(t.holding_staging, t.system_lookups, now)
     d = date_literal(load_date) if load_date is not None else h.latest_pending_date(s)
     return h.replace_date_partition(t.position_history, h.new_positions(s, d, now, user), d)
 
@@ -61,7 +61,7 @@ def holdings_catch_up_load(spark: SparkSession, base_dir: str, now=NOW, user=LOA
     date by that date's survivors, computed here in a single pass.
     """
     t = Tables(spark, base_dir)
-    s = h.scrub(t.holding_staging, t.system_lookups, now, user)
+    s = h.surviving_rows(t.holding_staging, t.system_lookups, now)
     # Every survivor is its date's row: the date filter compares each row with its own date.
     rows = h.new_positions(s, F.col("_date"), now, user)
     return h.replace_dates(t.position_history, rows)

@@ -15,41 +15,45 @@ from pyspark.sql import functions as F
 from bookwright.operators import accounts as acc
 from bookwright.operators import holdings as h
 from bookwright.plans.clock import LOADER, NOW
+from bookwright.session import written
 from bookwright.sources import exports as ex
 from bookwright.sources.tables import Tables
 
 
 def _report(job: str, first: DataFrame, resumed: DataFrame, scope=None) -> DataFrame:
-    """Rows of each side and rows whose count differs between them.
+    """Rows of each side and rows whose count differs between them, compared by a hash of each row.
 
     ``scope`` limits the row-by-row comparison to the rows a resume can touch.
     """
     cols = sorted(first.columns)
-    a, b = (first, resumed) if scope is None else (first.filter(scope), resumed.filter(scope))
-    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(-1).alias("_side")))
-    per_row = tagged.groupBy(*cols).agg(
+    row = F.xxhash64(*cols).alias("_row") if scope is None else F.when(scope, F.xxhash64(*cols)).alias("_row")
+    both = first.select(row, F.lit(1).alias("_side")).unionByName(resumed.select(row, F.lit(-1).alias("_side")))
+    per_row = both.groupBy("_row").agg(
         F.count_if(F.col("_side") == 1).alias("_a"), F.count_if(F.col("_side") == -1).alias("_b"))
-    changed = per_row.agg(F.coalesce(F.sum(F.abs(F.col("_a") - F.col("_b"))), F.lit(0)).cast("bigint").alias("n"))
-    sizes = first.select(F.lit(1).alias("_side")).unionByName(resumed.select(F.lit(-1).alias("_side"))).agg(
-        F.count_if(F.col("_side") == 1).alias("target_rows"), F.count_if(F.col("_side") == -1).alias("resumed_rows"))
-    return sizes.select(F.lit(job).alias("job"), "target_rows", "resumed_rows").withColumn(
-        "rows_changed_by_resume", changed.scalar())
+    # Rows outside the scope are counted, not compared.
+    changed = F.when(F.col("_row").isNotNull(), F.abs(F.col("_a") - F.col("_b"))).otherwise(0)
+    return per_row.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in (
+        ("target_rows", F.col("_a")), ("resumed_rows", F.col("_b")), ("rows_changed_by_resume", changed))]).select(
+        F.lit(job).alias("job"), "*")
 
 
 def load_restart_recovery(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
-    """Per load: target rows after a run, after a resumed rerun, and rows the resume changed."""
+    """Per load: target rows after a run, after a resumed rerun, and rows the resume changed.
+
+    The written targets are what a resumed run meets, so each first run is computed once.
+    """
     t = Tables(spark, base_dir)
     first = h.daily_load(t.holding_staging, t.position_history, t.system_lookups, now, user)
+    target = written(first["positions"], "resumed-history")
     # Stopped before the staging write: the same pending staging meets the written target.
-    resumed = h.daily_load(t.holding_staging, first["positions"], t.system_lookups, now, user)
+    resumed = h.daily_load(t.holding_staging, target, t.system_lookups, now, user)
     # A load replaces only its own date, so only the two runs' load dates can differ.
-    touched = (F.col("as_of_date") == first["load_date"]) | (F.col("as_of_date") == resumed["load_date"])
-    holdings = _report("holdings_daily_load", first["positions"], resumed["positions"], touched)
+    touched = F.col("as_of_date").isin(first["load_date"], resumed["load_date"])
+    holdings = _report("holdings_daily_load", target, resumed["positions"], touched)
 
     rows = ex.accounts_staging_rows(t.export_elements)
-    survivors = acc.batch_survivors(rows, ex.file_arrival(t.export_elements, "accounts"))
-    master = acc.synchronise(t.account_master, survivors, now, user)
+    survivors = written(acc.batch_survivors(rows, ex.file_arrival(t.export_elements, "accounts")), "resumed-batches")
+    master = written(acc.synchronise(t.account_master, survivors, now, user), "resumed-master")
     last = survivors.filter(F.col("_k") == survivors.agg(F.max("_k")).scalar()).withColumn("_k", F.lit(1))
-    replayed = acc.synchronise(master, last, now, user)
-    accounts = _report("accounts_daily_load", master, replayed)
+    accounts = _report("accounts_daily_load", master, acc.synchronise(master, last, now, user))
     return holdings.unionByName(accounts)

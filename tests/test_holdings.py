@@ -94,7 +94,7 @@ def test_imported_rows_append_in_arrival_order(spark, sf001):
 
     t = Tables(spark, sf001)
     imported = ex.holdings_staging_rows(t.export_elements)
-    combined = ex.holdings_append_staging(t.holding_staging, imported, "t")
+    combined = ex.with_imported_holdings(t.holding_staging, t.export_elements, "t")
     top = t.holding_staging.agg(F.max("row_id")).first()[0]
     added = combined.filter(F.col("row_id") > top)
     assert added.count() == imported.count() == combined.count() - t.holding_staging.count()

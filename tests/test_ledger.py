@@ -3,7 +3,8 @@
 import datetime as dt
 
 from bookwright.operators import ledger as lg
-from bookwright.sources.tables import SCHEMAS
+from bookwright.plans import ledger
+from bookwright.sources.tables import SCHEMAS, Tables
 
 T = dt.datetime(2026, 6, 1)
 NOW = "2026-07-01 07:00:00"
@@ -85,3 +86,17 @@ def test_last_valid_request_wins(spark):
     out = {r["id"]: r for r in lg.apply_requests(queue(spark), v, NOW, "ops").collect()}
     assert (out[100]["status_id"], out[100]["details"], out[100]["modified_by"]) == (30, "f.json", "ops")
     assert out[101]["modified_by"] == "x"
+
+
+def test_outcome_of_each_request(spark, sf001):
+    t = Tables(spark, sf001)
+    known = {r.id for r in t.job_queue.select("id").collect()}
+    valid = {r.request_seq: r.valid for r in ledger.status_request_validation(spark, sf001).collect()}
+    requests = t.status_requests.collect()
+    last = {}
+    for r in sorted(requests, key=lambda r: r.request_seq):
+        if valid[r.request_seq]:
+            last[r.job_id] = r.request_seq
+    found = {r.request_seq: r.changed_row for r in ledger.job_status_request_outcomes(spark, sf001).collect()}
+    assert found == {r.request_seq: r.job_id in known and last.get(r.job_id) == r.request_seq for r in requests}
+    assert set(found.values()) == {True, False}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bookwright.operators import schema as sc
 from bookwright.plans import accounts as accounts_plans
 from bookwright.plans import holdings as holdings_plans
-from bookwright.plans import runs
+from bookwright.plans import recovery, runs
 from bookwright.sources import sinks
 from bookwright.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_root
@@ -313,3 +313,13 @@ def test_a_whole_ledger_day_queues_again_what_was_just_moved_to_error(spark, sf0
     again = runs.run_ledger_day(spark, str(tmp_path), scratch_dir, "2")
     assert again["queued"] == 0 and again["requests"].isEmpty()
     assert sc.declared_defaults(runs.current_ledger(spark, str(tmp_path), scratch_dir)) == {}
+
+
+def test_a_resumed_load_changes_nothing_and_a_change_would_be_counted(spark, sf001):
+    found = {r.job: r for r in recovery.load_restart_recovery(spark, sf001).collect()}
+    assert set(found) == {"holdings_daily_load", "accounts_daily_load"}
+    assert all(r.target_rows == r.resumed_rows > 0 == r.rows_changed_by_resume for r in found.values())
+    assert found["holdings_daily_load"].target_rows == holdings_plans.holdings_daily_load(spark, sf001).count()
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y"), (3, "z")], "k int, v string")
+    b = spark.createDataFrame([(1, "x"), (2, "n"), (3, "changed")], "k int, v string")
+    assert tuple(recovery._report("a", a, b, F.col("k") < 3).first()) == ("a", 4, 3, 3)

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bookwright.operators import schema as sc
+from bookwright.plans import schema
+from bookwright.sources.tables import Tables
 
 NOW = "2026-07-01 07:00:00"
 
@@ -61,3 +63,12 @@ def test_rows_that_forbid_a_column_change(spark):
                      ("d", "date", True): 1, ("d", "date", False): 3, ("z", "int", True): None, ("z", "int", False): None}
     whole = sc.alter_column(df.where("n != 'x'"), "n", "int")
     assert [r.n for r in whole.collect()] == [7, 8] and whole.schema["n"].dataType.simpleString() == "int"
+
+
+def test_lookups_get_the_audit_columns_they_lack(spark, sf001):
+    before = {(r.process_name, r.lookup_name, r.lookup_value, r.active) for r in Tables(spark, sf001).system_lookups.collect()}
+    rows = schema.add_audit_columns_lookups(spark, sf001).collect()
+    assert {(r.process_name, r.lookup_name, r.lookup_value, r.active) for r in rows} == before
+    stamp = dt.datetime(2026, 7, 1, 7)
+    assert {(r.created_at, r.created_by, r.modified_at, r.modified_by) for r in rows} == {
+        (stamp, "historical", stamp, "historical")}
