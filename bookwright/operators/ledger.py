@@ -56,8 +56,14 @@ def due_work(defs: DataFrame, queue: DataFrame, calendar: DataFrame, now, user:
             .select(F.col("definition_id").alias("_def")).distinct()
         d = d.join(ran, F.col("id") == F.col("_def"), "left_anti")
     next_id = F.coalesce(queue.agg(F.max("id")).scalar(), F.lit(0)).cast("bigint")
-    return d.select(
-        (next_id + F.col("id").cast("bigint")).alias("id"),
+    return queued_rows(d, next_id + F.col("id").cast("bigint"), day, now, user)
+
+
+def queued_rows(defs: DataFrame, id: Column, day: Column, now, user: str) -> DataFrame:
+    """A new queued ledger row for each row of ``defs``."""
+    stamp = ts_literal(now)
+    return defs.select(
+        id.alias("id"),
         F.col("id").alias("definition_id"),
         day.alias("as_of_date"),
         F.lit(QUEUED).alias("status_id"),
@@ -70,6 +76,23 @@ def due_work(defs: DataFrame, queue: DataFrame, calendar: DataFrame, now, user:
     )
 
 
+def missed_runs(defs: DataFrame, queue: DataFrame, calendar: DataFrame, now, user: str) -> DataFrame:
+    """New ledger rows for every past trading day on which an active job has no live run since its first one.
+
+    Jobs and calendar days are bounded dimensions; the ledger is only aggregated and
+    looked up by job and day.
+    """
+    first = queue.groupBy("definition_id").agg(F.min("as_of_date").alias("_first"))
+    days = calendar.filter("trade_day").select("calendar_id", F.col("as_of_date").alias("_day")).distinct()
+    expected = (defs.filter("active").join(first, F.col("id") == F.col("definition_id")).drop("definition_id")
+                .join(days, "calendar_id").filter((F.col("_day") >= F.col("_first")) & (F.col("_day") < F.to_date(ts_literal(now)))))
+    live = queue.filter(F.col("active") & (F.col("status_id") != FAILED)).select(
+        F.col("definition_id").alias("_def"), F.col("as_of_date").alias("_ran"))
+    missed = expected.join(live, (F.col("id") == F.col("_def")) & (F.col("_day") == F.col("_ran")), "left_anti")
+    last = F.coalesce(queue.agg(F.max("id")).scalar(), F.lit(0))
+    return queued_rows(missed, (last + 1 + F.monotonically_increasing_id()).cast("bigint"), F.col("_day"), now, user)
+
+
 def open_rows(queue: DataFrame, statuses: DataFrame) -> DataFrame:
     """Active ledger rows whose status is open, with the status name."""
     st = statuses.filter("is_open").select(F.col("id").alias("_sid"), "status_name")

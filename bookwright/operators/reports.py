@@ -238,3 +238,39 @@ def household_concentration(positions: DataFrame, master: DataFrame) -> DataFram
         "relationship", "accounts", "securities", "aum", F.col("_top.entity_id").alias("top_entity_id"),
         top_notional.alias("top_notional"),
         F.when(F.col("aum") != 0, top_notional.cast("double") / F.col("aum").cast("double")).alias("top_share"))
+
+
+def account_monthly_returns(positions: DataFrame) -> DataFrame:
+    """Per account and month: value at its start and end, price and trade effects, and growth by price moves alone.
+
+    Growth is the product of the days' relative price effects, so money that comes or
+    goes doesn't count.
+    """
+    amount = "decimal(38,6)"
+    before = F.col("value_before")
+    growth = F.when(before > 0, 1 + F.col("price_effect").cast("double") / before.cast("double"))
+    return account_value_changes(positions).groupBy(
+        F.trunc("as_of_date", "month").alias("month"), "account_number").agg(
+        F.min_by("value_before", "as_of_date").alias("start_value"), F.sum("price_effect").cast(amount).alias("price_effect"),
+        F.sum("trade_effect").cast(amount).alias("trade_effect"), F.max_by("value_after", "as_of_date").alias("end_value"),
+        F.product(growth).alias("growth"))
+
+
+def position_periods(positions: DataFrame) -> DataFrame:
+    """Per position: the periods over which it was held in one quantity without a gap.
+
+    Dates are numbered, so weekends are no gap.  A position has at most a row per date, so the
+    windows stay small, and the largest account is spread over its securities.
+    """
+    dates = positions.select("as_of_date").distinct()
+    # One row per date: small enough to order at once and to broadcast.
+    numbered = F.broadcast(dates.withColumn("_n", F.row_number().over(Window.orderBy("as_of_date"))))
+    last = dates.agg(F.max("as_of_date")).scalar()
+    by_date = Window.partitionBy("account_number", "entity_id").orderBy("_n")
+    goes_on = (F.lag("_n").over(by_date) == F.col("_n") - 1) & F.lag("quantity").over(by_date).eqNullSafe(F.col("quantity"))
+    rows = positions.select("as_of_date", "account_number", "entity_id", "quantity").join(numbered, "as_of_date")
+    rows = rows.withColumn("_starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    periods = rows.withColumn("_period", F.sum("_starts").over(by_date)).groupBy("account_number", "entity_id", "_period").agg(
+        F.min("as_of_date").alias("valid_from"), F.max("as_of_date").alias("valid_to"),
+        F.first("quantity").alias("quantity"), F.count("*").alias("holding_dates"))
+    return periods.drop("_period").withColumn("is_current", F.col("valid_to") == last)

@@ -23,6 +23,12 @@ def queue_jobs_for_date(spark: SparkSession, base_dir: str, as_of="2026-06-27",
     return lg.due_work(t.job_definitions, t.job_queue, t.calendar_days, now, user, as_of=as_of)
 
 
+def missed_runs_backfill(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
+    """After an outage: new queued rows for every trading day that an active job missed since its first run."""
+    t = Tables(spark, base_dir)
+    return lg.missed_runs(t.job_definitions, t.job_queue, t.calendar_days, now, user)
+
+
 def queue_jobs_forced(spark: SparkSession, base_dir: str, now=NOW, user=LOADER) -> DataFrame:
     """Queue every active job for today even if it already ran."""
     t = Tables(spark, base_dir)

@@ -209,6 +209,14 @@ def run_queue_due_jobs(spark: SparkSession, base_dir: str, store_dir: str, run_i
     return _write_ledger(queue.unionByName(new), queue, store_dir, run_id).filter(lg.is_new(queue)).count()
 
 
+def run_missed_backfill(spark: SparkSession, base_dir: str, store_dir: str, run_id: str, now=NOW, user=LOADER) -> int:
+    """Write the ledger with all missed runs added; returns the number queued."""
+    t = Tables(spark, base_dir)
+    queue = current_ledger(spark, base_dir, store_dir, run_id)
+    new = lg.missed_runs(t.job_definitions, queue, t.calendar_days, now, user)
+    return _write_ledger(queue.unionByName(new), queue, store_dir, run_id).filter(lg.is_new(queue)).count()
+
+
 def _new_requests(spark: SparkSession, t: Tables, store_dir: str, run_id: str) -> DataFrame:
     """The status requests that arrived since the last run that took them from their table."""
     root = f"{store_dir}/status_request_outcomes"

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from bookwright.operators import ledger as lg
-from bookwright.plans import ledger
+from bookwright.plans import ledger, runs
 from bookwright.sources.tables import SCHEMAS, Tables
 
 T = dt.datetime(2026, 6, 1)
@@ -100,3 +100,22 @@ def test_outcome_of_each_request(spark, sf001):
     found = {r.request_seq: r.changed_row for r in ledger.job_status_request_outcomes(spark, sf001).collect()}
     assert found == {r.request_seq: r.job_id in known and last.get(r.job_id) == r.request_seq for r in requests}
     assert set(found.values()) == {True, False}
+
+
+def test_missed_runs_are_the_trading_days_without_a_live_run(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    queue, days = t.job_queue.collect(), {}
+    for r in t.calendar_days.filter("trade_day").collect():
+        days.setdefault(r.calendar_id, set()).add(r.as_of_date)
+    expected = set()
+    for d in t.job_definitions.filter("active").collect():
+        own = [q for q in queue if q.definition_id == d.id]
+        live = {q.as_of_date for q in own if q.active and q.status_id != 99}
+        first = min((q.as_of_date for q in own), default=dt.date.max)
+        expected |= {(d.id, day) for day in days.get(d.calendar_id, ()) if first <= day < dt.date(2026, 7, 1)} - {
+            (d.id, day) for day in live}
+    rows = ledger.missed_runs_backfill(spark, sf001).collect()
+    assert len(rows) == len(expected) and {(r.definition_id, r.as_of_date) for r in rows} == expected
+    assert len({r.id for r in rows} - {q.id for q in queue}) == len(rows)
+    assert runs.run_missed_backfill(spark, sf001, scratch_dir, "1") == len(rows)
+    assert runs.run_missed_backfill(spark, sf001, scratch_dir, "2") == 0

@@ -106,3 +106,26 @@ def test_concentration_with_ties_short_positions_and_zero_totals(spark):
         held(2, "C", 1, "5"), held(2, "C", 2, "-5"), held(2, "D", 3, None), held(2, "E", 1, "9")], HELD)
     found = {r.relationship: tuple(r)[1:] for r in operators.household_concentration(df, master).collect()}
     assert found == {"x": (2, 3, 100, 6, 60, 0.6), "zero": (1, 2, 0, 1, 5, None), None: (1, 1, None, None, None, None)}
+
+
+def test_growth_leaves_money_that_comes_and_goes_out(spark, sf001):
+    df = spark.createDataFrame([
+        (dt.date(2026, 5, 29), "A", 1, None, Decimal(10), Decimal(10), Decimal(100)),
+        # Up by a tenth, then five times as many shares, then down by a half.
+        held(1, "A", 1, "110", price="11", quantity="10"), held(2, "A", 1, "550", price="11", quantity="50"),
+        held(3, "A", 1, "275", price="5.5", quantity="50"), held(3, "B", 1, "1", price="5.5", quantity="1")], HELD)
+    found = {r.account_number: r for r in operators.account_monthly_returns(df).collect()}
+    a = found["A"]
+    assert tuple(a)[2:6] == (100, -265, 440, 275) and math.isclose(a.growth, 1.1 * 0.5)
+    assert (a.month, found["B"].growth, found["B"].trade_effect) == (dt.date(2026, 6, 1), None, 1)
+
+
+def test_periods_cover_each_row_once(spark, sf001):
+    df = spark.createDataFrame([
+        held(1, "A", 1, None, quantity="5"), held(2, "A", 1, None, quantity="5"), held(5, "A", 1, None, quantity="5"),
+        held(6, "A", 2, None), held(8, "A", 1, None, quantity="5"), held(8, "A", 2, None)], HELD)
+    found = {(r.entity_id, r.valid_from.day): (r.valid_to.day, r.holding_dates, r.is_current)
+             for r in operators.position_periods(df).collect()}
+    assert found == {(1, 1): (5, 3, False), (1, 8): (8, 1, True), (2, 6): (8, 2, True)}
+    p = Tables(spark, sf001).position_history
+    assert operators.position_periods(p).agg(F.sum("holding_dates")).first()[0] == p.count()
