@@ -101,7 +101,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
     revisits = (ids.join(stored_once, "digest").where("page_id != first_id")
                 .select("page_id", "digest", F.col("first_id").alias("refers_to")).distinct())
-    total = ids.agg(F.sum("size")).first()[0] or 0
+    archives = (ids.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +112,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 packed.append(member[:-1] if member[-1] == 0 else member)
             yield pa.RecordBatch.from_pydict({"record": pa.array(packed, pa.binary())})
 
-    (keyed.repartition(total // ARCHIVE_BYTES + 1, "page_id", "digest").join(revisits, ["page_id", "digest"], "left")
+    # Both sides are dealt alike, so that the join doesn't move the pages again.
+    dealt = (archives, "page_id", "digest")
+    (keyed.repartition(*dealt).join(revisits.repartition(*dealt), ["page_id", "digest"], "left")
      .select("page_id", "url", "html", "digest", "refers_to").mapInArrow(pack, "record binary")
      .select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path))
 
