@@ -9,9 +9,11 @@ ranges filled alike in many documents last, so a common passage rarely signs.
 
 Documents that share a signature are compared with the most central of them, the one
 whose ranges are filled like those of most documents: near copies of one text are
-closer to it than to each other.  What this links is merged, and only groups that
-still hold several components are compared further, against a few documents at a
-time.  Every comparison counts the common shingles exactly.
+closer to it than to each other.  What this links is merged.  In groups that still hold
+several components, profiles of the sets (how many shingles lie in each hash range)
+bound what any two can share, a tile of sets against a tile at a time, and only pairs
+that may be similar are written down.  Every link is found by counting the common
+shingles exactly.
 
 Defined cases: null, empty and wordless texts have no shingles and link with
 nothing; a text of fewer than five words is one shingle; equal sets always link;
@@ -28,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from bookwright.llm.blocks import whole_blocks
 from bookwright.llm.components import components
 from bookwright.llm.tables import checked_keys, corpus_table, free_name, stored
 from bookwright.llm.words import STEPS, WHITE_SPACE, find_words, mixed, text_chunks, window_hashes
@@ -42,8 +45,9 @@ SKETCH_ROW = 1 << 16
 COMMON_LEVEL = 10
 #: The shingles of a set are counted in so many hash ranges; two counts bound what sets can share.
 PROFILE_RANGES = 256
-#: Signature groups that need more than one comparison meet this many of their documents at a time.
-PIVOTS = 128
+#: Sets of a group whose profiles meet in one task, and profile cells compared at once.
+TILE = 1024
+CELLS = 1 << 23
 #: Rows of one common signature are dealt to this many tasks.
 SALTS = 64
 
@@ -183,7 +187,11 @@ def _row_key() -> Column:
 
 
 def _signature_groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """signature, node, rank: every signature that several sets may share; the most central set ranks lowest."""
+    """signature, node, rank: every group of sets that may share a signature; the most central set ranks lowest.
+
+    Documents with a common passage share dozens of signatures.  Groups of the same
+    sets are merged into one, named by a hash of its members.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,8 +211,12 @@ def _signature_groups(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     signed = (docs.select(F.col("text").cast("string")).mapInArrow(sign, "signature long, node long, rank smallint")
               .withColumn("salt", F.when(common, F.pmod("node", F.lit(SALTS))).otherwise(0).cast("int")))
     group = Window.partitionBy("signature", "salt")
+    # A signature that isn't common has fewer than 2 ** COMMON_LEVEL rows, so sums of 48 bits fit.
+    members = F.sum(F.when(~common, F.shiftrightunsigned(F.xxhash64("node"), 16))).over(group)
     return (signed.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
-            .where(common | (F.col("low") != F.col("high"))).select("signature", "node", "rank").distinct())
+            .withColumn("members", members).where(common | (F.col("low") != F.col("high")))
+            .select(F.when(common, F.col("signature")).otherwise(F.xxhash64("members", "low", "high")).alias("signature"),
+                    "node", "rank").distinct())
 
 
 def _signed(sets: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
@@ -270,6 +282,59 @@ def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return known.join(mixed_groups, "signature", "left_semi")
 
 
+def close_in_group(profiles: np.ndarray, sizes: np.ndarray, components: np.ndarray,
+                   own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets of different components that may be similar by their profiles; one without a profile has -1s.
+
+    With ``own``, the tile of each set, only pairs across tiles count.
+    """
+    found = []
+    step = max(CELLS // profiles.size, 1)
+    for start in range(0, len(sizes), step):
+        part = slice(start, start + step)
+        both = np.minimum(profiles[part, None], profiles[None]).sum(axis=2, dtype=np.int64)
+        total = sizes[part, None] + sizes
+        near = (both < 0) | (100 * both >= MIN_PERCENT * (total - both))
+        near &= 100 * np.minimum(sizes[part, None], sizes) >= MIN_PERCENT * np.maximum(sizes[part, None], sizes)
+        near &= components[part, None] != components
+        if own is not None:
+            near &= own[part, None] != own
+        a, b = np.nonzero(near)
+        found.append(np.stack([a + start, b])[:, a + start < b])
+    a, b = np.concatenate(found, axis=1)
+    return a, b
+
+
+def _close_pairs(groups: DataFrame, nodes: DataFrame, tile: int | None = None) -> DataFrame:
+    """a, b: sets of a group, not yet in one component, that their profiles allow to be similar."""
+    block = ["signature", "tile", "other"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, cuts in whole_blocks(batches, block):
+            lists = rows.column("profile").combine_chunks()
+            known = lists.is_valid().to_numpy(zero_copy_only=False)
+            profiles = np.full((rows.num_rows, PROFILE_RANGES), -1, np.int16)
+            profiles[known] = lists.flatten().to_numpy().reshape(-1, PROFILE_RANGES)
+            node, size, component, low, high, own = (
+                rows.column(c).to_numpy() for c in ("node", "n_shingles", "component", "tile", "other", "own"))
+            pairs = []
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                part = slice(start, end)
+                a, b = close_in_group(profiles[part], size[part], component[part],
+                                      own[part] if low[start] != high[start] else None)
+                pairs.append(np.stack([node[part][a], node[part][b]]))
+            a, b = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    tiles = groups.groupBy("signature").agg(F.ceil(F.count("*") / (tile or TILE)).cast("int").alias("tiles"))
+    placed = (groups.join(tiles, "signature").withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+              .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+              .select("signature", "node", "component", F.least("own", "met").alias("tile"),
+                      F.greatest("own", "met").alias("other"), "own"))
+    return (placed.join(nodes.select("node", "n_shingles", "profile"), "node").repartition(*block)
+            .sortWithinPartitions(*block).mapInArrow(compare, "a long, b long").distinct())
+
+
 def similarity_components(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, row_key and first.
 
@@ -290,19 +355,10 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     links = stored(_similar(pairs, nodes, docs), "links")
     labels = components(links)
     rest = stored(_still_mixed(groups, labels), "mixed-groups")
-    while not rest.isEmpty():
-        place = F.row_number().over(Window.partitionBy("signature").orderBy("rank", "node"))
-        ranked = stored(rest.withColumn("place", place), "ranked-groups")
-        pivots = ranked.where(F.col("place") <= PIVOTS).select(
-            "signature", F.col("node").alias("a"), F.col("component").alias("component_a"), F.col("place").alias("at"))
-        pairs = (ranked.join(pivots, "signature")
-                 .where((F.col("place") > F.col("at")) & (F.col("component") != F.col("component_a")))
-                 .select("a", F.col("node").alias("b")).distinct())
-        found = stored(_similar(pairs, nodes, docs), "links")
+    if not rest.isEmpty():
+        found = stored(_similar(_close_pairs(rest, nodes), nodes, docs), "links")
         if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links)
-        rest = stored(_still_mixed(ranked.where(F.col("place") > PIVOTS).drop("place"), labels), "mixed-groups")
+            labels = components(links.union(found))
 
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     named = (documents.where("n_shingles > 0").groupBy("node").agg(F.min(rank).alias("low"))

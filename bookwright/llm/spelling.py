@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookwright.llm.blocks import whole_blocks
 from bookwright.llm.tables import stored
 
 MIN_LETTERS = 5
@@ -144,23 +145,19 @@ def near_in_block(words: list[str], length: int, half: int, own: np.ndarray, acr
 
 
 def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near words of each word in one block after the other; the rows of a block follow one another, sorted by word."""
-
-    def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys = np.stack([rows.column(c).to_numpy() for c in BLOCK if c != "letters"], axis=1)
-        letters, words = rows.column("letters").to_numpy(), rows.column("word").to_numpy()
-        n, own = rows.column("n").to_numpy(), rows.column("own").to_numpy()
-        new = (keys[1:] != keys[:-1]).any(axis=1) | (letters[1:] != letters[:-1])
-        cuts = np.r_[0, np.flatnonzero(new) + 1, len(words)]
+    """Near words of each word in one block after the other; the rows of a block are sorted by word."""
+    for rows, cuts in whole_blocks(batches, BLOCK):
+        length, half, tile, other, own, n = (rows.column(c).to_numpy() for c in ("length", "half", "tile", "other", "own", "n"))
+        words = rows.column("word").to_numpy()
         out = []
         for start, end in zip(cuts[:-1], cuts[1:]):
             if end - start < 2:
                 continue
-            length, half, tile, other = keys[start]
-            a, b = near_in_block(words[start:end].tolist(), length, half, own[start:end], tile != other)
+            a, b = near_in_block(words[start:end].tolist(), length[start], half[start], own[start:end],
+                                 tile[start] != other[start])
             out.append(start + np.stack([np.r_[a, b], np.r_[b, a]]))
         if not out:
-            return
+            continue
         word, near = np.concatenate(out, axis=1)
         # The most frequent near word first; equal ones in the order of the words.
         order = np.lexsort((near, -n[near], word))
@@ -170,20 +167,6 @@ def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "word": pa.array(words[word[first]], pa.string()), "n_near": pa.array(count, pa.int64()),
             "near": pa.array(words[near[first]], pa.string()), "near_n": n[near[first]]})
 
-    waiting = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
-        # The last block may go on in the next batch.
-        last = [rows.column(c)[-1].as_py() for c in BLOCK]
-        end = rows.num_rows
-        while end and [rows.column(c)[end - 1].as_py() for c in BLOCK] == last:
-            end -= 1
-        yield from found(rows.slice(0, end))
-        waiting = rows.slice(end)
-    if waiting is not None:
-        yield from found(waiting)
-
 
 def near_words(words: DataFrame, tile: int = TILE) -> DataFrame:
     """word, n_near, near and near_n: how many words are one letter apart, and the most frequent of them."""

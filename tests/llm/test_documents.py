@@ -39,7 +39,7 @@ def test_components_equal_all_pairs(docs, no_docs):
 
 
 def test_clusters_of_near_copies_equal_all_pairs(spark, texts, monkeypatch):
-    monkeypatch.setattr(similarity, "PIVOTS", 2)
+    monkeypatch.setattr(similarity, "TILE", 7)
     copies = []
     for i in range(60):
         words = texts[0].split()
