@@ -7,13 +7,17 @@ of each set are put in one common order, the first ``size // 3 + 1`` of both the
 hold a range on which they agree, so each set signs with these.  The order puts
 ranges filled alike in many documents last, so a common passage rarely signs.
 
+Each set has parity bits, about one or two for a shingle: whether an odd number of its
+shingles lies in each part of the hash domain.  Two sets differ in at least as many
+shingles as bits, so most pairs are told apart by their bits alone.
+
 Documents that share a signature are compared with the most central of them, the one
 whose ranges are filled like those of most documents: near copies of one text are
-closer to it than to each other.  What this links is merged.  In groups that still hold
-several components, profiles of the sets (how many shingles lie in each hash range)
-bound what any two can share, a tile of sets against a tile at a time, and only pairs
-that may be similar are written down.  Every link is found by counting the common
-shingles exactly.
+closer to it than to each other.  A document in several groups meets one of these, and
+what this links is merged.  In groups that still hold several components, the bits of
+all sets are compared, a tile of sets against a tile at a time, and only pairs that may
+be similar are written down.  Every link is found by counting the common shingles
+exactly, where the texts of one document's partners meet its own.
 
 Defined cases: null, empty and wordless texts have no shingles and link with
 nothing; a text of fewer than five words is one shingle; equal sets always link;
@@ -43,11 +47,11 @@ SKETCH_BITS = 22
 SKETCH_ROW = 1 << 16
 #: Signatures of this level (twice as common with each level) may form large groups.
 COMMON_LEVEL = 10
-#: The shingles of a set are counted in so many hash ranges; two counts bound what sets can share.
-PROFILE_RANGES = 256
-#: Sets of a group whose profiles meet in one task, and profile cells compared at once.
+#: Sets of a group whose bits meet in one task, and partners of a document that meet its text there.
 TILE = 1024
-CELLS = 1 << 23
+#: Pairs listed at once, and 64-bit words of their parity bits compared at once.
+PAIRS = 1 << 18
+PARITY_WORDS = 1 << 21
 #: Rows of one common signature are dealt to this many tasks.
 SALTS = 64
 
@@ -74,13 +78,43 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def profile(shingles: np.ndarray) -> np.ndarray | None:
-    """How many shingles lie in each of some equal hash ranges; None if a count needs over 16 bits.
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """For each of 2 ** k parts of the hash domain, whether an odd number of shingles lies there."""
+    parts = max(64, 1 << len(shingles).bit_length())
+    counts = np.bincount((shingles & np.uint64(parts - 1)).view(np.int64), minlength=parts)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
 
-    A pair without both profiles is compared by its whole sets.
+def differing_bits(parity: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many parity bits of values a[i] and b[i] differ.
+
+    If one value has twice as many bits, its halves are added, which gives the bits of half as many
+    parts.  Sets of more different sizes are told apart by these before.
     """
-    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE_RANGES)
-    return counts.astype(np.int16) if counts.max() < 1 << 15 else None
+    _, offsets, data = parity.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(parity) + 1, parity.offset * 8) // 8
+    words = np.frombuffer(data, np.uint64, offsets[-1]) if len(a) else np.empty(0, np.uint64)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    width = np.minimum(sizes[a], sizes[b])
+    found = np.empty(len(a), np.int64)
+    for n in np.unique(width):
+        same = np.flatnonzero(width == n)
+        step = max(PARITY_WORDS // int(n), 1)
+        for part in (same[i:i + step] for i in range(0, len(same), step)):
+            total = np.zeros((len(part), n), np.uint64)
+            for side in (a[part], b[part]):
+                at = starts[side][:, None] + np.arange(n)
+                total ^= words[at]
+                wider = sizes[side] > n
+                total[wider] ^= words[at[wider] + n]
+            found[part] = np.bitwise_count(total).sum(axis=1, dtype=np.int64)
+    return found
+
+
+def may_link(differing: np.ndarray | int, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes can be similar if they differ in at least so many shingles."""
+    differing = np.maximum(differing, np.abs(n_a - n_b))
+    return (100 - MIN_PERCENT) * (n_a + n_b) >= (100 + MIN_PERCENT) * differing
 
 
 def size_bands(size: int) -> list[int]:
@@ -166,19 +200,19 @@ def signatures(shingles: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, fl
 
 
 def _document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, size, key and profile of every document's set."""
+    """doc_id, size, key and parity bits of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_key(s), profile(s)) for s in shingle_sets(batch.column("text"))]
+            sets = [(len(s), set_key(s), parity_bits(s)) for s in shingle_sets(batch.column("text"))]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
                 "n_shingles": pa.array([n for n, _, _ in sets], pa.int64()),
                 "node": pa.array([k for _, k, _ in sets], pa.int64()),
-                "profile": pa.array([p for _, _, p in sets], pa.list_(pa.int16()))})
+                "parity": pa.array([p for _, _, p in sets], pa.binary())})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _row_key().alias("row_key"))
-            .mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long, profile array<smallint>"))
+            .mapInArrow(describe, "doc_id long, row_key long, n_shingles long, node long, parity binary"))
 
 
 def _row_key() -> Column:
@@ -227,50 +261,55 @@ def _signed(sets: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
         "rank": np.repeat(np.array(ranks, np.int16), sizes)})
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """node and shingles of the rows whose key is ``wanted``, each set once."""
+def _near(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b, order) of set keys that may be similar by their sizes and parity bits."""
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sets = [], []
-            for shingles in shingle_sets(batch.column("text")):
-                nodes.append(set_key(shingles))
-                sets.append(shingles.view(np.int64))
-                if len(sets) == 1000:
-                    yield pa.RecordBatch.from_pydict({"node": nodes, "shingles": sets})
-                    nodes, sets = [], []
-            if sets:
-                yield pa.RecordBatch.from_pydict({"node": nodes, "shingles": sets})
+            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
+            a = np.flatnonzero(may_link(0, n_a, n_b))
+            parity = pa.concat_arrays([batch.column(c).cast(pa.large_binary()) for c in ("parity_a", "parity_b")])
+            differing = differing_bits(parity, a, a + len(n_a))
+            near = a[may_link(differing, n_a[a], n_b[a])]
+            yield batch.select(["a", "b", "order"]).take(pa.array(near))
 
-    keyed = docs.select(F.col("text").cast("string"), _row_key().alias("row_key"))
-    return (keyed.join(wanted, "row_key", "left_semi").select("text")
-            .mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]))
+    sides = [nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                          F.col("parity").alias(f"parity_{x}")) for x in "ab"]
+    return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "order", "n_a", "n_b", "parity_a", "parity_b")
+            .mapInArrow(compare, "a long, b long, order long"))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(near: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys that are similar enough.
 
-    Sizes and profiles bound the number of common shingles from above, so only
-    pairs that may pass need their whole sets.
+    The text of each ``b`` goes to that of its ``a``; many partners are dealt to several tasks.
     """
-    sides = [nodes.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                          F.col("profile").alias(f"profile_{x}")) for x in "ab"]
-    most = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y).cast("int")), F.lit(0),
-                       lambda x, y: x + y)
-    near = stored(pairs.join(sides[0], "a").join(sides[1], "b")
-                  .where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
-                  .where(F.coalesce(_passes(most, F.col("n_a"), F.col("n_b")), F.lit(True))).select("a", "b"), "near-pairs")
-    compared = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-    wanted = checked_keys(stored(compared.join(nodes, "node").select("row_key"), "compared-rows"))
-    sets = stored(_sets_of(docs, wanted), "shingle-sets")
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (near.join(a, "a").join(b, "b").where(_passes(both, F.size("of_a"), F.size("of_b"))).select("a", "b"))
 
-
-def _passes(both: Column, n_a: Column, n_b: Column) -> Column:
-    return 100 * both >= MIN_PERCENT * (n_a + n_b - both)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        center = known = None
+        for batch in batches:
+            links = []
+            for a, node, shingles in zip(batch.column("a").to_pylist(), batch.column("node").to_pylist(),
+                                         shingle_sets(batch.column("text"))):
+                if a == node:
+                    center, known = shingles, a
+                elif a == known:
+                    both = len(np.intersect1d(center, shingles, assume_unique=True))
+                    if 100 * both >= MIN_PERCENT * (len(center) + len(shingles) - both):
+                        links.append((a, node))
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
+                                              "b": pa.array([b for _, b in links], pa.int64())})
+
+    near = stored(near.select("a", "b"), "near-pairs")
+    parts = near.groupBy("a").agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    partners = near.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("node"))
+    met = partners.union(partners.select("a", "part", F.col("a").alias("node")).distinct())
+    met = stored(met.join(nodes.select("node", "row_key"), "node"), "compared-rows")
+    wanted = checked_keys(stored(met.select("row_key").distinct(), "compared-keys"))
+    texts = (docs.select(F.col("text").cast("string"), _row_key().alias("row_key"))
+             .join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return (texts.join(met, "row_key").select("a", "part", "node", "text").repartition("a", "part")
+            .sortWithinPartitions("a", "part", F.col("node") != F.col("a")).mapInArrow(compare, "a long, b long"))
 
 
 def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -282,56 +321,48 @@ def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return known.join(mixed_groups, "signature", "left_semi")
 
 
-def close_in_group(profiles: np.ndarray, sizes: np.ndarray, components: np.ndarray,
-                   own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets of different components that may be similar by their profiles; one without a profile has -1s.
+def close_in_blocks(rows: pa.Table, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one block whose sets lie in different components and may be similar by their bits.
 
-    With ``own``, the tile of each set, only pairs across tiles count.
+    In blocks of two tiles, only pairs across them count.
     """
-    found = []
-    step = max(CELLS // profiles.size, 1)
-    for start in range(0, len(sizes), step):
-        part = slice(start, start + step)
-        both = np.minimum(profiles[part, None], profiles[None]).sum(axis=2, dtype=np.int64)
-        total = sizes[part, None] + sizes
-        near = (both < 0) | (100 * both >= MIN_PERCENT * (total - both))
-        near &= 100 * np.minimum(sizes[part, None], sizes) >= MIN_PERCENT * np.maximum(sizes[part, None], sizes)
-        near &= components[part, None] != components
-        if own is not None:
-            near &= own[part, None] != own
-        a, b = np.nonzero(near)
-        found.append(np.stack([a + start, b])[:, a + start < b])
+    sizes, component, tile, other, own = (
+        rows.column(c).to_numpy() for c in ("n_shingles", "component", "tile", "other", "own"))
+    parity = rows.column("parity").cast(pa.large_binary()).combine_chunks()
+    # Each row is paired with those that follow it in its block.
+    partners = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(len(sizes)) - 1
+    total = np.r_[0, np.cumsum(partners)]
+    found, start = [np.empty((2, 0), np.int64)], 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS, "right")) - 1)
+        a = np.repeat(np.arange(start, end), partners[start:end])
+        b = a + 1 + np.arange(len(a)) - (total[a] - total[start])
+        near = (component[a] != component[b]) & ((tile[a] == other[a]) | (own[a] != own[b]))
+        near &= may_link(0, sizes[a], sizes[b])
+        a, b = a[near], b[near]
+        near = may_link(differing_bits(parity, a, b), sizes[a], sizes[b])
+        found.append(np.stack([a[near], b[near]]))
+        start = end
     a, b = np.concatenate(found, axis=1)
     return a, b
 
 
 def _close_pairs(groups: DataFrame, nodes: DataFrame, tile: int | None = None) -> DataFrame:
-    """a, b: sets of a group, not yet in one component, that their profiles allow to be similar."""
+    """a, b: sets of a group, not yet in one component, that their bits allow to be similar."""
     block = ["signature", "tile", "other"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cuts in whole_blocks(batches, block):
-            lists = rows.column("profile").combine_chunks()
-            known = lists.is_valid().to_numpy(zero_copy_only=False)
-            profiles = np.full((rows.num_rows, PROFILE_RANGES), -1, np.int16)
-            profiles[known] = lists.flatten().to_numpy().reshape(-1, PROFILE_RANGES)
-            node, size, component, low, high, own = (
-                rows.column(c).to_numpy() for c in ("node", "n_shingles", "component", "tile", "other", "own"))
-            pairs = []
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                part = slice(start, end)
-                a, b = close_in_group(profiles[part], size[part], component[part],
-                                      own[part] if low[start] != high[start] else None)
-                pairs.append(np.stack([node[part][a], node[part][b]]))
-            a, b = np.concatenate(pairs, axis=1)
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            node = rows.column("node").to_numpy()
+            a, b = close_in_blocks(rows, cuts)
+            yield pa.RecordBatch.from_pydict({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
 
     tiles = groups.groupBy("signature").agg(F.ceil(F.count("*") / (tile or TILE)).cast("int").alias("tiles"))
     placed = (groups.join(tiles, "signature").withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
               .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
               .select("signature", "node", "component", F.least("own", "met").alias("tile"),
                       F.greatest("own", "met").alias("other"), "own"))
-    return (placed.join(nodes.select("node", "n_shingles", "profile"), "node").repartition(*block)
+    return (placed.join(nodes.select("node", "n_shingles", "parity"), "node").repartition(*block)
             .sortWithinPartitions(*block).mapInArrow(compare, "a long, b long").distinct())
 
 
@@ -346,13 +377,14 @@ def similarity_components(docs: DataFrame) -> DataFrame:
 
     nodes = (documents.where("n_shingles > 0").groupBy("node")
              .agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
-                  F.first("profile").alias("profile")))
+                  F.first("parity").alias("parity")))
 
     # Equal ranks are told apart by the node, so that every signature of a cluster picks the same.
     order = F.shiftleft(F.col("rank").cast("long"), 48) + F.shiftrightunsigned("node", 16)
-    central = groups.groupBy("signature").agg(F.min_by("node", order).alias("a"))
-    pairs = groups.join(central, "signature").select("a", F.col("node").alias("b")).where("a != b").distinct()
-    links = stored(_similar(pairs, nodes, docs), "links")
+    central = groups.groupBy("signature").agg(F.min_by("node", order).alias("a"), F.min(order).alias("order"))
+    pairs = groups.join(central, "signature").select("a", F.col("node").alias("b"), "order").where("a != b").distinct()
+    nearest = _near(pairs, nodes).groupBy("b").agg(F.min_by("a", "order").alias("a"))
+    links = stored(_similar(nearest, nodes, docs), "links")
     labels = components(links)
     rest = stored(_still_mixed(groups, labels), "mixed-groups")
     if not rest.isEmpty():

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from bookwright.llm import decontamination, personal_data, quality, repeats, similarity
 
@@ -61,6 +62,28 @@ def test_clusters_of_near_copies_equal_all_pairs(spark, texts, monkeypatch):
     assert by_rows(found, "doc_id", "component_id") == sorted(enumerate(label), key=str)
 
 
+def test_long_texts_with_a_common_passage_are_told_apart_without_their_texts(spark, monkeypatch):
+    passage = " ".join(f"common{i}" for i in range(6500))
+    rows = [(i, passage + " " + " ".join(f"own{i}x{k}" for k in range(3500))) for i in range(6)]
+    compared, stored = [], similarity.stored
+    monkeypatch.setattr(similarity, "stored", lambda df, name: compared.append((name, stored(df, name))) or compared[-1][1])
+    found = similarity.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_rows(found, "doc_id", "component_id") == [(i, i) for i in range(6)]
+    assert sum(df.count() for name, df in compared if name == "near-pairs") == 0
+
+
+def test_sets_differ_in_at_least_as_many_shingles_as_parity_bits():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 63, 1100, dtype=np.uint64))[:n] for n in (1, 60, 70, 900, 1000, 1030, 1100)]
+    sets += [np.union1d(sets[4][::2], sets[6][:600]), np.union1d(sets[6][50:], sets[1])]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(len(sets)) if similarity.may_link(0, len(sets[i]), len(sets[j]))]
+    a, b = np.array(pairs).T
+    found = similarity.differing_bits(pa.array([similarity.parity_bits(s) for s in sets], pa.large_binary()), a, b)
+    apart = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in pairs])
+    assert (found <= apart).all() and (found[a == b] == 0).all() and (found[apart > 300] > 200).all()
+    assert {len(similarity.parity_bits(s)) for s in sets} == {8, 16, 128, 256}
+
+
 def test_one_document_of_each_component_stays(docs):
     kept = similarity.one_of_each_component(docs)
     assert kept.columns == docs.columns
