@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bookwright.session import checkpoint_dir
 from bookwright.sources.tables import SCHEMAS, table_path
 
+#: A micro-batch takes files up to this size together, one at least.  Each batch runs a task for
+#: every state partition and reports on it, so a batch per file would cost most where files are many.
+BATCH_BYTES = 256 << 20
+
 
 def stream_root(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """Folder for one stream's checkpoint and logs, under ``spark.checkpoint.dir``."""
@@ -20,14 +24,14 @@ def stream_root(spark: SparkSession, name: str, run_id: str | None = None) -> st
     return f"{root.rstrip('/')}/streams/{name}/{run_id or uuid.uuid4().hex}"
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A table as a stream of its Parquet files, with the table's declared schema.
 
     A table is normally a folder of files; a table stored as one file is read
     from its parent folder filtered to that file name.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)

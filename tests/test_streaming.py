@@ -4,15 +4,21 @@ import shutil
 import uuid
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from bookwright.operators import ledger as lg
 from bookwright.plans import accounts, holdings
 from bookwright.sources.tables import Tables
-from bookwright.streaming import jobs
+from bookwright.streaming import jobs, runner
 from tests.compare import assert_same_rows, rows_of
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+
+
 def same(a, b):
     cols = a.columns
     assert_same_rows(rows_of(a.collect(), cols), rows_of(b.select(*cols).collect(), cols), cols)
@@ -108,3 +114,16 @@ def test_an_inactive_newest_download_hides_older_ones(spark):
     days = jobs.newest_download_days(jobs.download_rows(staging))
     assert days.filter("as_of_date IS NOT NULL").isEmpty()
     assert jobs.newest_download_days(jobs.download_rows(staging.filter("row_id < 3"))).count() == 2
+
+
+@pytest.mark.parametrize("job, table, order, others, log", [
+    (jobs.status_request_stream_apply, "status_requests", "request_seq", ["job_queue", "job_statuses"], "log")])
+def test_small_files_share_a_batch(spark, sf001, scratch_dir, monkeypatch, job, table, order, others, log):
+    monkeypatch.undo()
+    split_copy(spark, sf001, scratch_dir, table, 5, order)
+    copy_tables(sf001, scratch_dir, others)
+    run = uuid.uuid4().hex
+    together = job(spark, scratch_dir, run_id=run)
+    assert len(list(Path(runner.stream_root(spark, job.__name__, run)).glob(f"{log}/batch_id=*"))) == 1
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+    same(together, job(spark, scratch_dir))
