@@ -119,7 +119,8 @@ def test_an_inactive_newest_download_hides_older_ones(spark):
 @pytest.mark.parametrize("job, table, order, others, log", [
     (jobs.status_request_stream_apply, "status_requests", "request_seq", ["job_queue", "job_statuses"], "log"),
     (jobs.export_stream_import, "export_elements", "element_pos", [], "rows"),
-    (jobs.holdings_stream_dedup, "holding_staging", "row_id", [], "log")])
+    (jobs.holdings_stream_dedup, "holding_staging", "row_id", [], "log"),
+    (jobs.calendar_change_alerts, "session_staging", "row_id", ["calendar_days"], "newest")])
 def test_small_files_share_a_batch(spark, sf001, scratch_dir, monkeypatch, job, table, order, others, log):
     monkeypatch.undo()
     split_copy(spark, sf001, scratch_dir, table, 5, order)
