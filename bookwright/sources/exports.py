@@ -17,7 +17,9 @@ rejected whole, by a join with the small table of files.
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -70,6 +72,8 @@ HOLDING_COLUMNS = ["entity_id", "as_of_date", "account_number", "security_name",
                    "asset_class", "strategy", "quantity", "price", "notional", "purchase_date"]
 
 FLUSH_ROWS = 20_000
+#: Elements of more characters are read a child at a time: their objects would take many times their text.
+WHOLE_CHARS = 1 << 20
 _PARSED_BASE = "export_file string, exported_at timestamp_ntz, element_pos int, child_pos int, ok boolean, n_children int"
 
 
@@ -81,10 +85,69 @@ def _reject_constant(token: str):
     raise ValueError(f"not valid JSON: {token}")
 
 
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
 def _loads(text: str):
     return json.loads(text, parse_float=_RawNumber, parse_int=_RawNumber, parse_constant=_reject_constant)
 
 
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_RawNumber, parse_int=_RawNumber, parse_constant=_reject_constant)
+
+
+def _after_space(text: str, at: int) -> int:
+    return _SPACE.match(text, at).end()
+
+
+def _array_values(text: str, at: int) -> Iterator[tuple]:
+    """The values of the array at ``at``, which is not empty, each with the position after its comma or bracket."""
+    decoder, mark = _decoder(), ","
+    while mark == ",":
+        value, at = decoder.raw_decode(text, _after_space(text, at + 1))
+        at = _after_space(text, at)
+        mark = text[at:at + 1]
+        if mark not in (",", "]"):
+            raise ValueError(f"not valid JSON at {at}")
+        yield value, at + 1
+
+
+def _outline(text: str) -> tuple[str | None, int, int]:
+    """An element's name, how many children it has and where their array starts, keeping one child at a time."""
+    name, n_children, start = None, 0, 0
+    at = _after_space(text, 0)
+    first = _after_space(text, at + 1)
+    if text[at:at + 1] != "{" or text[first:first + 1] == "}":
+        _loads(text)
+        return name, n_children, start
+    decoder, mark = _decoder(), ","
+    while mark == ",":
+        at = _after_space(text, at + 1)
+        if text[at:at + 1] != '"':
+            raise ValueError(f"not valid JSON at {at}")
+        key, at = decoder.raw_decode(text, at)
+        at = _after_space(text, at)
+        if text[at:at + 1] != ":":
+            raise ValueError(f"not valid JSON at {at}")
+        at = _after_space(text, at + 1)
+        first = _after_space(text, at + 1)
+        if key == "children" and text[at:at + 1] == "[" and text[first:first + 1] != "]":
+            n_children, start = 0, at
+            for _, at in _array_values(text, start):
+                n_children += 1
+        else:
+            value, at = decoder.raw_decode(text, at)
+            if key == "children":
+                n_children = 0
+            elif key == "name":
+                name = _text(value)
+        at = _after_space(text, at)
+        mark = text[at:at + 1]
+    if mark != "}" or _after_space(text, at + 1) < len(text):
+        raise ValueError(f"not valid JSON at {at}")
+    return name, n_children, start
+
+
 def _text(value) -> str | None:
     if value is None or isinstance(value, (dict, list)):
         return None
@@ -114,20 +177,24 @@ def _account_rows(file: str, pos: int, payload: str):
 
 def _holding_rows(file: str, pos: int, payload: str):
     try:
-        el = _loads(payload)
+        if payload is None or len(payload) <= WHOLE_CHARS:
+            el = _loads(payload)
+            children = el.get("children") if isinstance(el, dict) else None
+            children = children if isinstance(children, list) else []
+            account, n_children = _field(el, "name"), len(children)
+        else:
+            account, n_children, start = _outline(payload)
+            children = (child for child, _ in _array_values(payload, start)) if n_children else ()
     except (ValueError, TypeError):
-        return [(file, pos, None, False, None) + (None,) * len(HOLDING_COLUMNS)]
-    children = el.get("children") if isinstance(el, dict) else None
-    children = children if isinstance(children, list) else []
-    account = _field(el, "name")
-    rows = [(file, pos, None, True, len(children)) + (None,) * len(HOLDING_COLUMNS)]
+        yield (file, pos, None, False, None) + (None,) * len(HOLDING_COLUMNS)
+        return
+    yield (file, pos, None, True, n_children) + (None,) * len(HOLDING_COLUMNS)
     for i, child in enumerate(children):
         cols = _columns(child)
         values = {c: _text(cols.get(k)) for c, k in HOLDING_FIELDS}
         values.update(entity_id=_field(child, "entity_id"), account_number=account,
                       security_name=_field(child, "name"))
-        rows.append((file, pos, i, True, None, *[values[c] for c in HOLDING_COLUMNS]))
-    return rows
+        yield (file, pos, i, True, None, *[values[c] for c in HOLDING_COLUMNS])
 
 
 def _parser(kind: str):
@@ -151,10 +218,11 @@ def _parser(kind: str):
             arrival = dict(zip(zip(pdf["export_file"], pdf["element_pos"]), pdf["exported_at"]))
             out = []
             for f, p, text in zip(pdf["export_file"], pdf["element_pos"], pdf["payload"]):
-                out.extend(make_rows(f, int(p), text))
-                if len(out) >= FLUSH_ROWS:
-                    yield frame_of(out, arrival)
-                    out = []
+                for row in make_rows(f, int(p), text):
+                    out.append(row)
+                    if len(out) >= FLUSH_ROWS:
+                        yield frame_of(out, arrival)
+                        out = []
             if out:
                 yield frame_of(out, arrival)
 

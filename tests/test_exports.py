@@ -1,6 +1,9 @@
 """Flattening export elements: text as written, whole-file rejection, children."""
 
 import datetime as dt
+import tracemalloc
+
+import pandas as pd
 
 from bookwright.sources import exports as ex
 
@@ -59,3 +62,15 @@ def test_inventory(spark):
     assert inv["a.json"]["repeated_rows"] == 1 and inv["a.json"]["elements"] == 2
     assert inv["bad.json"]["parses"] is False
     assert inv["h.json"]["children"] == 2
+
+
+def test_memory_of_a_large_element_is_less_than_its_text():
+    child = '{"entity_id": %d, "name": "Security", "columns": {"note": "' + "x" * 2000 + '"}}'
+    payload = '{"name": "A", "children": [' + ", ".join(child % i for i in range(25_000)) + "]}"
+    frame = pd.DataFrame({"export_file": ["f"], "exported_at": [pd.Timestamp("2026-06-30")], "element_pos": [0],
+                          "payload": [payload]})
+    tracemalloc.start()
+    rows = sum(len(part) for part in ex._parser("holdings")(iter([frame])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 25_001 and peak < len(payload) / 2
