@@ -64,6 +64,22 @@ def test_inventory(spark):
     assert inv["h.json"]["children"] == 2
 
 
+def test_elements_read_by_child_give_the_rows_of_whole_ones(monkeypatch):
+    child = '{"entity_id": 7, "name": "S,]}", "columns": {"shares": 1.50, "value": null, "cusip": "a\\u00e9"}}'
+    # Made-up elements: odd spacing, repeated keys, other types and several kinds of broken text.
+    payloads = [None, "", "{}", " { } ", "[1, 2]", "3", '"x"', '{"name": "A"}', f'{{"children": [{child}], "name": 5}}',
+                f' {{ "name" : "A" ,\n"children" : [ {child} , {child} ] , "x" : [[]] }} ', '{"children": [ ], "name": "B"}',
+                f'{{"children": [{child}], "children": {{}}}}', f'{{"children": 1, "children": [{child}, 2, null], "name": [1]}}',
+                f'{{"children": [{child}], "children": [], "name": "A", "name": "B"}}', f'{{"children": [{child},]}}',
+                f'{{"children": [{child}]', f'{{"children": [{child}', f'{{"children": [{child} {child}]}}', '{"name": "A",}',
+                f'{{"children": [{child}]}} x', '{"children": [NaN]}', "{name: 1}", '{"name" 1}', '{"children": [', "{", '{"a": 1, 2}',
+                f'\ufeff{{"children": [{child}]}}', '{"children": [,1]}']
+    whole = [list(ex._holding_rows("f", i, p)) for i, p in enumerate(payloads)]
+    monkeypatch.setattr(ex, "WHOLE_CHARS", -1)
+    assert [list(ex._holding_rows("f", i, p)) for i, p in enumerate(payloads)] == whole
+    assert sum(rows[0][3] for rows in whole) == 12
+
+
 def test_memory_of_a_large_element_is_less_than_its_text():
     child = '{"entity_id": %d, "name": "Security", "columns": {"note": "' + "x" * 2000 + '"}}'
     payload = '{"name": "A", "children": [' + ", ".join(child % i for i in range(25_000)) + "]}"
