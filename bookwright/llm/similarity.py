@@ -15,9 +15,10 @@ Documents that share a signature are compared with the most central of them, the
 whose ranges are filled like those of most documents: near copies of one text are
 closer to it than to each other.  A document in several groups meets one of these, and
 what this links is merged.  In groups that still hold several components, the bits of
-all sets are compared, a tile of sets against a tile at a time, and only pairs that may
-be similar are written down.  Every link is found by counting the common shingles
-exactly, where the texts of one document's partners meet its own.
+all sets are compared, a tile of sets against a tile at a time.  Sets that may be similar,
+directly or over others, form a cluster; its members are written down, not their pairs.
+Every link is found by counting the common shingles exactly, where the texts of one
+document's partners or of one cluster meet.
 
 Defined cases: null, empty and wordless texts have no shingles and link with
 nothing; a text of fewer than five words is one shingle; equal sets always link;
@@ -49,6 +50,12 @@ SKETCH_ROW = 1 << 16
 COMMON_LEVEL = 10
 #: Sets of a group whose bits meet in one task, and partners of a document that meet its text there.
 TILE = 1024
+#: Columns of a block: rows of one tile, or of two tiles, of one group.
+BLOCK = ["signature", "tile", "other"]
+#: Shingles of all sets of a tile, about, so that the texts of two tiles fit one task.
+TILE_SHINGLES = 1 << 23
+#: Where whole sets are at hand, they get 2 ** FINER times as many parity bits.
+FINER = 3
 #: Pairs listed at once, and 64-bit words of their parity bits compared at once.
 PAIRS = 1 << 18
 PARITY_WORDS = 1 << 21
@@ -78,9 +85,9 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([total], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def parity_bits(shingles: np.ndarray) -> bytes:
+def parity_bits(shingles: np.ndarray, finer: int = 0) -> bytes:
     """For each of 2 ** k parts of the hash domain, whether an odd number of shingles lies there."""
-    parts = max(64, 1 << len(shingles).bit_length())
+    parts = max(64, 1 << len(shingles).bit_length() + finer)
     counts = np.bincount((shingles & np.uint64(parts - 1)).view(np.int64), minlength=parts)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
@@ -117,6 +124,12 @@ def may_link(differing: np.ndarray | int, n_a: np.ndarray, n_b: np.ndarray) -> n
     return (100 - MIN_PERCENT) * (n_a + n_b) >= (100 + MIN_PERCENT) * differing
 
 
+def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets share enough shingles, by an exact count."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= MIN_PERCENT * (len(a) + len(b) - both)
+
+
 def size_bands(size: int) -> list[int]:
     """The set's own band of sizes (powers of two), and the next if a similar set may lie there."""
     band = size.bit_length()
@@ -293,23 +306,30 @@ def _similar(near: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                                          shingle_sets(batch.column("text"))):
                 if a == node:
                     center, known = shingles, a
-                elif a == known:
-                    both = len(np.intersect1d(center, shingles, assume_unique=True))
-                    if 100 * both >= MIN_PERCENT * (len(center) + len(shingles) - both):
-                        links.append((a, node))
-            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
-                                              "b": pa.array([b for _, b in links], pa.int64())})
+                elif a == known and are_similar(center, shingles):
+                    links.append((a, node))
+            yield _linked(links)
 
     near = stored(near.select("a", "b"), "near-pairs")
     parts = near.groupBy("a").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     partners = near.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("node"))
     met = partners.union(partners.select("a", "part", F.col("a").alias("node")).distinct())
-    met = stored(met.join(nodes.select("node", "row_key"), "node"), "compared-rows")
-    wanted = checked_keys(stored(met.select("row_key").distinct(), "compared-keys"))
+    return (_with_texts(met, nodes, docs).select("a", "part", "node", "text").repartition("a", "part")
+            .sortWithinPartitions("a", "part", F.col("node") != F.col("a")).mapInArrow(compare, "a long, b long"))
+
+
+def _linked(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
+                                       "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _with_texts(rows: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows, each with a text that has the set named by ``node``."""
+    rows = stored(rows.join(nodes.select("node", "row_key"), "node"), "compared-rows")
+    wanted = checked_keys(stored(rows.select("row_key").distinct(), "compared-keys"))
     texts = (docs.select(F.col("text").cast("string"), _row_key().alias("row_key"))
              .join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"]))
-    return (texts.join(met, "row_key").select("a", "part", "node", "text").repartition("a", "part")
-            .sortWithinPartitions("a", "part", F.col("node") != F.col("a")).mapInArrow(compare, "a long, b long"))
+    return texts.join(rows, "row_key").drop("row_key")
 
 
 def _still_mixed(groups: DataFrame, labels: DataFrame) -> DataFrame:
@@ -347,23 +367,99 @@ def close_in_blocks(rows: pa.Table, cuts: np.ndarray) -> tuple[np.ndarray, np.nd
     return a, b
 
 
-def _close_pairs(groups: DataFrame, nodes: DataFrame, tile: int | None = None) -> DataFrame:
-    """a, b: sets of a group, not yet in one component, that their bits allow to be similar."""
-    block = ["signature", "tile", "other"]
+def clusters_of_pairs(node: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that are in a pair (a[i], b[i]); for each, one node of all that pairs tie to it, and a hash of them."""
+    lowest = np.arange(len(node))
+    while (lowest[a] != lowest[b]).any():
+        low = np.minimum(lowest[a], lowest[b])
+        for side in (a, b):
+            np.minimum.at(lowest, lowest[side], low)
+            np.minimum.at(lowest, side, low)
+        lowest = lowest[lowest]
+    rows = np.union1d(a, b)
+    members = np.zeros(len(node), np.uint64)
+    np.add.at(members, lowest[rows], mixed(node[rows].view(np.uint64)))
+    return rows, node[lowest[rows]], members[lowest[rows]].view(np.int64)
+
+
+def _in_tiles(groups: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The rows of each group in blocks (group, tile, other), so that any two of them meet in one block."""
+    tiles = (groups.join(nodes.select("node", "n_shingles"), "node").groupBy("signature")
+             .agg(F.ceil(F.greatest(F.count("*") / size, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("tiles")))
+    return (groups.join(tiles, "signature").withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+            .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select("signature", "node", "component", F.least("own", "met").alias("tile"),
+                    F.greatest("own", "met").alias("other"), "own"))
+
+
+def _close_sets(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """cluster, low, node, component: sets of a group, not all in one component, that their bits allow to be linked.
+
+    Two sets that may be similar are together in a cluster, in which ``low`` is one of the nodes.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, cuts in whole_blocks(batches, BLOCK):
+            node, component = (rows.column(c).to_numpy() for c in ("node", "component"))
+            near, low, names = clusters_of_pairs(node, *close_in_blocks(rows, cuts))
+            yield pa.RecordBatch.from_pydict({"cluster": names, "low": low, "node": node[near],
+                                              "component": component[near]})
+
+    return (_in_tiles(groups, nodes, TILE).join(nodes.select("node", "n_shingles", "parity"), "node")
+            .repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+            .mapInArrow(compare, "cluster long, low long, node long, component long").distinct())
+
+
+def _fewest_rows(close: DataFrame) -> DataFrame:
+    """signature, node, component: groups in which all sets of a cluster are together.
+
+    Clusters of different groups often have most sets in common.  They are merged where
+    that takes fewer rows, the tiles of the merged cluster included.
+    """
+    merged = components(close.select("low", "node").toDF("a", "b")).withColumnRenamed("component", "merged")
+    known = close.join(merged, "node")
+    sizes = known.groupBy("merged", "node").agg(F.count("*").alias("n")).groupBy("merged").agg(
+        F.count("*").alias("sets"), F.sum("n").alias("rows"))
+    whole = F.col("sets") * F.ceil(F.col("sets") / (2 * TILE)) <= F.col("rows")
+    return known.join(sizes, "merged").select(
+        F.when(whole, F.col("merged")).otherwise(F.col("cluster")).alias("signature"), "node", "component").distinct()
+
+
+def links_in_clusters(rows: pa.Table, cuts: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join the components of each cluster, as few as that takes."""
+    sets = list(shingle_sets(rows.column("text").cast(pa.large_string()).combine_chunks()))
+    described = pa.table({
+        "n_shingles": np.array([len(s) for s in sets], np.int64), "component": rows.column("component"),
+        **{c: rows.column(c) for c in ("tile", "other", "own")},
+        "parity": pa.array([parity_bits(s, FINER) for s in sets], pa.binary())})
+    node, component = (rows.column(c).to_pylist() for c in ("node", "component"))
+    joined = {c: c for c in component}
+
+    def root(c: int) -> int:
+        while joined[c] != c:
+            joined[c] = c = joined[joined[c]]
+        return c
+
+    links = []
+    for a, b in zip(*(side.tolist() for side in close_in_blocks(described, cuts))):
+        low, high = root(component[a]), root(component[b])
+        if low != high and are_similar(sets[a], sets[b]):
+            joined[high] = low
+            links.append((node[a], node[b]))
+    return links
+
+
+def _similar_in_clusters(close: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of set keys that are similar enough and join the components of a cluster."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cuts in whole_blocks(batches, block):
-            node = rows.column("node").to_numpy()
-            a, b = close_in_blocks(rows, cuts)
-            yield pa.RecordBatch.from_pydict({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+        for rows, cuts in whole_blocks(batches, BLOCK):
+            yield _linked(links_in_clusters(rows, cuts))
 
-    tiles = groups.groupBy("signature").agg(F.ceil(F.count("*") / (tile or TILE)).cast("int").alias("tiles"))
-    placed = (groups.join(tiles, "signature").withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-              .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-              .select("signature", "node", "component", F.least("own", "met").alias("tile"),
-                      F.greatest("own", "met").alias("other"), "own"))
-    return (placed.join(nodes.select("node", "n_shingles", "parity"), "node").repartition(*block)
-            .sortWithinPartitions(*block).mapInArrow(compare, "a long, b long").distinct())
+    # A cluster comes from two tiles at most, so it is hardly ever cut again.
+    met = _in_tiles(stored(_fewest_rows(close), "near-sets"), nodes, 2 * TILE)
+    return (_with_texts(met, nodes, docs).select(*BLOCK, "own", "node", "component", "text")
+            .repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(compare, "a long, b long"))
 
 
 def similarity_components(docs: DataFrame) -> DataFrame:
@@ -388,9 +484,9 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     labels = components(links)
     rest = stored(_still_mixed(groups, labels), "mixed-groups")
     if not rest.isEmpty():
-        found = stored(_similar(_close_pairs(rest, nodes), nodes, docs), "links")
-        if not found.isEmpty():
-            labels = components(links.union(found))
+        close = stored(_close_sets(rest, nodes), "close-sets")
+        if not close.isEmpty():
+            labels = components(links.union(stored(_similar_in_clusters(close, nodes, docs), "links")))
 
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     named = (documents.where("n_shingles > 0").groupBy("node").agg(F.min(rank).alias("low"))

@@ -69,7 +69,26 @@ def test_long_texts_with_a_common_passage_are_told_apart_without_their_texts(spa
     monkeypatch.setattr(similarity, "stored", lambda df, name: compared.append((name, stored(df, name))) or compared[-1][1])
     found = similarity.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert by_rows(found, "doc_id", "component_id") == [(i, i) for i in range(6)]
-    assert sum(df.count() for name, df in compared if name == "near-pairs") == 0
+    assert sum(df.count() for name, df in compared if name in ("near-pairs", "near-sets")) == 0
+
+
+def test_texts_of_a_large_group_are_compared_once_each_and_not_in_pairs(spark, monkeypatch):
+    rng, rows = random.Random(3), []
+    for i in range(300):
+        words = [f"common{k}" for k in range(300)]
+        for place in rng.sample(range(10, 290, 6), 5):
+            words[place] = f"own{i}x{place}"
+        rows.append((i, " ".join(words)))
+    written, stored = [], similarity.stored
+    monkeypatch.setattr(similarity, "stored", lambda df, name: written.append((name, stored(df, name))) or written[-1][1])
+    found = similarity.similarity_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    sets, label = [shingles(t) for _, t in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and label[i] != label[j]:
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    assert by_rows(found, "doc_id", "component_id") == sorted(enumerate(label), key=str)
+    assert sum(df.count() for name, df in written if name in ("near-pairs", "near-sets")) <= 2 * len(rows)
 
 
 def test_sets_differ_in_at_least_as_many_shingles_as_parity_bits():
