@@ -89,8 +89,8 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return fields, block
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write a record for every page (page_id, url, html) into archives in a new folder."""
+def packed_records(pages: DataFrame) -> DataFrame:
+    """A record for every page (page_id, url, html), with a partition for each archive."""
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     size = F.octet_length("html")
@@ -104,19 +104,29 @@ def write_archives(pages: DataFrame, path: str) -> None:
     archives = (ids.agg(F.sum("size")).first()[0] or 0) // ARCHIVE_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        revisit, first_id = None, None
         for batch in batches:
             packed = []
             for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to"))):
                 page_id, url, html, digest, other = row
-                member = record(page_id, url, html.encode(), digest, other)
+                if other is not None:
+                    revisit, first_id = (page_id, digest), other
+                    continue
+                member = record(page_id, url, html.encode(), digest, first_id if revisit == (page_id, digest) else None)
                 packed.append(member[:-1] if member[-1] == 0 else member)
             yield pa.RecordBatch.from_pydict({"record": pa.array(packed, pa.binary())})
 
-    # Both sides are dealt alike, so that the join doesn't move the pages again.
-    dealt = (archives, "page_id", "digest")
-    (keyed.repartition(*dealt).join(revisits.repartition(*dealt), ["page_id", "digest"], "left")
-     .select("page_id", "url", "html", "digest", "refers_to").mapInArrow(pack, "record binary")
-     .select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path))
+    # What a page refers to comes as a row just before it.  A join could deal the pages again.
+    nothing = F.lit(None)
+    told = revisits.select("page_id", nothing.cast("string").alias("url"), nothing.cast("string").alias("html"),
+                           "digest", "refers_to")
+    return (keyed.withColumn("refers_to", nothing.cast("long")).union(told).repartition(archives, "page_id", "digest")
+            .sortWithinPartitions("page_id", "digest", F.col("refers_to").isNull()).mapInArrow(pack, "record binary"))
+
+
+def write_archives(pages: DataFrame, path: str) -> None:
+    """Write a record for every page (page_id, url, html) into archives in a new folder."""
+    packed_records(pages).select(F.col("record").cast("string")).write.option("lineSep", "\0").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

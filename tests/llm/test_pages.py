@@ -22,6 +22,14 @@ def test_archives_return_every_page(spark, scratch_dir):
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {3: 1}
 
 
+def test_pages_move_once_into_their_archives(spark):
+    pages = spark.createDataFrame([(i, "u", f"{i:0150d}") for i in range(50)], "page_id long, url string, html string")
+    packed = web_archive.packed_records(pages)
+    assert len(packed.collect()) == 50
+    plan = packed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_damaged_records_are_refused():
     good = web_archive.record(1, "u", b"payload", hashlib.sha256(b"payload").hexdigest(), None)
     assert web_archive.parse_record(next(web_archive.members(good + b"\0" + good)))[1] == b"payload"
