@@ -31,7 +31,8 @@ from bookwright.llm.words import Texts, mixed, powers, prefix_sums, range_hashes
 SAMPLES = 2
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-CHUNK_BYTES = 1 << 19
+#: Bytes of text whose lattices are in memory at once; these take some 250 times as much.
+CHUNK_BYTES = 1 << 17
 #: About the inverse of the mean probability that a character costs.
 PER_CHARACTER = 50.0
 TABLE_BITS = 20
@@ -349,6 +350,29 @@ def sample_text(lattices: Lattices, text: int, draws: list[tuple], seed: int,
     return found
 
 
+def _chunk_rows(texts: Texts, batch: pa.RecordBatch, vocabulary: Vocabulary, samples: int) -> pa.RecordBatch:
+    """The sampled segmentations of a chunk's documents; its lattices are gone before the next chunk's are made."""
+    lattices = Lattices(texts, vocabulary)
+    own = batch.column("seed").to_numpy().view(np.uint64)[texts.first:texts.first + len(texts.offsets) - 1]
+    n_words = np.diff(lattices.word_offsets)
+    place = _ranges(np.zeros(len(own), np.int64), n_words).astype(np.uint64)
+    noise = mixed(np.repeat(own, n_words) + mixed(place))
+    draws = [lattices.draw(mixed(noise + np.uint64(i))) for i in range(samples)]
+    found = [sample_text(lattices, i, draws, int(seed), samples) for i, seed in enumerate(own)]
+    rows = [r for f in found for r in f]
+    counts = np.array([len(f) for f in found])
+    documents = np.repeat(np.arange(len(found)), counts) + texts.first
+    sizes = np.array([len(r[2]) for r in rows], np.int32)
+    ids, offsets = np.concatenate([r[2] for r in rows]), np.r_[0, np.cumsum(sizes)]
+    decoded = [hashlib.sha256(text).hexdigest() for text in vocabulary.decoded_bytes(ids, offsets)]
+    pieces = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32()))
+    return pa.RecordBatch.from_pydict({
+        "doc_id": batch.column("doc_id").take(pa.array(documents)),
+        "sample": _ranges(np.zeros(len(found), np.int64), counts).astype(np.int32), "n_pieces": sizes,
+        "log_prob": [r[0] for r in rows], "inclusion": [r[1] for r in rows], "pieces": pieces,
+        "decoded_sha256": decoded})
+
+
 def sampled_segmentations(docs: DataFrame, model_file: str | None = None, samples: int = SAMPLES) -> DataFrame:
     """Up to ``samples`` distinct segmentations of each document, one row each, numbered from 0.
 
@@ -358,27 +382,8 @@ def sampled_segmentations(docs: DataFrame, model_file: str | None = None, sample
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seeds = batch.column("seed").to_numpy().view(np.uint64)
             for texts in text_chunks(batch.column("text"), CHUNK_BYTES):
-                lattices = Lattices(texts, vocabulary)
-                own = seeds[texts.first:texts.first + len(texts.offsets) - 1]
-                n_words = np.diff(lattices.word_offsets)
-                place = _ranges(np.zeros(len(own), np.int64), n_words).astype(np.uint64)
-                noise = mixed(np.repeat(own, n_words) + mixed(place))
-                draws = [lattices.draw(mixed(noise + np.uint64(i))) for i in range(samples)]
-                found = [sample_text(lattices, i, draws, int(seed), samples) for i, seed in enumerate(own)]
-                rows = [r for f in found for r in f]
-                counts = np.array([len(f) for f in found])
-                documents = np.repeat(np.arange(len(found)), counts) + texts.first
-                sizes = np.array([len(r[2]) for r in rows], np.int32)
-                ids, offsets = np.concatenate([r[2] for r in rows]), np.r_[0, np.cumsum(sizes)]
-                decoded = [hashlib.sha256(text).hexdigest() for text in vocabulary.decoded_bytes(ids, offsets)]
-                pieces = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32()))
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").take(pa.array(documents)),
-                    "sample": _ranges(np.zeros(len(found), np.int64), counts).astype(np.int32), "n_pieces": sizes,
-                    "log_prob": [r[0] for r in rows], "inclusion": [r[1] for r in rows], "pieces": pieces,
-                    "decoded_sha256": decoded})
+                yield _chunk_rows(texts, batch, vocabulary, samples)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                         F.xxhash64(F.col("doc_id").cast("long")).alias("seed"))

@@ -5,7 +5,9 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +112,19 @@ def test_pieces_of_several_spaces_are_drawn(spark):
     rows = segmentation.sampled_segmentations(df).collect()
     assert {vocabulary.decode(r.pieces) for r in rows} == {text}
     assert any(vocabulary.pieces[i].isspace() and len(vocabulary.pieces[i]) > 1 for r in rows for i in r.pieces)
+
+
+def test_memory_of_segmenting_does_not_grow_with_the_batch(spark):
+    rng = np.random.default_rng(5)
+    # Made-up words, nearly all different, so that each has a lattice of its own.
+    texts = [bytes(rng.choice(list(b"abcdefghilmnoprstu     "), 2000).tolist()).decode() for _ in range(700)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(700)), "text": texts, "seed": list(range(700))})
+    docs = Mock()
+    docs.select.return_value.mapInArrow = lambda function, schema: function
+    segment = segmentation.sampled_segmentations(docs)
+    assert sum(len(found) for found in segment(iter([batch.slice(0, 5)]))) == 10
+    tracemalloc.start()
+    n = sum(len(found) for found in segment(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 1400 and peak < 100e6, peak
